@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwright.functions.timecols import hours_since
+from billwright.operators.snapshot import snapshot_sql as _snap
 
 # Order codes tested by the billing query: delivered status, truckload mode, unbilled flag.
 DELIVERED_STATUS = "D"
@@ -161,3 +162,32 @@ def project_candidates(df: DataFrame) -> DataFrame:
         F.col("date_diff_hrs").cast("bigint"),
         F.col("ready_to_bill").cast("string"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+BILLABLE_ORDERS_SQL = f"""
+SELECT id, transact_id, status, order_mode, total_charge, ready_to_bill,
+       shipper_stop_id, consignee_stop_id
+FROM {_snap('order_changes')} o
+WHERE status = 'D' AND order_mode = 'T' AND total_charge > 0 AND ready_to_bill = 'N'
+"""
+
+DELIVERED_MOVEMENTS_SQL = f"""
+SELECT id, transact_id, brokerage_status, carrier_id
+FROM {_snap('movement_changes')} m WHERE brokerage_status = 'DELIVERD'
+"""
+
+MOVES_PER_ORDER_SQL = f"""
+SELECT o.id AS order_id, count(l.movement_id) AS num_of_moves
+FROM {_snap('order_changes')} o JOIN {_snap('movement_order_changes')} l ON l.order_id = o.id
+GROUP BY o.id
+"""
+
+SINGLE_MOVE_ORDERS_SQL = f"SELECT * FROM ({MOVES_PER_ORDER_SQL}) WHERE num_of_moves = 1"
+
+MOVES_PER_ORDER_OUTER_SQL = f"""
+SELECT o.id AS order_id, count(l.movement_id) AS num_of_moves
+FROM {_snap('order_changes')} o LEFT JOIN {_snap('movement_order_changes')} l ON l.order_id = o.id
+GROUP BY o.id
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from billwright.functions.timecols import hours_since
 from billwright.operators import billing as B
+from billwright.operators.snapshot import snapshot_sql
 
 
 def order_stop_pairs(orders: DataFrame, stops: DataFrame) -> DataFrame:
@@ -184,3 +185,91 @@ def billing_checks(
         *[c.alias(name) for name, c in cols.items()],
         ready.alias("ready"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_O = snapshot_sql("order_changes")
+_S = snapshot_sql("stop_changes")
+_L = snapshot_sql("movement_order_changes")
+_M = snapshot_sql("movement_changes")
+_AS_OF = "TIMESTAMPTZ '2026-12-01 00:00:00+00'"
+
+CONSIGNEE_DEPARTURE_HOURS_SQL = f"""
+SELECT o.id AS order_id, o.consignee_stop_id, s.actual_departure,
+       date_sub('hour', s.actual_departure, {_AS_OF}) AS date_diff_hrs
+FROM {_O} o JOIN {_S} s ON s.id = o.consignee_stop_id
+"""
+
+AGED_CONSIGNEE_ORDERS_SQL = (
+    f"SELECT * FROM ({CONSIGNEE_DEPARTURE_HOURS_SQL}) WHERE date_diff_hrs >= 48"
+)
+
+ORDER_STOP_PAIRS_SQL = f"""
+SELECT o.id AS order_id, o.shipper_stop_id, s1.actual_departure AS shipper_departure,
+       o.consignee_stop_id, s2.actual_departure AS consignee_departure
+FROM {_O} o JOIN {_S} s1 ON s1.id = o.shipper_stop_id JOIN {_S} s2 ON s2.id = o.consignee_stop_id
+"""
+
+ORDER_MOVEMENTS_SQL = f"""
+SELECT o.id AS order_id, l.id AS link_id, l.movement_id, m.brokerage_status
+FROM {_O} o JOIN {_L} l ON l.order_id = o.id JOIN {_M} m ON m.id = l.movement_id
+"""
+
+ENRICH_ORDERS_OUTER_SQL = f"""
+SELECT o.id AS order_id, o.status, o.ready_to_bill, o.shipper_stop_id,
+       s1.actual_departure AS shipper_departure, o.consignee_stop_id,
+       s2.actual_departure AS consignee_departure, l.id AS link_id, l.movement_id,
+       m.brokerage_status
+FROM {_O} o
+LEFT JOIN {_S} s1 ON s1.id = o.shipper_stop_id
+LEFT JOIN {_S} s2 ON s2.id = o.consignee_stop_id
+LEFT JOIN {_L} l ON l.order_id = o.id
+LEFT JOIN {_M} m ON m.id = l.movement_id
+"""
+
+MULTI_MOVE_ORDERS_SQL = f"""
+SELECT o.id AS order_id, count(l.movement_id) AS num_of_moves,
+       count(DISTINCT l.movement_id) AS movements
+FROM {_O} o JOIN {_L} l ON l.order_id = o.id
+GROUP BY o.id HAVING count(l.movement_id) >= 2
+"""
+
+ORPHAN_REFERENCES_SQL = f"""
+WITH o AS {_O}, s AS {_S}, l AS {_L}, m AS {_M}
+SELECT DISTINCT 'shipper_stop' AS kind, o.id AS source_id, o.shipper_stop_id AS missing_id
+FROM o WHERE o.shipper_stop_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM s WHERE s.id = o.shipper_stop_id)
+UNION
+SELECT DISTINCT 'consignee_stop', o.id, o.consignee_stop_id
+FROM o WHERE o.consignee_stop_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM s WHERE s.id = o.consignee_stop_id)
+UNION
+SELECT DISTINCT 'link_order', l.id, l.order_id
+FROM l WHERE l.order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM o WHERE o.id = l.order_id)
+UNION
+SELECT DISTINCT 'link_movement', l.id, l.movement_id
+FROM l WHERE l.movement_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM m WHERE m.id = l.movement_id)
+"""
+
+BILLING_CHECKS_SQL = f"""
+WITH o AS {_O}, s AS {_S}, l AS {_L}, m AS {_M},
+mo AS (SELECT o.id, count(l.movement_id) AS n FROM o LEFT JOIN l ON l.order_id = o.id GROUP BY o.id),
+c AS (
+  SELECT o.id AS order_id, o.transact_id,
+    coalesce(o.order_mode = 'T', false) AS mode_ok,
+    coalesce(o.total_charge > 0, false) AS charge_ok,
+    coalesce(o.ready_to_bill = 'N', false) AS unbilled,
+    (EXISTS (SELECT 1 FROM s WHERE s.id = o.shipper_stop_id)
+     AND EXISTS (SELECT 1 FROM s WHERE s.id = o.consignee_stop_id)) AS stops_found,
+    coalesce((SELECT n FROM mo WHERE mo.id = o.id) = 1, false) AS single_move,
+    EXISTS (SELECT 1 FROM l JOIN m ON m.id = l.movement_id
+            WHERE l.order_id = o.id AND m.brokerage_status = 'DELIVERD') AS delivered_move,
+    EXISTS (SELECT 1 FROM s WHERE s.id = o.consignee_stop_id
+            AND date_sub('hour', s.actual_departure, {_AS_OF}) >= 48) AS aged
+  FROM o WHERE o.status = 'D'
+)
+SELECT *, mode_ok AND charge_ok AND unbilled AND stops_found AND single_move
+          AND delivered_move AND aged AS ready
+FROM c
+"""

@@ -85,3 +85,34 @@ def merge_latest(
     already at its key's maximum, this equals ``latest_rows`` over the whole log.
     """
     return latest_rows(snapshot.unionByName(changes), keys, version)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results, written with max-and-join instead of a
+# window, so they check the snapshot independently of the Spark plan.
+
+
+def snapshot_sql(table: str, where: str = "TRUE") -> str:
+    """Subquery of the rows of ``table`` at their id's highest version."""
+    return (
+        f"(SELECT t.* FROM (SELECT * FROM {table} WHERE {where}) t "
+        f"JOIN (SELECT id, max(transact_id) AS transact_id FROM {table} WHERE {where} GROUP BY id) mx "
+        f"ON t.id = mx.id AND t.transact_id = mx.transact_id)"
+    )
+
+
+LATEST_ORDERS_SQL = f"SELECT * FROM {snapshot_sql('order_changes')}"
+LATEST_STOPS_SQL = f"SELECT * FROM {snapshot_sql('stop_changes')}"
+LATEST_MOVEMENT_LINKS_SQL = f"SELECT * FROM {snapshot_sql('movement_order_changes')}"
+LATEST_MOVEMENTS_SQL = f"SELECT * FROM {snapshot_sql('movement_changes')}"
+
+ORDERS_AS_OF_SQL = (
+    "SELECT * FROM "
+    + snapshot_sql("order_changes", "commit_ts <= TIMESTAMPTZ '2026-11-15 00:00:00+00'")
+)
+
+MAX_VERSION_PER_KEY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, id, max(transact_id) AS transact_id, count(*) AS versions "
+    f"FROM {t} WHERE id IS NOT NULL GROUP BY id"
+    for t in ("order_changes", "stop_changes", "movement_order_changes", "movement_changes")
+)

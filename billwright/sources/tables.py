@@ -99,3 +99,13 @@ def scan_report(logs: dict[str, DataFrame]) -> DataFrame:
 
 def _count_if(condition: Column) -> Column:
     return F.count(F.when(condition, F.lit(1)))
+
+
+# Reference statement of the scan report for DuckDB, over the four logs as views.
+SCAN_CHANGE_LOGS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, count(DISTINCT source_file) AS files, "
+    f"count(*) FILTER (WHERE id IS NULL) AS null_ids, "
+    f"count(*) FILTER (WHERE transact_id IS NULL) AS null_versions, "
+    f"min(commit_ts) AS first_commit, max(commit_ts) AS last_commit FROM {t}"
+    for t in schemas.CHANGE_LOGS
+)
