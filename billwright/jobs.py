@@ -15,12 +15,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwright import schemas
 from billwright.functions.timecols import instant_lit
+from billwright.operators import audit as A
 from billwright.operators import billing as B
 from billwright.operators import relations as R
 from billwright.operators import snapshot as S
 from billwright.plans import ready_to_bill as RTB
+from billwright.session import work_dir
+from billwright.sources import manifest as M
+from billwright.sources import store as Store
 from billwright.sources import tables as T
 
 DEFAULT_AS_OF = dt.date(2026, 12, 1)
@@ -172,3 +175,95 @@ def scan_change_logs(spark: SparkSession, root: str) -> DataFrame:
     """Per change log: rows, files, missing keys and versions, commit span."""
     return T.scan_report(T.read_change_logs(spark, root))
 
+
+
+# ---------------------------------------------------------------- change files
+
+
+def _listing(spark: SparkSession, root: str) -> DataFrame:
+    return T.read_table(spark, root, "change_files")
+
+
+def list_change_files(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest of raw change files of the four captured tables."""
+    return M.raw_change_files(_listing(spark, root))
+
+
+def derive_file_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Bucket, key, zone, table and staged key of every listed path."""
+    return M.derive_paths(_listing(spark, root))
+
+
+def recent_change_files(
+    spark: SparkSession, root: str, now: dt.datetime | str = DEFAULT_NOW, hours: int = 5
+) -> DataFrame:
+    """Raw change files within the staging lookback (dry run of staging)."""
+    return M.recent_change_files(_listing(spark, root), now, hours)
+
+
+def expired_staged_files(
+    spark: SparkSession, root: str, now: dt.datetime | str = DEFAULT_NOW, hours: int = 200
+) -> DataFrame:
+    """Staged change files past the retention (dry run of expiry)."""
+    return M.expired_staged_files(_listing(spark, root), now, hours)
+
+
+# ---------------------------------------------------------------- audit
+
+
+def _attempts(spark: SparkSession, root: str) -> DataFrame:
+    return T.read_table(spark, root, "put_attempts")
+
+
+def _audit(spark: SparkSession, root: str) -> DataFrame:
+    return T.read_table(spark, root, "billing_audit")
+
+
+def classify_put_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged update call labelled by its HTTP code."""
+    return A.classify_put_outcomes(_attempts(spark, root))
+
+
+def audit_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Audited orders per outcome and HTTP code."""
+    return A.audit_outcome_summary(_audit(spark, root))
+
+
+def put_runs_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Tries, orders and outcomes of each write-back run."""
+    return A.put_runs_summary(_attempts(spark, root))
+
+
+def attempts_until_accepted(spark: SparkSession, root: str) -> DataFrame:
+    """Tries each order needed before the service accepted it."""
+    return A.attempts_until_accepted(_attempts(spark, root))
+
+
+def upsert_billing_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fold logged outcomes into the audit table and store it as a new whole version."""
+    merged = A.upsert_audit(_audit(spark, root), A.latest_outcomes(_attempts(spark, root)))
+    target = out or work_dir(spark, "billing_audit")
+    return Store.write_table(merged, target)
+
+
+def audit_retry_queue(
+    spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, min_hours: int = MIN_HOURS
+) -> DataFrame:
+    """Candidate orders that still need an update."""
+    return A.audit_retry_queue(ready_to_bill_candidates(spark, root, as_of, min_hours), _audit(spark, root))
+
+
+def accepted_but_unflagged(
+    spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, min_hours: int = MIN_HOURS
+) -> DataFrame:
+    """Candidate orders whose update was accepted but whose captured flag is still unset."""
+    return A.accepted_but_unflagged(
+        ready_to_bill_candidates(spark, root, as_of, min_hours), _audit(spark, root)
+    )
+
+
+def billing_backlog_by_day(
+    spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, min_hours: int = MIN_HOURS
+) -> DataFrame:
+    """Candidate rows and orders per consignee departure day."""
+    return A.billing_backlog_by_day(ready_to_bill_candidates(spark, root, as_of, min_hours))

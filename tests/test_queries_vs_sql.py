@@ -9,9 +9,9 @@ from __future__ import annotations
 import pytest
 
 from billwright import jobs
-from billwright.operators import billing, relations, snapshot
+from billwright.operators import audit, billing, relations, snapshot
 from billwright.plans import ready_to_bill
-from billwright.sources import tables
+from billwright.sources import manifest, tables
 from oracle import assert_same_bag
 
 CASES = {
@@ -36,6 +36,18 @@ CASES = {
     "billing_checks": (jobs.billing_checks, relations.BILLING_CHECKS_SQL),
     "orphan_references": (jobs.orphan_references, relations.ORPHAN_REFERENCES_SQL),
     "scan_change_logs": (jobs.scan_change_logs, tables.SCAN_CHANGE_LOGS_SQL),
+    "list_change_files": (jobs.list_change_files, manifest.LIST_CHANGE_FILES_SQL),
+    "derive_file_paths": (jobs.derive_file_paths, manifest.DERIVE_FILE_PATHS_SQL),
+    "recent_change_files": (jobs.recent_change_files, manifest.RECENT_CHANGE_FILES_SQL),
+    "expired_staged_files": (jobs.expired_staged_files, manifest.EXPIRED_STAGED_FILES_SQL),
+    "classify_put_outcomes": (jobs.classify_put_outcomes, audit.CLASSIFY_PUT_OUTCOMES_SQL),
+    "audit_outcome_summary": (jobs.audit_outcome_summary, audit.AUDIT_OUTCOME_SUMMARY_SQL),
+    "put_runs_summary": (jobs.put_runs_summary, audit.PUT_RUNS_SUMMARY_SQL),
+    "attempts_until_accepted": (jobs.attempts_until_accepted, audit.ATTEMPTS_UNTIL_ACCEPTED_SQL),
+    "upsert_billing_audit": (jobs.upsert_billing_audit, audit.UPSERT_BILLING_AUDIT_SQL),
+    "audit_retry_queue": (jobs.audit_retry_queue, audit.AUDIT_RETRY_QUEUE_SQL),
+    "accepted_but_unflagged": (jobs.accepted_but_unflagged, audit.ACCEPTED_BUT_UNFLAGGED_SQL),
+    "billing_backlog_by_day": (jobs.billing_backlog_by_day, audit.BILLING_BACKLOG_BY_DAY_SQL),
 }
 
 
