@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from billwright.functions.timecols import instant_lit
 from billwright.operators import audit as A
 from billwright.operators import billing as B
+from billwright.operators import quality as Q
 from billwright.operators import relations as R
 from billwright.operators import snapshot as S
 from billwright.plans import ready_to_bill as RTB
@@ -267,3 +268,60 @@ def billing_backlog_by_day(
 ) -> DataFrame:
     """Candidate rows and orders per consignee departure day."""
     return A.billing_backlog_by_day(ready_to_bill_candidates(spark, root, as_of, min_hours))
+
+
+# ---------------------------------------------------------------- capture quality
+
+
+def change_log_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated rows, tied versions and deleted entities per change log."""
+    return Q.quality_report(T.read_change_logs(spark, root))
+
+
+def version_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Entities whose newest version is held by rows that disagree."""
+    return T.union_logs(T.read_change_logs(spark, root), Q.version_conflicts).select(
+        "table_name", "id", "transact_id", "variants"
+    )
+
+
+def duplicate_change_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Change rows captured more than once, with their number of copies."""
+    return T.union_logs(T.read_change_logs(spark, root), Q.duplicate_rows)
+
+
+def late_arriving_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Change rows that landed after a newer version of the same entity."""
+    listing = _listing(spark, root)
+    return T.union_logs(T.read_change_logs(spark, root), lambda df: Q.late_arrivals(df, listing))
+
+
+def departure_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Stops whose departure time changed across versions."""
+    return Q.departure_revisions(_log(spark, root, "stop_changes"))
+
+
+def top_changed_entities(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The most frequently changed entities of each change log."""
+    return Q.top_changed_entities(T.read_change_logs(spark, root), n)
+
+
+def change_volume_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct ids per log and UTC commit hour."""
+    return T.union_logs(T.read_change_logs(spark, root), Q.hourly_volume)
+
+
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versions at which each order's status changed."""
+    return Q.status_history(_log(spark, root, "order_changes"))
+
+
+def quarantine_invalid_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store change rows with a missing key or version in a quarantine table and return it.
+
+    The valid rows of each log are what every other job reads; the quarantine
+    table plus the valid rows are exactly the input.
+    """
+    logs = T.read_change_logs(spark, root)
+    invalid = T.union_logs(logs, lambda df: Q.split_invalid(df)[1])
+    return Store.write_table(invalid, out or work_dir(spark, "quarantine"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from billwright import jobs
-from billwright.operators import audit, billing, relations, snapshot
+from billwright.operators import audit, billing, quality, relations, snapshot
 from billwright.plans import ready_to_bill
 from billwright.sources import manifest, tables
 from oracle import assert_same_bag
@@ -48,6 +48,15 @@ CASES = {
     "audit_retry_queue": (jobs.audit_retry_queue, audit.AUDIT_RETRY_QUEUE_SQL),
     "accepted_but_unflagged": (jobs.accepted_but_unflagged, audit.ACCEPTED_BUT_UNFLAGGED_SQL),
     "billing_backlog_by_day": (jobs.billing_backlog_by_day, audit.BILLING_BACKLOG_BY_DAY_SQL),
+    "change_log_quality_report": (jobs.change_log_quality_report, quality.CHANGE_LOG_QUALITY_REPORT_SQL),
+    "version_conflicts": (jobs.version_conflicts, quality.VERSION_CONFLICTS_SQL),
+    "duplicate_change_rows": (jobs.duplicate_change_rows, quality.DUPLICATE_CHANGE_ROWS_SQL),
+    "late_arriving_changes": (jobs.late_arriving_changes, quality.LATE_ARRIVING_CHANGES_SQL),
+    "departure_revisions": (jobs.departure_revisions, quality.DEPARTURE_REVISIONS_SQL),
+    "top_changed_entities": (jobs.top_changed_entities, quality.TOP_CHANGED_ENTITIES_SQL),
+    "change_volume_by_hour": (jobs.change_volume_by_hour, quality.CHANGE_VOLUME_BY_HOUR_SQL),
+    "order_status_history": (jobs.order_status_history, quality.ORDER_STATUS_HISTORY_SQL),
+    "quarantine_invalid_changes": (jobs.quarantine_invalid_changes, quality.QUARANTINE_INVALID_CHANGES_SQL),
 }
 
 
