@@ -15,12 +15,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billwright.functions.json_patch import patch_json_flag
 from billwright.functions.timecols import instant_lit
 from billwright.operators import audit as A
 from billwright.operators import billing as B
 from billwright.operators import quality as Q
 from billwright.operators import relations as R
 from billwright.operators import snapshot as S
+from billwright.operators import writeback as W
+from billwright.plans import flagging as FL
 from billwright.plans import ready_to_bill as RTB
 from billwright.session import work_dir
 from billwright.sources import manifest as M
@@ -325,3 +328,59 @@ def quarantine_invalid_changes(spark: SparkSession, root: str, out: str | None =
     logs = T.read_change_logs(spark, root)
     invalid = T.union_logs(logs, lambda df: Q.split_invalid(df)[1])
     return Store.write_table(invalid, out or work_dir(spark, "quarantine"))
+
+
+# ---------------------------------------------------------------- order service
+
+
+def _documents(spark: SparkSession, root: str) -> DataFrame:
+    return T.read_table(spark, root, "order_documents")
+
+
+def fetch_order_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The service document of every current order id (service stand-in: order_documents)."""
+    orders = _log(spark, root, "order_changes")
+    ids = orders.where(S.valid_versions(orders)).select(F.col("id").alias("order_id"))
+    return W.lookup_documents(ids, _documents(spark, root))
+
+
+def patch_ready_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Each successfully fetched document with its top-level ready_to_bill set to true."""
+    docs = _documents(spark, root).where(F.col("get_status") == 200)
+    patched = patch_json_flag("document")
+    return docs.select("order_id", patched.isNotNull().alias("valid"), patched.alias("document"))
+
+
+def write_back_flags(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Send every valid fetched document, flagged, to the service; one outcome per order."""
+    base = out or work_dir(spark, "write_back")
+    docs = _documents(spark, root).where(F.col("get_status") == 200)
+    records = docs.select(
+        "order_id", patch_json_flag("document").alias("document"), "put_status"
+    ).where(F.col("document").isNotNull())
+    outcomes = W.write_back(records, W.recorded_service("put_status"), f"{base}/outcomes")
+    return outcomes.select("order_id", "http_status", "status")
+
+
+def flag_orders_ready_to_bill(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    min_hours: int = MIN_HOURS,
+    out: str | None = None,
+) -> DataFrame:
+    """Flag each candidate order through the service; failed lookups go to an errors table."""
+    base = out or work_dir(spark, "flag_orders")
+    candidates = ready_to_bill_candidates(spark, root, as_of, min_hours)
+    looked_up = _looked_up_candidates(candidates, _documents(spark, root))
+    outcomes, _ = FL.flag_orders(
+        looked_up, W.recorded_service("put_status"), f"{base}/outcomes", f"{base}/errors"
+    )
+    return outcomes
+
+
+def _looked_up_candidates(candidates: DataFrame, documents: DataFrame) -> DataFrame:
+    ids = candidates.select("order_id").distinct()
+    return W.lookup_documents(ids, documents).join(
+        documents.select("order_id", "put_status"), "order_id", "left"
+    )

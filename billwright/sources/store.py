@@ -17,3 +17,37 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def _fs(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def committed(spark, path: str) -> bool:
+    """Whether a table was completely written at ``path`` (its commit marker exists)."""
+    fs, hpath = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` unless a committed table is already there; return the stored table.
+
+    Re-running a plan that ends in a side effect (calls to an outside service)
+    then reads the recorded outcome instead of repeating the calls.
+    """
+    spark = df.sparkSession
+    if not committed(spark, path):
+        writer = df.write.mode("overwrite").format("parquet")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -12,6 +12,11 @@ import pytest
 REPO = Path(__file__).resolve().parents[1]
 if str(REPO) not in sys.path:
     sys.path.insert(0, str(REPO))
+# Python workers start from the environment of the JVM, so they need the
+# package and the test helpers on their path before the session starts.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [str(REPO), str(REPO / "tests"), os.environ.get("PYTHONPATH", "")]
+).rstrip(os.pathsep)
 
 
 def data_dir() -> Path:

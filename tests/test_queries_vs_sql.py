@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from billwright import jobs
-from billwright.operators import audit, billing, quality, relations, snapshot
+from billwright.operators import audit, billing, quality, relations, snapshot, writeback
 from billwright.plans import ready_to_bill
 from billwright.sources import manifest, tables
 from oracle import assert_same_bag
@@ -57,6 +57,7 @@ CASES = {
     "change_volume_by_hour": (jobs.change_volume_by_hour, quality.CHANGE_VOLUME_BY_HOUR_SQL),
     "order_status_history": (jobs.order_status_history, quality.ORDER_STATUS_HISTORY_SQL),
     "quarantine_invalid_changes": (jobs.quarantine_invalid_changes, quality.QUARANTINE_INVALID_CHANGES_SQL),
+    "fetch_order_documents": (jobs.fetch_order_documents, writeback.FETCH_ORDER_DOCUMENTS_SQL),
 }
 
 
