@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billwright import schemas
 from billwright.functions.json_patch import patch_json_flag
 from billwright.functions.timecols import instant_lit
 from billwright.operators import audit as A
@@ -23,9 +24,12 @@ from billwright.operators import quality as Q
 from billwright.operators import relations as R
 from billwright.operators import snapshot as S
 from billwright.operators import writeback as W
+from billwright.plans import billing_run as RUN
 from billwright.plans import flagging as FL
+from billwright.plans import staging as ST
 from billwright.plans import ready_to_bill as RTB
 from billwright.session import work_dir
+from billwright.sources import csv_export as CSV
 from billwright.sources import manifest as M
 from billwright.sources import store as Store
 from billwright.sources import tables as T
@@ -384,3 +388,74 @@ def _looked_up_candidates(candidates: DataFrame, documents: DataFrame) -> DataFr
     return W.lookup_documents(ids, documents).join(
         documents.select("order_id", "put_status"), "order_id", "left"
     )
+
+
+# ---------------------------------------------------------------- staging, export, runs
+
+
+def stage_recent_changes(
+    spark: SparkSession, root: str, now: dt.datetime | str = DEFAULT_NOW, hours: int = 5,
+    out: str | None = None,
+) -> DataFrame:
+    """Stage the rows of raw files modified within the lookback; report the files staged."""
+    staged_root = out or work_dir(spark, "staged")
+    report = ST.stage_recent(
+        spark, T.read_change_logs(spark, root), _listing(spark, root), staged_root, now, hours
+    )
+    return Store.write_once(report, f"{staged_root}/_report")
+
+
+def expire_staged_changes(
+    spark: SparkSession, root: str, now: dt.datetime | str = DEFAULT_NOW, hours: int = 200,
+    out: str | None = None,
+) -> DataFrame:
+    """Drop staged files past the retention from the staged manifest; return what remains.
+
+    Writes the remaining manifest and the removed-file counts per table as new tables.
+    """
+    base = out or work_dir(spark, "expire")
+    remaining, removed = ST.expire_staged(_listing(spark, root), now, hours)
+    Store.write_once(removed, f"{base}/removed_counts")
+    return Store.write_once(remaining, f"{base}/staged_manifest")
+
+
+def export_candidates_csv(
+    spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, min_hours: int = MIN_HOURS,
+    out: str | None = None,
+) -> DataFrame:
+    """Export the candidates as CSV to a fresh location; return the rows read back."""
+    base = out or work_dir(spark, "export")
+    location = CSV.export_csv(ready_to_bill_candidates(spark, root, as_of, min_hours), f"{base}/candidates")
+    Store.write_once(spark.createDataFrame([(location,)], "location string"), f"{base}/location")
+    return CSV.read_csv_records(spark, location, schemas.CANDIDATES)
+
+
+def read_candidate_records(
+    spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, min_hours: int = MIN_HOURS,
+    out: str | None = None,
+) -> DataFrame:
+    """Read an exported candidate CSV back by its header with the declared schema."""
+    base = out or work_dir(spark, "export")
+    location = f"{base}/candidates"
+    CSV.export_csv(ready_to_bill_candidates(spark, root, as_of, min_hours), location)
+    return CSV.read_csv_records(spark, location, schemas.CANDIDATES)
+
+
+def billing_run(
+    spark: SparkSession, root: str, now: dt.datetime | str = DEFAULT_NOW, min_hours: int = MIN_HOURS,
+    out: str | None = None,
+) -> DataFrame:
+    """One scheduled billing run; returns the audit table after it."""
+    documents = _documents(spark, root)
+    result = RUN.run_billing(
+        spark,
+        T.read_change_logs(spark, root),
+        _listing(spark, root),
+        lambda ids: _looked_up_candidates(ids, documents),
+        _audit(spark, root),
+        W.recorded_service("put_status"),
+        out or work_dir(spark, "billing_run"),
+        now,
+        min_hours,
+    )
+    return result["audit"]
