@@ -17,17 +17,22 @@ from pyspark.sql import functions as F
 
 from billwright import schemas
 from billwright.functions.json_patch import patch_json_flag
+from billwright.functions import timecols as TC
 from billwright.functions.timecols import instant_lit
 from billwright.operators import audit as A
 from billwright.operators import billing as B
 from billwright.operators import quality as Q
 from billwright.operators import relations as R
+from billwright.operators import sketches as SK
 from billwright.operators import snapshot as S
 from billwright.operators import writeback as W
+from billwright.plans import backfill as BF
 from billwright.plans import billing_run as RUN
 from billwright.plans import flagging as FL
+from billwright.plans import legacy as LEG
 from billwright.plans import staging as ST
 from billwright.plans import ready_to_bill as RTB
+from billwright.plans import snapshot_store as SNAP
 from billwright.session import work_dir
 from billwright.sources import csv_export as CSV
 from billwright.sources import manifest as M
@@ -459,3 +464,76 @@ def billing_run(
         min_hours,
     )
     return result["audit"]
+
+
+# ---------------------------------------------------------------- history and replays
+
+
+def ready_to_bill_legacy(
+    spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, min_hours: int = 96, n: int = 10
+) -> DataFrame:
+    """The earlier candidate query: no snapshots, shipper age, distinct rows, first ``n``."""
+    return LEG.ready_to_bill_legacy(
+        _log(spark, root, "order_changes"),
+        _log(spark, root, "stop_changes"),
+        _log(spark, root, "movement_order_changes"),
+        _log(spark, root, "movement_changes"),
+        as_of,
+        min_hours,
+        n,
+    )
+
+
+def daily_billable_backfill(
+    spark: SparkSession,
+    root: str,
+    first_day: dt.date | str = dt.date(2026, 9, 2),
+    last_day: dt.date | str = DEFAULT_AS_OF,
+    min_hours: int = MIN_HOURS,
+) -> DataFrame:
+    """Candidate counts as the selection would have run at each midnight of the range."""
+    return BF.daily_billable_backfill(
+        spark,
+        _log(spark, root, "order_changes"),
+        _log(spark, root, "stop_changes"),
+        _log(spark, root, "movement_order_changes"),
+        _log(spark, root, "movement_changes"),
+        first_day,
+        last_day,
+        min_hours,
+    )
+
+
+def merge_order_changes_into_snapshot(
+    spark: SparkSession,
+    root: str,
+    cut: dt.datetime | str = dt.datetime(2026, 11, 24, tzinfo=dt.timezone.utc),
+    out: str | None = None,
+) -> DataFrame:
+    """Build the order snapshot from rows before ``cut``, then merge the rows from ``cut`` on."""
+    store_root = out or work_dir(spark, "order_snapshot")
+    orders = _log(spark, root, "order_changes")
+    cut_col = instant_lit(cut)
+    SNAP.build(spark, store_root, orders.where(F.col("commit_ts") < cut_col), "initial")
+    batch_id = f"commit_ts>={TC.as_instant(cut).isoformat()}"
+    return SNAP.merge(spark, store_root, orders.where(F.col("commit_ts") >= cut_col), batch_id)
+
+
+# ---------------------------------------------------------------- sketches
+
+
+def approx_distinct_keys_per_table(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct entities per change log."""
+    return SK.approx_distinct_ids(T.read_change_logs(spark, root))
+
+
+def approx_file_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Quantiles of the delay from commit to file landing, per change log."""
+    return SK.file_lag_quantiles(T.read_change_logs(spark, root), _listing(spark, root))
+
+
+def approx_consignee_age_quantiles(
+    spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Quantiles of hours since consignee departure over current orders."""
+    return SK.value_quantiles(consignee_departure_hours(spark, root, as_of), "date_diff_hrs")
