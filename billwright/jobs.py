@@ -38,6 +38,9 @@ from billwright.sources import csv_export as CSV
 from billwright.sources import manifest as M
 from billwright.sources import store as Store
 from billwright.sources import tables as T
+from billwright.streaming import ingest as ING
+from billwright.streaming import maintain as MT
+from billwright.streaming import sources as STS
 
 DEFAULT_AS_OF = dt.date(2026, 12, 1)
 DEFAULT_NOW = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
@@ -537,3 +540,70 @@ def approx_consignee_age_quantiles(
 ) -> DataFrame:
     """Quantiles of hours since consignee departure over current orders."""
     return SK.value_quantiles(consignee_departure_hours(spark, root, as_of), "date_diff_hrs")
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _table_sources(root: str, tables) -> dict[str, tuple[str, str]]:
+    """Each table read as a stream of its own file(s) in the table folder."""
+    return {t: (root, STS.table_glob(t)) for t in tables}
+
+
+def stream_ingest_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ingest the four logs as file streams into staged tables; rows per log and source file."""
+    base = out or work_dir(spark, "stream_ingest")
+    ING.ingest_changes(
+        spark, _table_sources(root, schemas.CHANGE_LOGS), f"{base}/staged", f"{base}/checkpoints"
+    )
+    return ING.rows_per_source_file(ING.read_ingested(spark, f"{base}/staged"))
+
+
+def stream_dedupe_order_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Order change rows streamed into a staged table with exact repeats dropped."""
+    base = out or work_dir(spark, "stream_dedupe")
+    ING.dedupe_changes(
+        spark, root, STS.table_glob("order_changes"), "order_changes",
+        f"{base}/staged", f"{base}/checkpoint",
+    )
+    return spark.read.schema(schemas.ORDER_CHANGES).parquet(f"{base}/staged")
+
+
+def stream_current_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The current order snapshot maintained from the order change stream."""
+    base = out or work_dir(spark, "stream_orders")
+    stream = STS.change_stream(spark, root, "order_changes", STS.table_glob("order_changes"))
+    return MT.maintain_snapshot(spark, stream, f"{base}/snapshot", f"{base}/checkpoint", "stream_current_orders")
+
+
+def stream_ready_to_bill(
+    spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, min_hours: int = MIN_HOURS,
+    out: str | None = None,
+) -> DataFrame:
+    """Candidates kept fresh from the four change streams."""
+    base = out or work_dir(spark, "stream_candidates")
+    streams = MT.log_streams(spark, _table_sources(root, schemas.CHANGE_LOGS))
+    return MT.maintain_candidates(spark, streams, f"{base}/state", f"{base}/checkpoint", as_of, min_hours)
+
+
+def stream_change_counts_by_hour(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Live hourly change counts per log, late rows included."""
+    base = out or work_dir(spark, "stream_counts")
+    streams = MT.log_streams(spark, _table_sources(root, schemas.CHANGE_LOGS))
+    return MT.hourly_counts(spark, streams, f"{base}/counts", f"{base}/checkpoint")
+
+
+def stream_hourly_counts_bounded_state(
+    spark: SparkSession, root: str, lateness_hours: int = 6, out: str | None = None
+) -> DataFrame:
+    """Hourly change counts with bounded state: rows beyond the lateness allowance are dropped."""
+    base = out or work_dir(spark, "stream_bounded_counts")
+    streams = MT.log_streams(spark, _table_sources(root, schemas.CHANGE_LOGS))
+    return MT.bounded_hourly_counts(spark, streams, f"{base}/counts", f"{base}/checkpoint", lateness_hours)
+
+
+def stream_audit_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The audit table with write-back outcomes applied as they are logged."""
+    base = out or work_dir(spark, "stream_audit")
+    attempts = STS.change_stream(spark, root, "put_attempts", STS.table_glob("put_attempts"))
+    return MT.maintain_audit(spark, _audit(spark, root), attempts, f"{base}/audit", f"{base}/checkpoint")

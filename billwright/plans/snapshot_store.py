@@ -1,11 +1,10 @@
 """A stored current-state snapshot, maintained by merging batches of change rows.
 
-The snapshot lives under ``root`` as numbered versions ``v=000000``,
-``v=000001``, ... Each merge writes a complete new version and records the
-batch id in a ledger, so a batch that was already applied is skipped (merging
-it again would add its equal-version rows a second time as ties). Readers
-always take the highest committed version; a failed merge leaves no committed
-version behind and can simply be rerun.
+The snapshot is a ``VersionedTable``: each merge writes a complete new version
+tagged with its batch id, so a batch that was already applied is skipped
+(merging it again would add its equal-version rows a second time as ties).
+Readers always take the highest committed version; a failed merge leaves no
+committed version behind and can simply be rerun.
 
 A merge only re-ranks the keys present in the batch: snapshot rows of other
 keys pass through an anti-join untouched.
@@ -13,63 +12,30 @@ keys pass through an anti-join untouched.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.operators.snapshot import KEY, VERSION, latest_rows
-from billwright.sources import store
-
-_VERSION_DIR = re.compile(r"^v=(\d{6})$")
-
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    if not store.exists(spark, root):
-        return []
-    fs, hpath = store._fs(spark, root)
-    found = []
-    for status in fs.listStatus(hpath):
-        match = _VERSION_DIR.match(status.getPath().getName())
-        if match and store.committed(spark, f"{root}/{match.group(0)}"):
-            found.append(int(match.group(1)))
-    return sorted(found)
-
-
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version:06d}"
+from billwright.sources.store import VersionedTable
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    versions = _versions(spark, root)
-    if not versions:
+    current = VersionedTable(spark, root).current()
+    if current is None:
         raise FileNotFoundError(f"no committed snapshot under {root}")
-    return spark.read.parquet(version_path(root, versions[-1]))
-
-
-def applied_batches(spark: SparkSession, root: str) -> set[str]:
-    """Ids of the batches merged so far (the ledger holds one row per merge)."""
-    ledger = f"{root.rstrip('/')}/_ledger"
-    if not store.exists(spark, ledger):
-        return set()
-    return {r.batch_id for r in spark.read.parquet(ledger).select("batch_id").collect()}
-
-
-def _record(spark: SparkSession, root: str, batch_id: str, version: int) -> None:
-    spark.createDataFrame([(batch_id, version)], "batch_id string, version int").write.mode(
-        "append"
-    ).parquet(f"{root.rstrip('/')}/_ledger")
+    return current
 
 
 def build(
     spark: SparkSession, root: str, log: DataFrame, batch_id: str,
     keys: Sequence[str] = KEY, version: str = VERSION,
 ) -> DataFrame:
-    """Create version 0 from a log (or reuse it when it already exists)."""
-    if not _versions(spark, root):
-        latest_rows(log, keys, version).write.mode("overwrite").parquet(version_path(root, 0))
-        _record(spark, root, batch_id, 0)
-    return read_current(spark, root)
+    """Create the first version from a log (or reuse it when it already exists)."""
+    table = VersionedTable(spark, root)
+    if not table.versions():
+        return table.commit(latest_rows(log, keys, version), batch_id)
+    return table.current(log.schema)
 
 
 def merge_changes(
@@ -89,13 +55,15 @@ def merge(
     spark: SparkSession, root: str, changes: DataFrame, batch_id: str,
     keys: Sequence[str] = KEY, version: str = VERSION,
 ) -> DataFrame:
-    """Merge one batch into the stored snapshot unless it was merged before; return the snapshot."""
-    if batch_id in applied_batches(spark, root):
-        return read_current(spark, root)
-    versions = _versions(spark, root)
-    current = read_current(spark, root)
+    """Merge one batch into the stored snapshot unless it was merged before; return the snapshot.
+
+    Without a stored snapshot the batch itself becomes the first version.
+    """
+    table = VersionedTable(spark, root)
+    if table.applied(batch_id):
+        return table.current(changes.schema)
+    current = table.current(changes.schema)
+    if current is None:
+        return table.commit(latest_rows(changes, keys, version), batch_id)
     merged = merge_changes(current, changes.select(*current.columns), keys, version)
-    target = version_path(root, versions[-1] + 1)
-    merged.write.mode("overwrite").parquet(target)
-    _record(spark, root, batch_id, versions[-1] + 1)
-    return spark.read.parquet(target)
+    return table.commit(merged, batch_id)

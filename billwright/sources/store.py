@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame
 
 
@@ -51,3 +54,62 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+class VersionedTable:
+    """A table stored as numbered, immutable versions under one folder.
+
+    Version ``n`` lives in ``v=<n>_<tag>``, where ``tag`` names the batch that
+    produced it (a hash of the caller's batch id). A version counts once its
+    commit marker exists, so writing the data and recording which batch it
+    applied happen in one atomic step: a batch replayed after a failure either
+    finds its version committed and is skipped, or writes it again.
+    """
+
+    _NAME = re.compile(r"^v=(\d{9})_([0-9a-f]{16})$")
+
+    def __init__(self, spark, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @staticmethod
+    def tag(batch_id: str) -> str:
+        return hashlib.sha256(batch_id.encode("utf-8")).hexdigest()[:16]
+
+    def versions(self) -> list[tuple[int, str]]:
+        if not exists(self.spark, self.root):
+            return []
+        fs, hpath = _fs(self.spark, self.root)
+        found = []
+        for status in fs.listStatus(hpath):
+            match = self._NAME.match(status.getPath().getName())
+            if match and committed(self.spark, f"{self.root}/{match.group(0)}"):
+                found.append((int(match.group(1)), match.group(2)))
+        return sorted(found)
+
+    def path(self, number: int, tag: str) -> str:
+        return f"{self.root}/v={number:09d}_{tag}"
+
+    def applied(self, batch_id: str) -> bool:
+        return any(t == self.tag(batch_id) for _, t in self.versions())
+
+    def current(self, schema=None) -> DataFrame | None:
+        versions = self.versions()
+        if not versions:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.path(*versions[-1]))
+
+    def commit(self, df: DataFrame, batch_id: str) -> DataFrame:
+        """Store ``df`` as the next version for ``batch_id`` (skipped if already applied)."""
+        tag = self.tag(batch_id)
+        versions = self.versions()
+        for number, t in versions:
+            if t == tag:
+                return self.spark.read.schema(df.schema).parquet(self.path(number, t))
+        number = versions[-1][0] + 1 if versions else 0
+        target = self.path(number, tag)
+        df.write.mode("overwrite").parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
