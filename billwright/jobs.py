@@ -21,6 +21,7 @@ from billwright.functions import timecols as TC
 from billwright.functions.timecols import instant_lit
 from billwright.operators import audit as A
 from billwright.operators import billing as B
+from billwright.operators import graph as G
 from billwright.operators import quality as Q
 from billwright.operators import relations as R
 from billwright.operators import sketches as SK
@@ -607,3 +608,11 @@ def stream_audit_upsert(spark: SparkSession, root: str, out: str | None = None)
     base = out or work_dir(spark, "stream_audit")
     attempts = STS.change_stream(spark, root, "put_attempts", STS.table_glob("put_attempts"))
     return MT.maintain_audit(spark, _audit(spark, root), attempts, f"{base}/audit", f"{base}/checkpoint")
+
+
+# ---------------------------------------------------------------- consolidation and risk
+
+
+def movement_consolidation_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Orders grouped by movements they share, directly or through chains of links."""
+    return G.consolidation_groups(latest_movement_links(spark, root))

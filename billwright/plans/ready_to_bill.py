@@ -7,11 +7,14 @@ before midnight UTC of ``as_of``. One output row per surviving join
 combination: tied or repeated stop and movement rows duplicate the order.
 
 Plan shape: the four snapshots are window ranks (one shuffle each, partially
-limited on the map side). Every order-keyed input (billable orders, move counts,
-links) is hash-partitioned on the order id, so those joins share one
-partitioning. The consignee age test and the movement status test run on the
-snapshots before their joins, so the wide stop and movement joins only see
-rows that can still qualify.
+limited on the map side). The number of current rows per order is a second
+window over the order snapshot's own partitioning, and the moves per order a
+map-side-combined count of links, so the move test needs no join fan-out and
+no second pass over the order log. The consignee age test and the movement
+status test run on the snapshots before their joins, so the stop and movement
+joins only see rows that can still qualify. Join strategies are left to
+adaptive execution, which broadcasts a side only when its measured size is
+under the broadcast threshold and splits skewed partitions otherwise.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.operators import billing as B
@@ -43,13 +46,23 @@ class Snapshots:
 def ready_to_bill_from_snapshots(
     snap: Snapshots, as_of: dt.date | str, min_hours: int = 48
 ) -> DataFrame:
+    # Current rows per order id, counted over the snapshot's own partitioning
+    # (no second scan or shuffle of the order log).
     orders = snap.orders.select(
         "id", "status", "order_mode", "total_charge", "ready_to_bill",
         "shipper_stop_id", "consignee_stop_id",
+    ).withColumn("_order_rows", F.count(F.lit(1)).over(Window.partitionBy("id")))
+    link_moves = (
+        snap.links.where(F.col("order_id").isNotNull())
+        .groupBy(F.col("order_id").alias("id"))
+        .agg(F.count("movement_id").alias("_moves"))
     )
-    moves = B.filter_single_move(B.count_moves(orders, snap.links))
-    billable = B.filter_billable_orders(orders).join(
-        moves.withColumnRenamed("order_id", "id"), "id"
+    single_move = (F.col("_order_rows") * F.col("_moves")).alias("num_of_moves")
+    billable = (
+        B.filter_billable_orders(orders)
+        .join(link_moves, "id")
+        .select("*", single_move)
+        .where(F.col("num_of_moves") == 1)
     )
     links = snap.links.select(
         F.col("order_id").alias("id"), "movement_id"
