@@ -24,6 +24,7 @@ from billwright.operators import billing as B
 from billwright.operators import graph as G
 from billwright.operators import quality as Q
 from billwright.operators import relations as R
+from billwright.operators import risk as RISK
 from billwright.operators import sketches as SK
 from billwright.operators import snapshot as S
 from billwright.operators import writeback as W
@@ -616,3 +617,15 @@ def stream_audit_upsert(spark: SparkSession, root: str, out: str | None = None)
 def movement_consolidation_groups(spark: SparkSession, root: str) -> DataFrame:
     """Orders grouped by movements they share, directly or through chains of links."""
     return G.consolidation_groups(latest_movement_links(spark, root))
+
+
+def rejection_risk_model(
+    spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, min_hours: int = MIN_HOURS
+) -> DataFrame:
+    """Rejection risk of each candidate order, learned from past write-back answers."""
+    return RISK.score_candidates(
+        ready_to_bill_candidates(spark, root, as_of, min_hours),
+        _attempts(spark, root),
+        _documents(spark, root),
+        _log(spark, root, "order_changes"),
+    )
