@@ -9,7 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins from
-# runtime sizes, splits skewed partitions and coalesces small ones.
+# runtime sizes, splits skewed partitions and coalesces small ones; speculation
+# stays off because a duplicate task would repeat order-service calls; the
+# RocksDB state store keeps large streaming state (dedupe) off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.speculation": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
