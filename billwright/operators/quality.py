@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.functions.timecols import minutes_between, utc_hour
+from billwright.operators.scans import BLOCK_ROWS, min_over_higher, previous_value
 from billwright.operators.snapshot import latest_rows, snapshot_sql, valid_versions
 from billwright.sources.tables import union_logs
 from billwright.sources.manifest import latest_listing
@@ -81,25 +82,23 @@ def duplicate_rows(log: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(log: DataFrame, listing: DataFrame) -> DataFrame:
+def late_arrivals(log: DataFrame, listing: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Rows that landed after a newer version of the same entity had landed.
 
     A row's arrival is the latest listed time of its source file; rows from an
     unlisted file are left out. Exact repeats count once. ``newer_arrived`` is
-    the earliest arrival among the id's rows with a higher version, taken as a
-    running minimum over the id's versions in descending order.
+    the earliest arrival among the id's rows with a higher version: a running
+    minimum over the id's versions, computed block-wise so a heavily updated id
+    is spread over many tasks.
     """
     arrivals = latest_listing(listing).select(
         F.col("path").alias("source_file"), F.col("last_modified").alias("arrived")
     )
     rows = log.where(valid_versions(log)).distinct().join(arrivals, "source_file")
     per_version = rows.groupBy("id", "transact_id").agg(F.min("arrived").alias("_first"))
-    newer = Window.partitionBy("id").orderBy(F.col("transact_id").desc()).rangeBetween(
-        Window.unboundedPreceding, -1
-    )
-    newer_arrival = per_version.select(
-        "id", "transact_id", F.min("_first").over(newer).alias("newer_arrived")
-    )
+    newer_arrival = min_over_higher(
+        per_version, "id", "transact_id", "_first", "newer_arrived", block_rows
+    ).drop("_first")
     return (
         rows.join(newer_arrival, ["id", "transact_id"])
         .where(F.col("newer_arrived") < F.col("arrived"))
@@ -149,23 +148,22 @@ def hourly_volume(log: DataFrame) -> DataFrame:
     )
 
 
-def status_history(orders: DataFrame) -> DataFrame:
+def status_history(orders: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Versions at which each order's status changed, with the status before and after.
 
     A version's status is the smallest of its rows' statuses (NULL only if all
     are NULL) and its commit time the earliest. The first version always shows.
+    The previous version's status comes from a block-wise scan, so an order
+    with a very long history does not sit in one task.
     """
     versions = (
         orders.where(valid_versions(orders))
         .groupBy("id", "transact_id")
         .agg(F.min("status").alias("status"), F.min("commit_ts").alias("commit_ts"))
     )
-    by_version = Window.partitionBy("id").orderBy("transact_id")
-    walked = versions.withColumn("previous_status", F.lag("status").over(by_version)).withColumn(
-        "_first", F.row_number().over(by_version) == 1
-    )
+    walked = previous_value(versions, "id", "transact_id", "status", "previous_status", block_rows)
     return walked.where(
-        F.col("_first") | ~F.col("status").eqNullSafe(F.col("previous_status"))
+        F.col("_is_first") | ~F.col("status").eqNullSafe(F.col("previous_status"))
     ).select(
         F.col("id").alias("order_id"), "transact_id", "commit_ts", "status", "previous_status"
     )

@@ -7,7 +7,8 @@ is given the range of days on which it is current:
 
 * it becomes visible on the day after its commit;
 * it stops being current on the day after the earliest commit of any row of the
-  same id with a higher version (a running minimum over the id's versions).
+  same id with a higher version (a running minimum over the id's versions,
+  computed block-wise so that a heavily updated id is spread over many tasks).
 
 Each version is then expanded to the days it is current, which is exactly the
 size of the daily snapshots, and the selection runs once with the day as an
@@ -18,26 +19,28 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright.functions.timecols import MICROS_PER_HOUR, as_date, utc_date
 from billwright.operators import billing as B
+from billwright.operators.scans import BLOCK_ROWS, min_over_higher
 from billwright.operators.snapshot import valid_versions
 
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def daily_versions(log: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+def daily_versions(
+    log: DataFrame, first_day: dt.date, last_day: dt.date, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Rows of ``log`` repeated once per day ``as_of`` in range on which they are current."""
     rows = log.where(valid_versions(log)).withColumn("_visible", F.date_add(utc_date("commit_ts"), 1))
-    per_version = rows.groupBy("id", "transact_id").agg(F.min("_visible").alias("_first_visible"))
-    higher = Window.partitionBy("id").orderBy(F.col("transact_id").desc()).rangeBetween(
-        Window.unboundedPreceding, -1
-    )
-    superseded = per_version.select(
-        "id", "transact_id", F.min("_first_visible").over(higher).alias("_superseded")
+    per_version = rows.groupBy("id", "transact_id").agg(
+        F.unix_date(F.min("_visible")).alias("_first_visible")
     )
+    superseded = min_over_higher(
+        per_version, "id", "transact_id", "_first_visible", "_superseded_day", block_rows
+    ).select("id", "transact_id", F.date_from_unix_date("_superseded_day").alias("_superseded"))
     start = F.greatest(F.col("_visible"), F.lit(first_day))
     end = F.least(
         F.coalesce(F.date_sub(F.col("_superseded"), 1), F.lit(last_day)), F.lit(last_day)
