@@ -44,9 +44,11 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one only when none is configured.
+    """The session's checkpoint folder; a fresh local one only for a local master.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is.
+    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
+    is; a cluster session without it is an error, because a folder on one
+    machine is not visible to executors on others.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -54,8 +56,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
-    else:
+    elif spark.sparkContext.master.startswith("local"):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="billwright-ckpt-"))
+    else:
+        raise ValueError("set spark.checkpoint.dir to a shared folder for jobs that write tables")
     return spark.sparkContext.getCheckpointDir()
 
 

@@ -56,7 +56,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
-    table = duck(root).execute(sql).to_arrow_table()
+    table = duck(root).sql(sql).to_arrow_table()
     return table.column_names, _rows(table)
 
 
