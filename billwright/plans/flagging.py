@@ -48,32 +48,35 @@ def flag_orders(
     ``looked_up`` holds one row per order: ``order_id``, ``get_status``,
     ``document`` and any columns the client reads.
     """
+    spark = looked_up.sparkSession
     prepared = prepare_updates(looked_up)
+    if not (store.committed(spark, outcomes_path) and store.committed(spark, errors_path)):
+        # Stored once: the sends and the lookup errors both read it, and the
+        # lookups behind it must not run twice.
+        prepared = prepared.checkpoint()
     extra = [c for c in looked_up.columns if c not in ("order_id", "get_status", "document")]
     to_send = prepared.where(F.col("patched").isNotNull()).select(
         "order_id", F.col("patched").alias("document"), *extra
     )
     sent = write_back(to_send, client_factory, outcomes_path, batch_size, concurrency)
-    failed_lookups = prepared.where(F.col("patched").isNull()).select(
+    errors = prepared.where(F.col("patched").isNull()).select(
         "order_id",
-        F.lit(ERROR).alias("status"),
-        F.lit(None).cast("int").alias("http_status"),
-        F.lit(None).cast("string").alias("document"),
         F.lit("lookup").alias("stage"),
         F.col("lookup_error").alias("reason"),
-        F.col("get_status"),
-    )
-    errors = failed_lookups.select(
-        "order_id", "stage", "reason", F.col("get_status").alias("http_status")
+        F.col("get_status").alias("http_status"),
     ).unionByName(
         sent.where(F.col("status") == ERROR).select(
             "order_id", F.lit("update").alias("stage"), F.col("error").alias("reason"), "http_status"
         )
     )
     stored_errors = store.write_once(errors, errors_path)
-    outcomes = sent.select("order_id", "status", "http_status", "document").unionByName(
-        failed_lookups.select("order_id", "status", "http_status", "document")
+    failed_lookups = stored_errors.where(F.col("stage") == "lookup").select(
+        "order_id",
+        F.lit(ERROR).alias("status"),
+        F.lit(None).cast("int").alias("http_status"),
+        F.lit(None).cast("string").alias("document"),
     )
+    outcomes = sent.select("order_id", "status", "http_status", "document").unionByName(failed_lookups)
     return outcomes, stored_errors
 
 

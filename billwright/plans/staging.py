@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,21 +42,41 @@ def recent_raw_files(listing: DataFrame, now: dt.datetime | str, hours: int = 5)
     )
 
 
+# Largest number of recent files whose names are inlined into the log scans as
+# a literal filter. Parquet receives it as a pushed predicate and skips row
+# groups that hold none of the files (the logs are appended in landing order,
+# so the recent files sit in a few row groups). More files than this fall back
+# to the join alone, which is always what decides the rows.
+MAX_INLINED_FILES = 10_000
+
+
+def recent_rows(log: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows of ``log`` from ``files`` (``source_file``, ``source_modified``).
+
+    ``files`` is a small, stored manifest; its names are read (at most
+    ``MAX_INLINED_FILES`` + 1 of them) only to narrow the scan.
+    """
+    names = [
+        r.source_file for r in files.select("source_file").limit(MAX_INLINED_FILES + 1).collect()
+    ]
+    if len(names) <= MAX_INLINED_FILES:
+        log = log.where(F.col("source_file").isin(names))
+    return log.join(files.select("source_file", "source_modified"), "source_file")
+
+
 def stage_log(
     spark: SparkSession,
     log_name: str,
-    log: DataFrame,
-    files: DataFrame,
+    rows: DataFrame,
     staged_root: str,
     now: dt.datetime | str,
 ) -> None:
-    """Append the rows of ``files`` (this log's recent files) not yet staged."""
+    """Append the recent ``rows`` of one log whose (file, time) is not staged yet."""
     target = staged_table_path(staged_root, log_name)
-    todo = files.select("source_file", "source_modified")
     if store.committed(spark, target):
         done = spark.read.parquet(target).select("source_file", "source_modified").distinct()
-        todo = todo.join(done, ["source_file", "source_modified"], "left_anti")
-    rows = log.join(todo, "source_file").withColumn("staged_at", instant_lit(now))
+        rows = rows.join(done, ["source_file", "source_modified"], "left_anti")
+    rows = rows.withColumn("staged_at", instant_lit(now))
     rows = rows.withColumn("staged_date", utc_date("staged_at"))
     rows.write.mode("append").partitionBy("staged_date").parquet(target)
 
@@ -72,16 +93,21 @@ def stage_recent(
 
     The report gives each file's table folder, path, time and the number of
     log rows it carries (0 when the log holds none of its rows).
+
+    The run's file manifest is computed once and checkpointed. Each log is then
+    scanned once: its recent rows are persisted, appended to the staged table
+    and counted per file, and the report is checkpointed before they are
+    released.
     """
-    files = recent_raw_files(listing, now, hours)
-    counts = []
+    files = recent_raw_files(listing, now, hours).checkpoint()
+    counts, persisted = [], []
     for log_name, log in logs.items():
         folder = schemas.FOLDER_OF_LOG[log_name]
         mine = files.where(F.col("table_name") == folder)
-        stage_log(spark, log_name, log, mine, staged_root, now)
-        per_file = log.join(mine.select("source_file"), "source_file", "left_semi").groupBy(
-            "source_file"
-        ).agg(F.count(F.lit(1)).alias("rows"))
+        rows = recent_rows(log, mine).persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(rows)
+        stage_log(spark, log_name, rows, staged_root, now)
+        per_file = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
         counts.append(
             mine.join(per_file, "source_file", "left").select(
                 "table_name", "source_file", "source_modified",
@@ -91,6 +117,9 @@ def stage_recent(
     report = counts[0]
     for part in counts[1:]:
         report = report.unionByName(part)
+    report = report.checkpoint()
+    for rows in persisted:
+        rows.unpersist()
     return report
 
 
