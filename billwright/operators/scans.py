@@ -2,12 +2,17 @@
 
 A window partitioned by key puts all versions of a key into one task; a
 trailer-pool stop updated all day would make that task a straggler. These scans
-split every key's versions into blocks of roughly ``block_rows`` consecutive
-versions, run the window inside each block (key, block), and carry the
-block-level result across blocks with a second, tiny window over one row per
-block. Block numbers come from per-key statistics (lowest and highest version,
-row count), so they are deterministic and need no sampling. A key with fewer
-than ``block_rows`` versions forms a single block, which is the plain window.
+split the versions of every *hot* key (more than ``block_rows`` of them) into
+blocks of roughly ``block_rows`` consecutive versions, run the window inside
+each block (key, block), and carry the block-level result across blocks with a
+second, tiny window over one row per block. Keys that are not hot form a single
+block, block 0, which is exactly the plain window.
+
+Block numbers come from per-key statistics (lowest and highest version, row
+count), so they are deterministic and need no sampling. Only the hot keys'
+statistics and block carries travel to the rows, as broadcasts whose size is
+bounded by construction: there are at most ``rows / block_rows`` hot keys and
+at most ``2 * rows / block_rows`` hot blocks, whatever the data.
 """
 
 from __future__ import annotations
@@ -18,21 +23,31 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 1_000_000
 
 
-def with_blocks(df: DataFrame, key: str, order: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Add ``_block``: the slice of the key's version range this row falls in.
+def hot_keys(df: DataFrame, key: str, order: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Keys with more than ``block_rows`` rows: lowest version and block width.
 
     Versions are cut into equal-width ranges sized so that a key with ``n``
     versions gets about ``n / block_rows`` blocks.
     """
-    stats = df.groupBy(key).agg(
-        F.min(order).alias("_lo"), F.max(order).alias("_hi"), F.count(F.lit(1)).alias("_n")
+    stats = (
+        df.groupBy(key)
+        .agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"), F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > block_rows)
     )
-    blocks = F.greatest(F.ceil(F.col("_n") / F.lit(block_rows)), F.lit(1))
+    blocks = F.ceil(F.col("_n") / F.lit(block_rows))
     width = F.greatest(F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / blocks), F.lit(1)).cast("bigint")
+    return stats.select(key, "_lo", width.alias("_width"))
+
+
+def with_blocks(df: DataFrame, key: str, order: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add ``_block`` (0 for keys that are not hot) and ``_hot``."""
+    hot = hot_keys(df, key, order, block_rows)
+    block = F.call_function("div", F.col(order) - F.col("_lo"), F.col("_width"))
     return (
-        df.join(stats, key)
-        .withColumn("_block", F.call_function("div", F.col(order) - F.col("_lo"), width))
-        .drop("_lo", "_hi", "_n")
+        df.join(F.broadcast(hot), key, "left")
+        .withColumn("_hot", F.col("_width").isNotNull())
+        .withColumn("_block", F.coalesce(block, F.lit(0).cast("bigint")))
+        .drop("_lo", "_width")
     )
 
 
@@ -52,11 +67,12 @@ def min_over_higher(
         Window.unboundedPreceding, -1
     )
     carry = (
-        blocked.groupBy(key, "_block")
+        blocked.where("_hot")
+        .groupBy(key, "_block")
         .agg(F.min(value).alias("_block_min"))
         .select(key, "_block", F.min("_block_min").over(later_blocks).alias("_carry"))
     )
-    return local.join(carry, [key, "_block"]).select(
+    return local.join(F.broadcast(carry), [key, "_block"], "left").select(
         *df.columns, F.least(F.col("_local"), F.col("_carry")).alias(out)
     )
 
@@ -76,7 +92,8 @@ def previous_value(
     )
     by_block = Window.partitionBy(key).orderBy("_block")
     tails = (
-        blocked.groupBy(key, "_block")
+        blocked.where("_hot")
+        .groupBy(key, "_block")
         .agg(F.max_by(value, order).alias("_tail"))
         .select(
             key, "_block",
@@ -84,9 +101,10 @@ def previous_value(
             (F.row_number().over(by_block) == 1).alias("_first_block"),
         )
     )
-    joined = local.join(tails, [key, "_block"])
+    joined = local.join(F.broadcast(tails), [key, "_block"], "left")
+    first_block = F.coalesce(F.col("_first_block"), F.lit(True))
     return joined.select(
         *df.columns,
         F.when(F.col("_block_first"), F.col("_prev_tail")).otherwise(F.col("_local_prev")).alias(out),
-        (F.col("_block_first") & F.col("_first_block")).alias("_is_first"),
+        (F.col("_block_first") & first_block).alias("_is_first"),
     )
