@@ -94,8 +94,16 @@ def late_arrivals(log: DataFrame, listing: DataFrame, block_rows: int = BLOCK_RO
     arrivals = latest_listing(listing).select(
         F.col("path").alias("source_file"), F.col("last_modified").alias("arrived")
     )
-    rows = log.where(valid_versions(log)).distinct().join(arrivals, "source_file")
-    per_version = rows.groupBy("id", "transact_id").agg(F.min("arrived").alias("_first"))
+    valid = log.where(valid_versions(log))
+    rows = valid.distinct().join(arrivals, "source_file")
+    # Repeats do not change a minimum, so the version scan reads three columns
+    # instead of deduplicating whole rows once per branch of its plan.
+    per_version = (
+        valid.select("id", "transact_id", "source_file")
+        .join(arrivals, "source_file")
+        .groupBy("id", "transact_id")
+        .agg(F.min("arrived").alias("_first"))
+    )
     newer_arrival = min_over_higher(
         per_version, "id", "transact_id", "_first", "newer_arrived", block_rows
     ).drop("_first")
