@@ -30,28 +30,37 @@ def _keyed(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def quality_report(logs: dict[str, DataFrame]) -> DataFrame:
-    """Per log: rows, distinct rows, ids, ids with tied newest versions, deleted ids."""
-    totals = union_logs(
-        logs,
-        lambda df: df.agg(
-            F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids")
-        ),
+def _row_counts(df: DataFrame) -> DataFrame:
+    """rows, distinct_rows and ids of one log from one grouping of its exact copies."""
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_distinct("id").alias("ids"),
     )
-    distinct_rows = union_logs(
-        logs, lambda df: df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+
+
+def _current_state_counts(df: DataFrame) -> DataFrame:
+    """tied_ids and deleted_ids of one log from one pass over its current rows."""
+    per_id = latest_rows(df).distinct().groupBy("id").agg(
+        F.count(F.lit(1)).alias("_variants"),
+        F.max((F.col("op") == "D").cast("int")).alias("_deleted"),
     )
-    tied = union_logs(
-        logs,
-        lambda df: version_conflicts(df).agg(F.count(F.lit(1)).alias("tied_ids")),
+    return per_id.agg(
+        _count_if(F.col("_variants") >= 2).alias("tied_ids"),
+        _count_if(F.col("_deleted") == 1).alias("deleted_ids"),
     )
-    deleted = union_logs(
-        logs,
-        lambda df: latest_rows(df)
-        .where(F.col("op") == "D")
-        .agg(F.count_distinct("id").alias("deleted_ids")),
-    )
-    return _keyed([totals, distinct_rows, tied, deleted]).select(
+
+
+def quality_report(logs: dict[str, DataFrame]) -> DataFrame:
+    """Per log: rows, distinct rows, ids, ids with tied newest versions, deleted ids.
+
+    Each log is shuffled twice: once grouped by whole rows (rows, distinct rows,
+    ids) and once for its current state (ties and deletions).
+    """
+    counts = union_logs(logs, _row_counts)
+    current = union_logs(logs, _current_state_counts)
+    return _keyed([counts, current]).select(
         "table_name",
         "rows",
         "distinct_rows",
