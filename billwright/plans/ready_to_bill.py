@@ -6,15 +6,17 @@ delivered; and its consignee stop departed at least ``min_hours`` whole hours
 before midnight UTC of ``as_of``. One output row per surviving join
 combination: tied or repeated stop and movement rows duplicate the order.
 
-Plan shape: the four snapshots are window ranks (one shuffle each, partially
-limited on the map side). The number of current rows per order is a second
-window over the order snapshot's own partitioning, and the moves per order a
-map-side-combined count of links, so the move test needs no join fan-out and
-no second pass over the order log. The consignee age test and the movement
-status test run on the snapshots before their joins, so the stop and movement
-joins only see rows that can still qualify. Join strategies are left to
-adaptive execution, which broadcasts a side only when its measured size is
-under the broadcast threshold and splits skewed partitions otherwise.
+Plan shape: each of the four logs is snapshotted exactly once, as a window
+rank (one shuffle each, partially limited on the map side). The number of
+current rows per order is a second window over the order snapshot's own
+partitioning, and the moves per order a map-side-combined count of links that
+also carries the single movement, so the move test needs no join fan-out and
+no second pass over any log. The shipper and consignee tests share one join
+with the stop snapshot. After the order tests only candidate-sized data moves:
+the stop join, a window per order and the movement join. Join strategies are
+left to adaptive execution, which broadcasts a side only when its measured
+size is under the broadcast threshold and splits skewed partitions (a stop
+shared by many orders) otherwise.
 """
 
 from __future__ import annotations
@@ -52,36 +54,42 @@ def ready_to_bill_from_snapshots(
         "id", "status", "order_mode", "total_charge", "ready_to_bill",
         "shipper_stop_id", "consignee_stop_id",
     ).withColumn("_order_rows", F.count(F.lit(1)).over(Window.partitionBy("id")))
+    # Moves are counted over links with a movement. An order passes the move
+    # test only with one current row and one such link, so the aggregate can
+    # also carry that link's movement and the link log is snapshotted once.
     link_moves = (
         snap.links.where(F.col("order_id").isNotNull())
         .groupBy(F.col("order_id").alias("id"))
-        .agg(F.count("movement_id").alias("_moves"))
+        .agg(F.count("movement_id").alias("_moves"), F.max("movement_id").alias("movement_id"))
     )
-    single_move = (F.col("_order_rows") * F.col("_moves")).alias("num_of_moves")
-    billable = (
+    single = (
         B.filter_billable_orders(orders)
         .join(link_moves, "id")
-        .select("*", single_move)
-        .where(F.col("num_of_moves") == 1)
+        .where(F.col("_order_rows") * F.col("_moves") == 1)
+        .drop("_order_rows", "_moves", "order_mode", "total_charge")
     )
-    links = snap.links.select(
-        F.col("order_id").alias("id"), "movement_id"
-    ).where(F.col("movement_id").isNotNull())
-    movements = B.filter_delivered_movements(snap.movements).select(
-        F.col("id").alias("movement_id"), "brokerage_status"
+    # Both stop roles go through one join with one stop snapshot: each order
+    # (now one row per id) becomes a shipper row and a consignee row, matched
+    # on the stop id. Every current shipper row multiplies the order's rows,
+    # so each qualifying consignee row is repeated once per shipper match.
+    role = F.explode(F.array(
+        F.struct(F.lit(True).alias("_shipper"), F.col("shipper_stop_id").alias("_stop_id")),
+        F.struct(F.lit(False).alias("_shipper"), F.col("consignee_stop_id").alias("_stop_id")),
+    ))
+    roles = single.select("*", role.alias("_role")).select("*", "_role._shipper", "_role._stop_id").drop("_role")
+    stops = snap.stops.select(F.col("id").alias("_stop_id"), "actual_departure")
+    matched = roles.join(stops, "_stop_id").withColumn(
+        "_shipper_rows", F.count(F.when(F.col("_shipper"), F.lit(1))).over(Window.partitionBy("id"))
     )
-    shippers = snap.stops.select(F.col("id").alias("shipper_stop_id"))
     consignees = B.filter_min_age(
-        snap.stops.select(F.col("id").alias("consignee_stop_id"), "actual_departure"),
-        "actual_departure",
-        as_of,
-        min_hours,
+        matched.where(~F.col("_shipper") & (F.col("_shipper_rows") > 0)),
+        "actual_departure", as_of, min_hours,
+    ).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_shipper_rows").cast("int"))))
+    movements = B.filter_delivered_movements(snap.movements).select(
+        F.col("id").alias("movement_id"), "brokerage_status"
     )
-    joined = (
-        billable.join(links, "id")
-        .join(movements, "movement_id")
-        .join(shippers, "shipper_stop_id")
-        .join(consignees, "consignee_stop_id")
+    joined = consignees.join(movements, "movement_id").withColumn(
+        "num_of_moves", F.lit(1).cast("bigint")
     )
     return B.project_candidates(joined.withColumnRenamed("id", "order_id"))
 

@@ -88,6 +88,15 @@ CASES = {
     "newer stop version clears departure": (
         with_change(stops=lambda s: s + [stop("B", None, v=2)]), 0
     ),
+    "shipper tied, consignee tied with one row too young": (
+        with_change(stops=lambda s: [s[0], s[0], s[1], stop("B", ts(30))]), 2
+    ),
+    "shipper tied three times, consignee repeated": (
+        with_change(stops=lambda s: [s[0], s[0], s[0], s[1], s[1]]), 6
+    ),
+    "shipper equals consignee, tied": (
+        with_change(orders=lambda o: [order(shipper="B")], stops=lambda s: [s[1], s[1]]), 4
+    ),
 }
 
 
@@ -111,6 +120,16 @@ def test_case(spark, name):
         assert r.date_diff_hrs >= 48
 
 
+def test_orders_sharing_stops_each_keep_their_rows(spark):
+    case = with_change(
+        orders=lambda o: o + [order(id="P")],
+        stops=lambda s: [s[0], s[0], s[1]],
+        links=lambda l: l + [link("L2", order_id="P")],
+    )
+    rows = ready_to_bill(*_frames(spark, case), dt.date(2024, 1, 31)).collect()
+    assert sorted(r.order_id for r in rows) == ["O", "O", "P", "P"]
+
+
 def test_hours_truncate_and_go_negative(spark):
     case = with_change(stops=lambda s: [s[0], stop("B", ts(29, 0, 1))])
     assert ready_to_bill(*_frames(spark, case), dt.date(2024, 1, 31), min_hours=47).first().date_diff_hrs == 47
