@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billwright.functions.timecols import MICROS_PER_HOUR, as_date, utc_date
@@ -67,40 +67,53 @@ def daily_candidates(
     last_day: dt.date,
     min_hours: int = 48,
 ) -> DataFrame:
-    """Candidate rows of every day, with the day in ``as_of``."""
+    """Candidate rows of every day, with the day in ``as_of``.
+
+    The same plan as the one-day selection with the day as an extra key: each
+    log's daily expansion is referenced once, the move count carries the single
+    movement, and both stop roles share one join with the daily stop rows.
+    """
+    day_order = Window.partitionBy("as_of", "id")
     o = daily_versions(orders, first_day, last_day).select(
         "as_of", "id", "status", "order_mode", "total_charge", "ready_to_bill",
         "shipper_stop_id", "consignee_stop_id",
-    )
+    ).withColumn("_rows", F.count(F.lit(1)).over(day_order))
     l = daily_versions(links, first_day, last_day).select("as_of", "order_id", "movement_id")
-    s = daily_versions(stops, first_day, last_day).select("as_of", "id", "actual_departure")
+    s = daily_versions(stops, first_day, last_day).select(
+        "as_of", F.col("id").alias("_stop_id"), "actual_departure"
+    )
     m = daily_versions(movements, first_day, last_day).select("as_of", "id", "brokerage_status")
 
-    order_rows = o.groupBy("as_of", "id").agg(F.count(F.lit(1)).alias("_rows"))
     link_moves = l.where(F.col("order_id").isNotNull()).groupBy("as_of", F.col("order_id").alias("id")).agg(
-        F.count("movement_id").alias("_moves")
+        F.count("movement_id").alias("_moves"), F.max("movement_id").alias("movement_id")
+    )
+    single = (
+        B.filter_billable_orders(o)
+        .join(link_moves, ["as_of", "id"])
+        .where(F.col("_rows") * F.col("_moves") == 1)
+        .select("as_of", "id", "shipper_stop_id", "consignee_stop_id", "movement_id")
     )
-    single = order_rows.join(link_moves, ["as_of", "id"]).where(
-        F.col("_rows") * F.col("_moves") == 1
-    ).select("as_of", "id", F.lit(1).cast("bigint").alias("num_of_moves"))
-    billable = B.filter_billable_orders(o).join(single, ["as_of", "id"])
-    link_cols = l.where(F.col("movement_id").isNotNull()).select(
-        "as_of", F.col("order_id").alias("id"), "movement_id"
+    role = F.explode(F.array(
+        F.struct(F.lit(True).alias("_shipper"), F.col("shipper_stop_id").alias("_stop_id")),
+        F.struct(F.lit(False).alias("_shipper"), F.col("consignee_stop_id").alias("_stop_id")),
+    ))
+    roles = single.select("as_of", "id", "movement_id", role.alias("_role")).select(
+        "as_of", "id", "movement_id", "_role._shipper", "_role._stop_id"
+    )
+    matched = roles.join(s, ["as_of", "_stop_id"]).withColumn(
+        "_shipper_rows",
+        F.count(F.when(F.col("_shipper"), F.lit(1))).over(Window.partitionBy("as_of", "id")),
+    )
+    consignees = (
+        matched.where(~F.col("_shipper") & (F.col("_shipper_rows") > 0))
+        .where(_hours_to_day("actual_departure") >= min_hours)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_shipper_rows").cast("int"))))
     )
     delivered = B.filter_delivered_movements(m).select(
-        "as_of", F.col("id").alias("movement_id"), "brokerage_status"
+        "as_of", F.col("id").alias("movement_id")
     )
-    shippers = s.select("as_of", F.col("id").alias("shipper_stop_id"))
-    consignees = s.select(
-        "as_of", F.col("id").alias("consignee_stop_id"), "actual_departure",
-        _hours_to_day("actual_departure").alias("date_diff_hrs"),
-    ).where(F.col("date_diff_hrs") >= min_hours)
-    return (
-        billable.join(link_cols, ["as_of", "id"])
-        .join(delivered, ["as_of", "movement_id"])
-        .join(shippers, ["as_of", "shipper_stop_id"])
-        .join(consignees, ["as_of", "consignee_stop_id"])
-        .withColumnRenamed("id", "order_id")
+    return consignees.join(delivered, ["as_of", "movement_id"]).select(
+        "as_of", F.col("id").alias("order_id")
     )
 
 
