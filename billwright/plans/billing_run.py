@@ -54,9 +54,9 @@ def run_billing(
         logs["order_changes"], logs["stop_changes"], logs["movement_order_changes"],
         logs["movement_changes"], as_of, min_hours,
     )
-    export_path = f"{base}/candidates_csv"
-    if not store.committed(spark, export_path):
-        csv_export.export_csv(candidates, export_path)
+    export_path = store.once(
+        spark, f"{base}/candidates_csv", lambda location: csv_export.export_csv(candidates, location)
+    )
     exported = csv_export.read_csv_records(spark, export_path, schemas.CANDIDATES)
     store.write_once(
         spark.createDataFrame([(export_path,)], "location string"), f"{base}/export_location"

@@ -50,7 +50,7 @@ def flag_orders(
     """
     spark = looked_up.sparkSession
     prepared = prepare_updates(looked_up)
-    if not (store.committed(spark, outcomes_path) and store.committed(spark, errors_path)):
+    if not (store.done(spark, outcomes_path) and store.done(spark, errors_path)):
         # Stored once: the sends and the lookup errors both read it, and the
         # lookups behind it must not run twice.
         prepared = prepared.checkpoint()

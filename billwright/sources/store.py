@@ -1,12 +1,24 @@
-"""Writing job outputs as whole Parquet tables and reading them back."""
+"""Writing job outputs as whole Parquet tables and reading them back.
+
+Nothing here deletes or overwrites data. A table that must be written exactly
+once is written into a fresh attempt folder under its location; the first
+committed attempt (in name order) is the table. An attempt that failed leaves
+its own uncommitted folder behind, which is never read; the next run simply
+writes a new attempt beside it.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import re
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+ATTEMPT_PREFIX = "attempt="
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a new location and return the stored table.
@@ -41,32 +53,81 @@ def committed(spark, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
 
 
+def _subfolders(spark, path: str) -> list[str]:
+    if not exists(spark, path):
+        return []
+    fs, hpath = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def _attempt_name() -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{ATTEMPT_PREFIX}{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def committed_attempt(spark, path: str) -> str | None:
+    """Location of the first committed attempt under ``path``; None when there is none."""
+    base = path.rstrip("/")
+    for name in _subfolders(spark, base):
+        if name.startswith(ATTEMPT_PREFIX) and committed(spark, f"{base}/{name}"):
+            return f"{base}/{name}"
+    return None
+
+
+def done(spark, path: str) -> bool:
+    """Whether an output written with ``once`` or ``write_once`` exists at ``path``."""
+    return committed_attempt(spark, path) is not None
+
+
+def once(spark, path: str, write: Callable[[str], object]) -> str:
+    """Run ``write(location)`` for a fresh attempt unless one is committed; return the table's location."""
+    location = committed_attempt(spark, path)
+    if location is None:
+        write(f"{path.rstrip('/')}/{_attempt_name()}")
+        location = committed_attempt(spark, path)
+    return location
+
+
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` unless a committed table is already there; return the stored table.
+    """Write ``df`` under ``path`` unless a committed attempt is already there; return the stored table.
 
     Re-running a plan that ends in a side effect (calls to an outside service)
     then reads the recorded outcome instead of repeating the calls.
     """
     spark = df.sparkSession
-    if not committed(spark, path):
-        writer = df.write.mode("overwrite").format("parquet")
+
+    def write(location: str) -> None:
+        writer = df.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+        writer.save(location)
+
+    location = once(spark, path, write)
+    return spark.read.schema(df.schema).parquet(location).select(*df.columns)
+
+
+def read_once(spark, path: str, schema=None) -> DataFrame:
+    """The table written with ``write_once`` at ``path``."""
+    location = committed_attempt(spark, path)
+    if location is None:
+        raise FileNotFoundError(f"no committed table under {path}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(location)
 
 
 class VersionedTable:
     """A table stored as numbered, immutable versions under one folder.
 
-    Version ``n`` lives in ``v=<n>_<tag>``, where ``tag`` names the batch that
-    produced it (a hash of the caller's batch id). A version counts once its
-    commit marker exists, so writing the data and recording which batch it
-    applied happen in one atomic step: a batch replayed after a failure either
-    finds its version committed and is skipped, or writes it again.
+    Version ``n`` lives in ``v=<n>_<tag>_<attempt>``, where ``tag`` names the
+    batch that produced it (a hash of the caller's batch id) and ``attempt``
+    makes every write go to a new folder. A version counts once its commit
+    marker exists, so writing the data and recording which batch it applied
+    happen in one atomic step: a batch replayed after a failure either finds its
+    version committed and is skipped, or writes it again beside the failed
+    attempt, which is never read.
     """
 
-    _NAME = re.compile(r"^v=(\d{9})_([0-9a-f]{16})$")
+    _NAME = re.compile(r"^v=(\d{9})_([0-9a-f]{16})_([0-9a-f]{12})$")
 
     def __init__(self, spark, root: str):
         self.spark = spark
@@ -76,22 +137,21 @@ class VersionedTable:
     def tag(batch_id: str) -> str:
         return hashlib.sha256(batch_id.encode("utf-8")).hexdigest()[:16]
 
-    def versions(self) -> list[tuple[int, str]]:
-        if not exists(self.spark, self.root):
-            return []
-        fs, hpath = _fs(self.spark, self.root)
-        found = []
-        for status in fs.listStatus(hpath):
-            match = self._NAME.match(status.getPath().getName())
-            if match and committed(self.spark, f"{self.root}/{match.group(0)}"):
-                found.append((int(match.group(1)), match.group(2)))
-        return sorted(found)
+    def versions(self) -> list[tuple[int, str, str]]:
+        """Committed versions as (number, tag, attempt), one per number, oldest first."""
+        found: dict[int, tuple[int, str, str]] = {}
+        for name in _subfolders(self.spark, self.root):
+            match = self._NAME.match(name)
+            if match and committed(self.spark, f"{self.root}/{name}"):
+                number = int(match.group(1))
+                found.setdefault(number, (number, match.group(2), match.group(3)))
+        return [found[n] for n in sorted(found)]
 
-    def path(self, number: int, tag: str) -> str:
-        return f"{self.root}/v={number:09d}_{tag}"
+    def path(self, number: int, tag: str, attempt: str) -> str:
+        return f"{self.root}/v={number:09d}_{tag}_{attempt}"
 
     def applied(self, batch_id: str) -> bool:
-        return any(t == self.tag(batch_id) for _, t in self.versions())
+        return any(t == self.tag(batch_id) for _, t, _ in self.versions())
 
     def current(self, schema=None) -> DataFrame | None:
         versions = self.versions()
@@ -106,10 +166,10 @@ class VersionedTable:
         """Store ``df`` as the next version for ``batch_id`` (skipped if already applied)."""
         tag = self.tag(batch_id)
         versions = self.versions()
-        for number, t in versions:
-            if t == tag:
-                return self.spark.read.schema(df.schema).parquet(self.path(number, t))
+        for version in versions:
+            if version[1] == tag:
+                return self.spark.read.schema(df.schema).parquet(self.path(*version))
         number = versions[-1][0] + 1 if versions else 0
-        target = self.path(number, tag)
-        df.write.mode("overwrite").parquet(target)
+        target = self.path(number, tag, uuid.uuid4().hex[:12])
+        df.write.mode("errorifexists").parquet(target)
         return self.spark.read.schema(df.schema).parquet(target)

@@ -12,6 +12,7 @@ from billwright import jobs
 from billwright.functions.json_patch import patch_json_flag
 from billwright.operators import writeback as W
 from billwright.plans import flagging
+from billwright.sources import store
 from billwright.plans.ready_to_bill import READY_TO_BILL_CANDIDATES_SQL
 from oracle import duck
 
@@ -128,7 +129,7 @@ def test_flag_orders_ready_to_bill(spark, roots, scratch):
         code, status = _answer(docs.at[order_id, "put_status"])
         assert (row.http_status, row.status) == (code, status)
         assert json.loads(row.document) == _py_patch(docs.at[order_id, "document"])
-    errors = spark.read.parquet(f"{scratch}/errors")
+    errors = store.read_once(spark, f"{scratch}/errors")
     expected_errors = sum(1 for r in got.values() if r.status == "Error")
     assert errors.count() == expected_errors
 

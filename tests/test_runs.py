@@ -7,7 +7,7 @@ import pytest
 from billwright import jobs, schemas
 from billwright.plans import billing_run, staging
 from billwright.plans.ready_to_bill import READY_TO_BILL_CANDIDATES_SQL
-from billwright.sources import csv_export
+from billwright.sources import csv_export, store
 from oracle import assert_same_bag
 
 
@@ -39,7 +39,7 @@ def test_stage_recent_changes_report_and_rerun(spark, roots, scale, scratch):
 def test_expire_staged_changes(spark, roots, scale, scratch):
     root = roots[scale]
     assert_same_bag(jobs.expire_staged_changes(spark, root, out=scratch), root, staging.EXPIRE_STAGED_CHANGES_SQL)
-    assert spark.read.parquet(f"{scratch}/removed_counts").count() <= 4
+    assert store.read_once(spark, f"{scratch}/removed_counts").count() <= 4
 
 
 def test_staging_time_boundaries(spark, scratch):
@@ -67,7 +67,7 @@ def test_export_round_trip(spark, roots, scale, scratch):
     root = roots[scale]
     back = jobs.export_candidates_csv(spark, root, out=scratch)
     assert_same_bag(back, root, READY_TO_BILL_CANDIDATES_SQL)
-    location = spark.read.parquet(f"{scratch}/location").first().location
+    location = store.read_once(spark, f"{scratch}/location").first().location
     assert location.endswith("/candidates")
 
 
