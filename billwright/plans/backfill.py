@@ -30,10 +30,8 @@ from billwright.operators.snapshot import valid_versions
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def daily_versions(
-    log: DataFrame, first_day: dt.date, last_day: dt.date, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Rows of ``log`` repeated once per day ``as_of`` in range on which they are current."""
+def _visibility(log: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """(valid rows with their first visible day, the day each version is superseded)."""
     rows = log.where(valid_versions(log)).withColumn("_visible", F.date_add(utc_date("commit_ts"), 1))
     per_version = rows.groupBy("id", "transact_id").agg(
         F.unix_date(F.min("_visible")).alias("_first_visible")
@@ -41,10 +39,21 @@ def daily_versions(
     superseded = min_over_higher(
         per_version, "id", "transact_id", "_first_visible", "_superseded_day", block_rows
     ).select("id", "transact_id", F.date_from_unix_date("_superseded_day").alias("_superseded"))
+    return rows, superseded
+
+
+def _expand(
+    rows: DataFrame, superseded: DataFrame, first_day: dt.date, last_day: dt.date,
+    until: Column | None = None,
+) -> DataFrame:
+    """Repeat each row once per day from its first visible day to the day before it is superseded
+    (and not after ``until`` when that is set), clipped to the range."""
     start = F.greatest(F.col("_visible"), F.lit(first_day))
     end = F.least(
         F.coalesce(F.date_sub(F.col("_superseded"), 1), F.lit(last_day)), F.lit(last_day)
     )
+    if until is not None:
+        end = F.least(end, until)
     return (
         rows.join(superseded, ["id", "transact_id"])
         .where(start <= end)
@@ -53,6 +62,40 @@ def daily_versions(
     )
 
 
+def daily_versions(
+    log: DataFrame, first_day: dt.date, last_day: dt.date, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Rows of ``log`` repeated once per day ``as_of`` in range on which they are current."""
+    rows, superseded = _visibility(log, block_rows)
+    return _expand(rows, superseded, first_day, last_day)
+
+
+def single_row_days(
+    log: DataFrame, first_day: dt.date, last_day: dt.date, keep: Column,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Rows passing ``keep``, repeated once per day on which they are their key's only current row.
+
+    On a day the current rows of a key are the rows of its current version
+    that were committed before it. So a version has a single current row from
+    its earliest visible day until the day before its second row becomes
+    visible (two rows visible on the same first day never leave one alone).
+    Only that first row can be alone, and only it is expanded, when it passes
+    ``keep``: the other rows and the rows failing ``keep`` are never repeated.
+    """
+    rows, superseded = _visibility(log, block_rows)
+    in_version = Window.partitionBy("id", "transact_id").orderBy("_visible")
+    first_rows = (
+        rows.withColumn("_rank", F.row_number().over(in_version))
+        .withColumn("_next_visible", F.lead("_visible").over(in_version))
+        .where((F.col("_rank") == 1) & keep)
+    )
+    alone_until = F.date_sub(F.col("_next_visible"), 1)
+    return _expand(first_rows, superseded, first_day, last_day, alone_until).drop(
+        "_rank", "_next_visible"
+    )
+
+
 def _hours_to_day(ts: str) -> Column:
     midnight = F.unix_date(F.col("as_of")).cast("bigint") * F.lit(MICROS_PER_DAY)
     return F.call_function("div", midnight - F.unix_micros(F.col(ts)), F.lit(MICROS_PER_HOUR))
@@ -72,12 +115,13 @@ def daily_candidates(
     The same plan as the one-day selection with the day as an extra key: each
     log's daily expansion is referenced once, the move count carries the single
     movement, and both stop roles share one join with the daily stop rows.
+    Orders are expanded only on the days where they can qualify.
     """
-    day_order = Window.partitionBy("as_of", "id")
-    o = daily_versions(orders, first_day, last_day).select(
-        "as_of", "id", "status", "order_mode", "total_charge", "ready_to_bill",
-        "shipper_stop_id", "consignee_stop_id",
-    ).withColumn("_rows", F.count(F.lit(1)).over(day_order))
+    # Only single current rows that pass the order tests can be candidates, so
+    # only they are expanded over days; the move test then needs one link.
+    o = single_row_days(orders, first_day, last_day, B.billable_condition()).select(
+        "as_of", "id", "shipper_stop_id", "consignee_stop_id"
+    )
     l = daily_versions(links, first_day, last_day).select("as_of", "order_id", "movement_id")
     s = daily_versions(stops, first_day, last_day).select(
         "as_of", F.col("id").alias("_stop_id"), "actual_departure"
@@ -88,9 +132,8 @@ def daily_candidates(
         F.count("movement_id").alias("_moves"), F.max("movement_id").alias("movement_id")
     )
     single = (
-        B.filter_billable_orders(o)
-        .join(link_moves, ["as_of", "id"])
-        .where(F.col("_rows") * F.col("_moves") == 1)
+        o.join(link_moves, ["as_of", "id"])
+        .where(F.col("_moves") == 1)
         .select("as_of", "id", "shipper_stop_id", "consignee_stop_id", "movement_id")
     )
     role = F.explode(F.array(
