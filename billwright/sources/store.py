@@ -153,14 +153,22 @@ class VersionedTable:
     def applied(self, batch_id: str) -> bool:
         return any(t == self.tag(batch_id) for _, t, _ in self.versions())
 
+    def _read(self, version: tuple[int, str, str], schema=None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(*version))
+
     def current(self, schema=None) -> DataFrame | None:
         versions = self.versions()
-        if not versions:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(*versions[-1]))
+        return self._read(versions[-1], schema) if versions else None
+
+    def before(self, batch_id: str, schema=None) -> DataFrame | None:
+        """The table as it was before ``batch_id`` was applied (the current one if it was not)."""
+        versions = self.versions()
+        tag = self.tag(batch_id)
+        for i, version in enumerate(versions):
+            if version[1] == tag:
+                return self._read(versions[i - 1], schema) if i > 0 else None
+        return self._read(versions[-1], schema) if versions else None
 
     def commit(self, df: DataFrame, batch_id: str) -> DataFrame:
         """Store ``df`` as the next version for ``batch_id`` (skipped if already applied)."""

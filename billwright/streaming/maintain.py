@@ -59,6 +59,47 @@ def maintain_snapshot(
 # ---------------------------------------------------------------- candidates
 
 
+def touched_orders(batch: dict[str, DataFrame], before: Snapshots, after: Snapshots) -> DataFrame:
+    """Order ids whose candidate rows a batch of change rows can change.
+
+    The selection for an order reads only its own rows, its links, the
+    movements of those links and its two stops. So a batch touches: the orders
+    it changes; the old and new order of every link it changes; the orders
+    linked to a movement it changes; the orders that name a stop it changes.
+    """
+    link_ids = batch["movement_order_changes"].select("id").distinct()
+    moved = batch["movement_changes"].select(F.col("id").alias("movement_id")).distinct()
+    stop_ids = batch["stop_changes"].select("id").distinct()
+    parts = [
+        batch["order_changes"].select("id"),
+        before.links.join(link_ids, "id", "left_semi").select(F.col("order_id").alias("id")),
+        after.links.join(link_ids, "id", "left_semi").select(F.col("order_id").alias("id")),
+        after.links.join(moved, "movement_id", "left_semi").select(F.col("order_id").alias("id")),
+        after.orders.join(stop_ids.withColumnRenamed("id", "shipper_stop_id"), "shipper_stop_id", "left_semi")
+        .select("id"),
+        after.orders.join(stop_ids.withColumnRenamed("id", "consignee_stop_id"), "consignee_stop_id", "left_semi")
+        .select("id"),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.where(F.col("id").isNotNull()).distinct()
+
+
+def restrict(snaps: Snapshots, orders: DataFrame) -> Snapshots:
+    """The current rows the selection reads for the order ids in ``orders`` (column ``id``)."""
+    mine = snaps.orders.join(orders, "id", "left_semi")
+    links = snaps.links.join(orders.withColumnRenamed("id", "order_id"), "order_id", "left_semi")
+    named = mine.select(F.explode(F.array("shipper_stop_id", "consignee_stop_id")).alias("id"))
+    movements = links.select(F.col("movement_id").alias("id"))
+    return Snapshots(
+        mine,
+        snaps.stops.join(named.where(F.col("id").isNotNull()).distinct(), "id", "left_semi"),
+        links,
+        snaps.movements.join(movements.where(F.col("id").isNotNull()).distinct(), "id", "left_semi"),
+    )
+
+
 def maintain_candidates(
     spark: SparkSession,
     streams: dict[str, DataFrame],
@@ -70,29 +111,43 @@ def maintain_candidates(
     """After each micro-batch, replace the candidate table with the selection over all rows so far.
 
     The four log streams run as one query; each batch updates the snapshot of
-    every log it touches and recomputes the candidates from the snapshots
-    (never from the raw logs).
+    every log it touches. Candidates are then recomputed only for the orders
+    the batch can affect, from the snapshot rows those orders read, and every
+    other order keeps its stored candidate rows. A replayed batch compares the
+    snapshots around its own version, so it finds the same orders again.
     """
     union = tagged_union(streams)
     logs = list(streams)
 
-    def snapshot(log: str) -> DataFrame:
-        current = VersionedTable(spark, f"{state_root}/{log}").current(schemas.CHANGE_LOGS[log])
-        if current is None:
-            return spark.createDataFrame([], schemas.CHANGE_LOGS[log])
-        return current
+    def table(log: str) -> VersionedTable:
+        return VersionedTable(spark, f"{state_root}/{log}")
+
+    def or_empty(df: DataFrame | None, schema) -> DataFrame:
+        return df if df is not None else spark.createDataFrame([], schema)
 
     def handle(batch: DataFrame, batch_id: str) -> None:
+        candidates = VersionedTable(spark, f"{state_root}/candidates")
+        if candidates.applied(batch_id):
+            return
         batch = batch.persist()
         try:
+            rows = {
+                log: batch.where(F.col("table_name") == log).select(*schemas.CHANGE_LOGS[log].names)
+                for log in logs
+            }
             for log in logs:
-                rows = batch.where(F.col("table_name") == log).select(*schemas.CHANGE_LOGS[log].names)
-                snapshot_store.merge(spark, f"{state_root}/{log}", rows, batch_id)
+                snapshot_store.merge(spark, f"{state_root}/{log}", rows[log], batch_id)
+            before = Snapshots(*(or_empty(table(log).before(batch_id, schemas.CHANGE_LOGS[log]),
+                                          schemas.CHANGE_LOGS[log]) for log in logs))
+            after = Snapshots(*(or_empty(table(log).current(schemas.CHANGE_LOGS[log]),
+                                         schemas.CHANGE_LOGS[log]) for log in logs))
+            touched = touched_orders(rows, before, after).checkpoint()
         finally:
             batch.unpersist()
-        snaps = Snapshots(*(snapshot(log) for log in logs))
-        candidates = ready_to_bill_from_snapshots(snaps, as_of, min_hours)
-        VersionedTable(spark, f"{state_root}/candidates").commit(candidates, batch_id)
+        fresh = ready_to_bill_from_snapshots(restrict(after, touched), as_of, min_hours)
+        stored = or_empty(candidates.current(schemas.CANDIDATES), schemas.CANDIDATES)
+        kept = stored.join(touched.withColumnRenamed("id", "order_id"), "order_id", "left_anti")
+        candidates.commit(kept.unionByName(fresh), batch_id)
 
     _run_batches(union, checkpoint, "stream_ready_to_bill", handle)
     return VersionedTable(spark, f"{state_root}/candidates").current(schemas.CANDIDATES)

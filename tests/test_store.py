@@ -40,3 +40,14 @@ def test_versioned_table_ignores_uncommitted_versions(spark, scratch):
     table.commit(df, "batch-2")
     assert table.current().count() == 2
     assert os.path.exists(junk)
+
+
+def test_versioned_table_before_a_batch(spark, scratch):
+    table = store.VersionedTable(spark, f"{scratch}/history")
+    one = spark.createDataFrame([("a", 1)], "k string, v int")
+    assert table.before("b1") is None
+    table.commit(one, "b1")
+    table.commit(one.union(one), "b2")
+    assert table.before("b1") is None
+    assert table.before("b2").count() == 1
+    assert table.before("b3").count() == 2

@@ -161,3 +161,30 @@ def test_bounded_counts_never_exceed_full_counts(spark, roots, scratch):
     }
     assert bounded and set(bounded) <= set(full)
     assert all(0 < n <= full[k] for k, n in bounded.items())
+
+
+def test_ready_to_bill_stream_matches_batch_after_every_file(spark, roots, scratch):
+    """Files of the four logs land one at a time, interleaved; after each the
+    stored candidates equal the batch selection over everything landed so far."""
+    from billwright.plans.ready_to_bill import ready_to_bill
+
+    root = roots["odd"]
+    landing = f"{scratch}/landing"
+    pending = {t: _split(root, t, landing, 3)[1] for t in LOGS}
+    order = [t for i in range(3) for t in (LOGS if i % 2 == 0 else LOGS[::-1])]
+    landed = {t: [] for t in LOGS}
+
+    def landed_log(table):
+        paths = landed[table]
+        if not paths:
+            return spark.createDataFrame([], schemas.CHANGE_LOGS[table])
+        return spark.read.schema(schemas.CHANGE_LOGS[table]).parquet(*paths)
+
+    for table in order:
+        path, chunk = pending[table].pop(0)
+        _land([(path, chunk)])
+        landed[table].append(path)
+        streams = maintain.log_streams(spark, {t: (f"{landing}/{t}", None) for t in LOGS})
+        got = maintain.maintain_candidates(spark, streams, f"{scratch}/state", f"{scratch}/ckpt", "2026-12-01")
+        want = ready_to_bill(*(landed_log(t) for t in LOGS), "2026-12-01")
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr), table
