@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.functions.timecols import hours_since
@@ -131,28 +131,31 @@ def billing_checks(
 
     Each order-level fact is computed once per order id as a small keyed table
     (existence sets, move counts) and left-joined back, so the checks never
-    multiply rows.
+    multiply rows. The order and link snapshots are each read once: the
+    current rows per order are a window over the order snapshot, and one
+    aggregate over the links gives both the move count and whether some link
+    leads to a delivered movement.
     """
-    delivered = orders.where(F.col("status") == B.DELIVERED_STATUS)
+    with_rows = orders.withColumn("_order_rows", F.count(F.lit(1)).over(Window.partitionBy("id")))
+    delivered = with_rows.where(F.col("status") == B.DELIVERED_STATUS)
     stop_ids = stops.select(F.col("id").alias("_stop")).distinct()
     aged_ids = (
         stops.where(hours_since("actual_departure", as_of) >= min_hours)
         .select(F.col("id").alias("_aged_stop"))
         .distinct()
     )
-    moves = B.count_moves_outer(orders, links).select(
-        F.col("order_id").alias("id"), (F.col("num_of_moves") == 1).alias("single_move")
-    )
     delivered_ids = B.filter_delivered_movements(movements).select(
-        F.col("id").alias("movement_id")
+        F.col("id").alias("movement_id"), F.lit(True).alias("_delivered")
     ).distinct()
-    with_delivered_move = (
+    link_facts = (
         links.where(F.col("order_id").isNotNull())
         .select(F.col("order_id").alias("id"), "movement_id")
-        .join(delivered_ids, "movement_id", "left_semi")
-        .select("id")
-        .distinct()
-        .withColumn("delivered_move", F.lit(True))
+        .join(delivered_ids, "movement_id", "left")
+        .groupBy("id")
+        .agg(
+            F.count("movement_id").alias("_moves"),
+            F.max(F.coalesce(F.col("_delivered"), F.lit(False))).alias("delivered_move"),
+        )
     )
     checked = (
         delivered.join(stop_ids.withColumn("_shipper_found", F.lit(True)),
@@ -163,8 +166,10 @@ def billing_checks(
         .drop("_stop")
         .join(aged_ids.withColumn("aged", F.lit(True)),
               F.col("consignee_stop_id") == F.col("_aged_stop"), "left")
-        .join(moves, "id", "left")
-        .join(with_delivered_move, "id", "left")
+        .join(link_facts, "id", "left")
+        .withColumn(
+            "single_move", F.col("_order_rows") * F.coalesce(F.col("_moves"), F.lit(0)) == 1
+        )
     )
     false = F.lit(False)
     cols = {

@@ -74,3 +74,12 @@ def test_classify_outcome_codes(spark):
     df = spark.createDataFrame([(200,), (201,), (400,), (500,), (None,)], "code int")
     got = [r[0] for r in df.select(audit.classify_outcome("code", "Error")).collect()]
     assert got == ["Accepted", "Rejected", "Rejected", "Rejected", "Error"]
+
+
+def test_ready_checks_name_exactly_the_candidate_orders(spark, roots):
+    for scale in ("sf0.01", "odd"):
+        root = roots[scale]
+        ready = jobs.billing_checks(spark, root).where("ready").select("order_id").distinct()
+        candidates = jobs.ready_to_bill_candidates(spark, root).select("order_id").distinct()
+        assert ready.exceptAll(candidates).count() == 0, scale
+        assert candidates.exceptAll(ready).count() == 0, scale
