@@ -139,10 +139,9 @@ def billing_checks(
     with_rows = orders.withColumn("_order_rows", F.count(F.lit(1)).over(Window.partitionBy("id")))
     delivered = with_rows.where(F.col("status") == B.DELIVERED_STATUS)
     stop_ids = stops.select(F.col("id").alias("_stop")).distinct()
-    aged_ids = (
-        stops.where(hours_since("actual_departure", as_of) >= min_hours)
-        .select(F.col("id").alias("_aged_stop"))
-        .distinct()
+    # One row per current stop id: whether some current row of it is old enough.
+    consignee_facts = stops.groupBy(F.col("id").alias("_consignee")).agg(
+        F.max(F.coalesce(hours_since("actual_departure", as_of) >= min_hours, F.lit(False))).alias("_aged")
     )
     delivered_ids = B.filter_delivered_movements(movements).select(
         F.col("id").alias("movement_id"), F.lit(True).alias("_delivered")
@@ -161,11 +160,9 @@ def billing_checks(
         delivered.join(stop_ids.withColumn("_shipper_found", F.lit(True)),
                        F.col("shipper_stop_id") == F.col("_stop"), "left")
         .drop("_stop")
-        .join(stop_ids.withColumn("_consignee_found", F.lit(True)),
-              F.col("consignee_stop_id") == F.col("_stop"), "left")
-        .drop("_stop")
-        .join(aged_ids.withColumn("aged", F.lit(True)),
-              F.col("consignee_stop_id") == F.col("_aged_stop"), "left")
+        .join(consignee_facts, F.col("consignee_stop_id") == F.col("_consignee"), "left")
+        .withColumn("_consignee_found", F.col("_consignee").isNotNull())
+        .withColumn("aged", F.col("_aged"))
         .join(link_facts, "id", "left")
         .withColumn(
             "single_move", F.col("_order_rows") * F.coalesce(F.col("_moves"), F.lit(0)) == 1
