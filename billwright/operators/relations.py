@@ -93,30 +93,45 @@ def orphan_references(
 ) -> DataFrame:
     """References between current entities that match no current entity.
 
-    Each check is a ``left_anti`` join of the distinct references against the
-    distinct ids of the target snapshot, so nothing fans out on a hot id.
+    Every reference is tagged with the table it points at, and all of them
+    go through one join against the distinct ids of the three target
+    snapshots, tagged the same way. Each snapshot is read once as a
+    source or target, and nothing fans out on a hot id (distinct references
+    against distinct ids; adaptive execution splits a skewed id).
     """
-    stop_ids = stops.select(F.col("id").alias("missing_id")).distinct()
-    order_ids = orders.select(F.col("id").alias("missing_id")).distinct()
-    movement_ids = movements.select(F.col("id").alias("missing_id")).distinct()
-
-    def refs(df: DataFrame, kind: str, column: str) -> DataFrame:
-        return (
-            df.where(F.col(column).isNotNull())
-            .select(F.lit(kind).alias("kind"), F.col("id").alias("source_id"), F.col(column).alias("missing_id"))
-            .distinct()
+
+    def ids(df: DataFrame, target: str) -> DataFrame:
+        return df.select(F.lit(target).alias("target"), F.col("id").alias("missing_id"))
+
+    targets = ids(stops, "stop").unionByName(ids(orders, "order")).unionByName(
+        ids(movements, "movement")
+    ).distinct()
+
+    def refs(df: DataFrame, *kinds: tuple[str, str, str]) -> DataFrame:
+        ref = F.explode(F.array(*[
+            F.struct(F.lit(kind).alias("kind"), F.lit(target).alias("target"), F.col(column).alias("missing_id"))
+            for kind, target, column in kinds
+        ]))
+        return df.select(F.col("id").alias("source_id"), ref.alias("_ref")).select(
+            "_ref.kind", "source_id", "_ref.missing_id", "_ref.target"
         )
 
-    checks = [
-        refs(orders, "shipper_stop", "shipper_stop_id").join(stop_ids, "missing_id", "left_anti"),
-        refs(orders, "consignee_stop", "consignee_stop_id").join(stop_ids, "missing_id", "left_anti"),
-        refs(links, "link_order", "order_id").join(order_ids, "missing_id", "left_anti"),
-        refs(links, "link_movement", "movement_id").join(movement_ids, "missing_id", "left_anti"),
-    ]
-    out = checks[0]
-    for df in checks[1:]:
-        out = out.unionByName(df)
-    return out.select("kind", "source_id", "missing_id")
+    references = refs(
+        orders, ("shipper_stop", "stop", "shipper_stop_id"), ("consignee_stop", "stop", "consignee_stop_id")
+    ).unionByName(
+        refs(links, ("link_order", "order", "order_id"), ("link_movement", "movement", "movement_id"))
+    )
+    # A left join kept where nothing matched: unlike a left_anti join, the
+    # optimizer does not copy it into each branch of the union of references
+    # (which would read the three target snapshots once per branch).
+    found = targets.withColumn("_found", F.lit(True))
+    return (
+        references.where(F.col("missing_id").isNotNull())
+        .distinct()
+        .join(found, ["target", "missing_id"], "left")
+        .where(F.col("_found").isNull())
+        .select("kind", "source_id", "missing_id")
+    )
 
 
 def billing_checks(
