@@ -74,17 +74,22 @@ def enrich_orders_outer(
 
 
 def multi_move_orders(orders: DataFrame, links: DataFrame) -> DataFrame:
-    """Orders counted with two or more moves, with their distinct movements."""
-    distinct_movements = (
-        links.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.count_distinct("movement_id").alias("movements"))
+    """Orders counted with two or more moves, with their distinct movements.
+
+    One aggregate over the links gives both the counted moves and the distinct
+    movements of each order; the order side contributes its current row count.
+    """
+    order_rows = orders.groupBy(F.col("id").alias("order_id")).agg(
+        F.count(F.lit(1)).alias("_order_rows")
+    )
+    link_facts = links.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.count("movement_id").alias("_moves"),
+        F.count_distinct("movement_id").alias("movements"),
     )
     return (
-        B.count_moves(orders, links)
+        order_rows.join(link_facts, "order_id")
+        .select("order_id", (F.col("_order_rows") * F.col("_moves")).alias("num_of_moves"), "movements")
         .where(F.col("num_of_moves") >= 2)
-        .join(distinct_movements, "order_id")
-        .select("order_id", "num_of_moves", "movements")
     )
 
 
