@@ -62,3 +62,15 @@ def test_long_chain_and_odd_ids(spark):
         "id string, order_id string, movement_id string",
     )
     _check(graph.consolidation_groups(links).collect(), pairs)
+
+
+def test_long_chain_with_the_lowest_id_at_the_far_end(spark, monkeypatch):
+    # Made-up links for the test: 300 orders in a row, shuffled labels, lowest id last.
+    rounds = []
+    original = type(spark.range(0)).isEmpty
+    monkeypatch.setattr(type(spark.range(0)), "isEmpty", lambda self: rounds.append(1) or original(self))
+    names = [f"o{(i * 7919) % 1000 + 1:04d}" for i in range(299)] + ["o0000"]
+    links = spark.createDataFrame(list(zip(names, names[1:])), "a string, b string")
+    got = {r.node: r.component for r in graph.connected_components(links).collect()}
+    assert got == dict.fromkeys(names, "o0000")
+    assert len(rounds) < 20
