@@ -9,15 +9,14 @@ documents, and stops when one of them reaches 0 or 1.
 
 Documents are decided in chunks of bounded length. Each chunk leaves at most two
 or so undecided; these are gathered into new chunks, level by level, until one
-chunk per source is left. Its smallest documents and the last undecided ones then
-land on the combination that keeps the source's size closest to its target.
+chunk per source is left. Its last undecided documents are rounded, and a few documents
+of fitting size change sides to bring the source's size back to its target.
 Random steps are seeded from the chunk, so a rerun mixes the same documents.
 """
 
 from __future__ import annotations
 
 import zlib
-from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -30,7 +29,7 @@ from billwright.sources.store import write_table
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 CHUNK = 2000
-LANDING = 10
+LANDING = 12
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -80,14 +79,16 @@ def fly(sizes: np.ndarray, chances: np.ndarray, seed: int) -> np.ndarray:
 
 
 def land(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """Round the few ``chances`` left between 0 and 1 so that the weighted sum changes least."""
-    open_ = np.flatnonzero((chances > 0) & (chances < 1))
-    if len(open_):
-        options = np.array(list(product((0.0, 1.0), repeat=len(open_))))
-        change = np.abs((options - chances[open_]) @ sizes[open_].astype(float))
-        chances = chances.copy()
-        chances[open_] = options[int(np.argmin(change))]
-    return chances
+    """Round the last ``chances``, then flip up to ``LANDING`` documents to undo what rounding added or took."""
+    decided = np.round(chances)
+    for _ in range(LANDING):
+        excess = float((decided - chances) @ sizes)
+        after = np.abs(excess + np.where(decided == 1, -1, 1) * sizes)
+        if not len(after) or after.min() >= abs(excess):
+            break
+        best = int(np.argmin(after))
+        decided[best] = 1 - decided[best]
+    return decided
 
 
 def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES,
@@ -117,12 +118,11 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MO
             "chunk", F.pmod(F.xxhash64("doc_id", F.lit(level)), F.col("chunks"))).drop("_source")
 
         def decide(rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.sort_values(["size", "doc_id"], ascending=[False, True], ignore_index=True)
+            rows = rows.sort_values(["doc_id", "size"], ignore_index=True)
             sizes, chances = rows["size"].to_numpy(), rows["chance"].to_numpy()
             seed = zlib.crc32(f"{rows['source'][0]}/{rows['chunk'][0]}/{rows['chunks'][0]}".encode())
             last = rows["chunks"][0] == 1
-            flying = max(len(rows) - LANDING, 0) if last else len(rows)
-            chances = np.append(fly(sizes[:flying], chances[:flying], seed), chances[flying:])
+            chances = fly(sizes, chances, seed)
             return rows[["source", "doc_id", "size"]].assign(chance=land(sizes, chances) if last else chances)
 
         flown = write_table(open_.groupBy("source", "chunk").applyInPandas(
