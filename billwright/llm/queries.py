@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwright.llm import mixing, packing, secret_scan, sharding, simhash
+from billwright.llm import lm_scoring, mixing, packing, secret_scan, sharding, simhash
 from billwright.session import work_dir
 from billwright.sources.store import write_table
 from billwright.sources.tables import table_path
@@ -68,3 +68,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source"))
     return sized.join(chosen, same).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def _fold(folds: int, held_out: int):
+    """Whether a document belongs to the held-out fold of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % folds == held_out
+
+
+def model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under the language model and under plain word counts."""
+    return lm_scoring.score(_read(spark, root, "documents").withColumn("held_out", _fold(7, 2)))
