@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwright.llm import lm_scoring, mixing, packing, secret_scan, sharding, simhash
+from billwright.llm import (
+    lm_scoring, main_text, mixing, packing, quality, secret_scan, sharding, simhash, text_sketch, vector_search,
+)
+from billwright.llm.labelled_pages import labelled_pages
 from billwright.session import work_dir
 from billwright.sources.store import write_table
 from billwright.sources.tables import table_path
@@ -17,6 +20,7 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+QUALITY_THRESHOLD = 0.3
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -78,3 +82,30 @@ def _fold(folds: int, held_out: int):
 def model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of every document under the language model and under plain word counts."""
     return lm_scoring.score(_read(spark, root, "documents").withColumn("held_out", _fold(7, 2)))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from the labelled documents outside the held-out fold."""
+    documents = _read(spark, root, "documents")
+    labels = _read(spark, root, "labels").where(~_fold(5, 0)).select("doc_id", F.col("quality").alias("label"))
+    scored = quality.score(documents.select("doc_id", "text", "n_chars"), quality.train(documents, labels))
+    return scored.select("doc_id", _fold(5, 0).alias("held_out"), "score",
+                         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def edit_likeness(spark: SparkSession, root: str) -> DataFrame:
+    """Sketches of every document and of an edited version, and how alike they are."""
+    return text_sketch.compare_edits(_read(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest inner products for every hundredth vector, over all vectors."""
+    vectors = _read(spark, root, "embeddings").select("vec_id", vector_search.scaled(F.col("embedding")).alias("vector"))
+    return vector_search.search(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    chain = main_text.train(labelled_pages())
+    pages = main_text.extract(_read(spark, root, "pages").select("page_id", "url", "html"), chain)
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
