@@ -67,7 +67,11 @@ class PageWriter:
 
     def sidebar(self) -> None:
         holder = self.rng.choice(("aside", 'div class="sidebar"', 'div class="related"', 'div class="widget"'))
-        parts = [lambda: self.block("h3", self.words(1, 4), 0), lambda: self.block("p", self.sentences(1, 4), 0),
+        heading = self.rng.choice(("h2", "h3", "h4", "div", "p"))
+        if self.rng.random() < 0.3:
+            self.block(holder, self.words(1, 6), 0)
+            return
+        parts = [lambda: self.block(heading, self.words(1, 4), 0), lambda: self.block("p", self.sentences(1, 4), 0),
                  *[lambda: self.block("li", self.words(2, 8), 0, link=True)] * self.rng.randint(0, 5)]
         self.wrap(f"<{holder}>", parts, f"</{holder.split()[0]}>")
 
@@ -78,8 +82,9 @@ class PageWriter:
 
     def comments(self) -> None:
         holder = self.rng.choice(('div class="comments"', 'section id="comments"', 'ol class="comment-list"', 'div id="discussion"'))
+        heading = self.rng.choice(("h2", "h3", "h4", "div", "p"))
         inner = self.rng.choice(("p", 'div class="comment"', "li", "article"))
-        self.wrap(f"<{holder}>", [lambda: self.block("h3", self.words(1, 3), 0),
+        self.wrap(f"<{holder}>", [lambda: self.block(heading, self.words(1, 3), 0),
                                   *[lambda: self.block(inner, self.sentences(1, 5), 0)] * self.rng.randint(1, 5)],
                   f"</{holder.split()[0]}>")
 
@@ -98,14 +103,14 @@ class PageWriter:
             self.block(self.rng.choice(("h1", "h1", "h2")), self.words(2, 12), 1)
         for _ in range(self.rng.randint(1, 12)):
             kind = self.rng.random()
-            if kind < 0.65:
+            if kind < 0.6:
                 text = self.rng.choice((self.words(1, 9), self.words(1, 4) + ".", self.sentences(1, 9), self.sentences(1, 9)))
                 self.block(self.rng.choice(("p", "p", "p", "p", "div")), text, 1)
-            elif kind < 0.75:
+            elif kind < 0.7:
                 self.block("h2", self.words(1, 7), 1)
-            elif kind < 0.82:
+            elif kind < 0.76:
                 self.wrap("<ul>", [lambda: self.block("li", self.words(2, 14), 1)] * self.rng.randint(1, 4), "</ul>")
-            elif kind < 0.86:
+            elif kind < 0.8:
                 self.block("blockquote", self.sentences(1, 3), 1)
             else:
                 self.rng.choice((self.advert, self.sidebar, self.form, self.notice))()

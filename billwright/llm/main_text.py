@@ -194,7 +194,7 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return (peak + np.log(np.exp(x - peak).sum(axis=axis, keepdims=True))).squeeze(axis)
 
 
-def train(pages: list[tuple[str, list[int]]], steps: int = 120, rate: float = 0.15, decay: float = 1e-3) -> Chain:
+def train(pages: list[tuple[str, list[int]]], steps: int = 200, rate: float = 0.15, decay: float = 3e-4) -> Chain:
     """Fit the chain to (html, label of each leaf block) by its conditional likelihood."""
     parsed = [(leaf_blocks(html)[1], np.array(labels)) for html, labels in pages]
     parsed = [(x, y) for x, y in parsed if len(x)]
