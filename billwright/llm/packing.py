@@ -10,12 +10,14 @@ document where it crosses a boundary. No task needs another task's tokens.
 
 from __future__ import annotations
 
-import re
+import base64
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,45 +25,16 @@ from pyspark.sql import functions as F
 from billwright.session import work_dir
 from billwright.sources.store import write_table
 
-REMEMBERED = 300_000
-_LATER_SPACE = re.compile(r"(?<=\S) ")
-_SPACE_RUN = re.compile(r"\s ")
-_encoders: dict[str, WordEncoder] = {}
+# How byte-level vocabularies of this family split text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordEncoder(dict):
-    """Token ids of texts, put together from remembered ids of their words.
-
-    A byte-level vocabulary never joins text across a space that follows a
-    non-space, so a text is cut there and each piece is encoded once. The memory
-    is emptied when it holds ``REMEMBERED`` pieces. Ids are kept as little-endian
-    unsigned 32-bit numbers.
-    """
-
-    def __init__(self, path: str):
-        super().__init__()
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-
-    def ids(self, text: str) -> bytes:
-        words = _LATER_SPACE.split(text) if _SPACE_RUN.search(text) else text.split(" ")
-        pieces = [words[0], *(" " + word for word in words[1:])]
-        new = list({piece for piece in pieces if piece not in self})
-        if new:
-            if len(self) + len(new) > REMEMBERED:
-                self.clear()
-                new = list(set(pieces))
-            coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.update((piece, np.array(code.ids, "<u4").tobytes()) for piece, code in zip(new, coded))
-        return b"".join(map(self.__getitem__, pieces))
-
-
-def _encoder(path: str) -> WordEncoder:
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+@lru_cache(maxsize=2)
+def load_ranks(path: str) -> tiktoken.Encoding:
+    """The tokenizer of a rank file, which holds a base64 token and its id per line; loaded once per process."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def tokenise(documents: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -71,11 +44,10 @@ def tokenise(documents: DataFrame, tokenizer: str, end_id: int, key: str = "doc_
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, before = _encoder(tokenizer), TaskContext.get().partitionId(), 0
-        width = "<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 65536 else "<u4"
+        encoder, part, before = load_ranks(tokenizer), TaskContext.get().partitionId(), 0
+        width = "<u2" if max(encoder.max_token_value, end_id) < 65536 else "<u4"
         for batch in batches:
-            coded = [np.append(np.frombuffer(encoder.ids(t or ""), "<u4"), end_id).astype(width)
-                     for t in batch["_text"]]
+            coded = [np.array([*encoder.encode_ordinary(t or ""), end_id], width) for t in batch["_text"]]
             tokens = np.array([len(c) for c in coded], np.int64)
             starts = before + np.cumsum(tokens) - tokens
             before += int(tokens.sum())

@@ -59,7 +59,7 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's pieces in training sequences of 1024 tokens."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.pack(_read(spark, root, "documents"), path, length=1024, end_id=0, with_ids=False)
 
 
