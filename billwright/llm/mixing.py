@@ -7,9 +7,9 @@ takes three undecided documents at a time, moves their probabilities along the
 one direction that changes neither the expected size nor the expected number of
 documents, and stops when one of them reaches 0 or 1.
 
-Documents are decided in chunks of bounded length. Each chunk leaves at most two
-or so undecided; these are gathered into new chunks, level by level, until one
-chunk per source is left. Its last undecided documents are rounded, and a few documents
+Documents are decided in chunks of bounded length. Each chunk leaves a dozen
+undecided; these are gathered into new chunks, level by level, until one chunk
+per source is left. Its last undecided documents are rounded, and a few documents
 of fitting size change sides to bring the source's size back to its target.
 Random steps are seeded from the chunk, so a rerun mixes the same documents.
 """
@@ -30,6 +30,7 @@ WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 CHUNK = 2000
 LANDING = 12
+WAITING = 10
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -122,7 +123,11 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MO
             sizes, chances = rows["size"].to_numpy(), rows["chance"].to_numpy()
             seed = zlib.crc32(f"{rows['source'][0]}/{rows['chunk'][0]}/{rows['chunks'][0]}".encode())
             last = rows["chunks"][0] == 1
-            chances = fly(sizes, chances, seed)
+            flying = np.ones(len(rows), bool)
+            if not last:  # a few documents of all sizes wait for the next level, where they help to land
+                flying[np.argsort(sizes, kind="stable")[np.linspace(0, len(rows) - 1, WAITING).astype(int)]] = False
+            chances = chances.copy()
+            chances[flying] = fly(sizes[flying], chances[flying], seed)
             return rows[["source", "doc_id", "size"]].assign(chance=land(sizes, chances) if last else chances)
 
         flown = write_table(open_.groupBy("source", "chunk").applyInPandas(

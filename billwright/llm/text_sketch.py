@@ -151,7 +151,7 @@ def with_next(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFra
     placed = docs.join(F.broadcast(lent), "_at", "left").select("_at", "doc_id", "text", F.explode(F.filter(F.array(
         F.struct("bucket", F.lit(False).alias("borrowed")), F.struct(F.col("_to").alias("bucket"), F.lit(True).alias("borrowed"))),
         lambda place: place["bucket"].isNotNull())).alias("p"))
-    return (placed.select("p.bucket", "p.borrowed", "_at", "doc_id", "text").repartition(ranges, "bucket")
+    return (placed.select("p.bucket", "p.borrowed", "_at", "doc_id", "text").repartitionById(ranges, F.col("bucket").cast("int"))
             .sortWithinPartitions("bucket", "borrowed", F.desc("_at"), "text").drop("_at"))
 
 
