@@ -22,7 +22,9 @@ def _col(c: Column | str) -> Column:
 def json_object(doc: Column | str) -> Column:
     """The document as ``map<string, variant>``; NULL unless it is one JSON object."""
     trimmed = F.regexp_replace(_col(doc), WHITESPACE, "")
-    return F.try_parse_json(trimmed).try_cast("map<string,variant>")
+    # Inside an array with an end mark, text after the object breaks the array or adds elements.
+    parts = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(',"end"]'))).try_cast("array<variant>")
+    return F.when(F.size(parts) == 2, F.get(parts, F.lit(0)).try_cast("map<string,variant>"))
 
 
 def is_json_object(doc: Column | str) -> Column:

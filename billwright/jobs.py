@@ -336,12 +336,13 @@ def order_status_history(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_invalid_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store change rows with a missing key or version in a quarantine table and return it.
 
-    The valid rows of each log are what every other job reads; the quarantine
-    table plus the valid rows are exactly the input.
+    The valid rows of each log pass on unchanged to a table under ``valid``; both together are exactly the input.
     """
+    base = out or work_dir(spark, "quarantine")
     logs = T.read_change_logs(spark, root)
-    invalid = T.union_logs(logs, lambda df: Q.split_invalid(df)[1])
-    return Store.write_table(invalid, out or work_dir(spark, "quarantine"))
+    for name, log in logs.items():
+        Store.write_table(Q.split_invalid(log)[0], f"{base}/valid/{name}")
+    return Store.write_table(T.union_logs(logs, lambda df: Q.split_invalid(df)[1]), f"{base}/invalid")
 
 
 # ---------------------------------------------------------------- order service
@@ -403,6 +404,10 @@ def _looked_up_candidates(candidates: DataFrame, documents: DataFrame) -> DataFr
 # ---------------------------------------------------------------- staging, export, runs
 
 
+def _stamp(now: dt.datetime | str) -> str:
+    return TC.as_instant(now).strftime("%Y%m%dT%H%M%S")
+
+
 def stage_recent_changes(
     spark: SparkSession, root: str, now: dt.datetime | str = DEFAULT_NOW, hours: int = 5,
     out: str | None = None,
@@ -412,18 +417,21 @@ def stage_recent_changes(
     report = ST.stage_recent(
         spark, T.read_change_logs(spark, root), _listing(spark, root), staged_root, now, hours
     )
-    return Store.write_once(report, f"{staged_root}/_report")
+    return Store.write_once(report, f"{staged_root}/_reports/{_stamp(now)}")
 
 
 def expire_staged_changes(
     spark: SparkSession, root: str, now: dt.datetime | str = DEFAULT_NOW, hours: int = 200,
-    out: str | None = None,
+    out: str | None = None, staged: str | None = None,
 ) -> DataFrame:
     """Drop staged files past the retention from the staged manifest; return what remains.
 
-    Writes the remaining manifest and the removed-file counts per table as new tables.
+    Writes the remaining manifest and the removed-file counts per table as new tables, one set per ``now``. With
+    ``staged``, the folder of the staged tables, their unexpired rows are written to ``staged`` beside the manifest.
     """
-    base = out or work_dir(spark, "expire")
+    base = f"{out or work_dir(spark, 'expire')}/{_stamp(now)}"
+    if staged:
+        ST.keep_unexpired(spark, staged, f"{base}/staged", now, hours)
     remaining, removed = ST.expire_staged(_listing(spark, root), now, hours)
     Store.write_once(removed, f"{base}/removed_counts")
     return Store.write_once(remaining, f"{base}/staged_manifest")

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwright.functions.timecols import utc_date
-from billwright.plans.ready_to_bill import READY_TO_BILL_CANDIDATES_SQL
 
 ACCEPTED = "Accepted"
 REJECTED = "Rejected"
@@ -227,6 +226,7 @@ FROM ({candidates_sql}) GROUP BY CAST(actual_departure AS DATE)
 """
 
 
-AUDIT_RETRY_QUEUE_SQL = retry_queue_sql(READY_TO_BILL_CANDIDATES_SQL)
-ACCEPTED_BUT_UNFLAGGED_SQL = accepted_but_unflagged_sql(READY_TO_BILL_CANDIDATES_SQL)
-BILLING_BACKLOG_BY_DAY_SQL = backlog_by_day_sql(READY_TO_BILL_CANDIDATES_SQL)
+# These read the selected orders from a view called candidates.
+AUDIT_RETRY_QUEUE_SQL = retry_queue_sql("SELECT * FROM candidates")
+ACCEPTED_BUT_UNFLAGGED_SQL = accepted_but_unflagged_sql("SELECT * FROM candidates")
+BILLING_BACKLOG_BY_DAY_SQL = backlog_by_day_sql("SELECT * FROM candidates")

@@ -1,6 +1,6 @@
 """Approximate counts and quantiles with Spark's built-in sketches.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` (a
+``theta_sketch_agg`` (a distinct-count sketch) and ``percentile_approx`` (a
 mergeable quantile summary) both combine map-side, so each task ships one
 small sketch per group instead of its rows.
 """
@@ -14,34 +14,17 @@ from billwright.functions.timecols import seconds_between
 from billwright.sources.manifest import latest_listing
 from billwright.sources.tables import union_logs
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Below this estimate a log's ids are counted exactly: small counts must be exact,
-# and a sketch with 1% error stays far below it for any true count up to 1,000.
-EXACT_BELOW = 1_500
+# Log2 of the entries a distinct-count sketch keeps: counts up to that size are exact.
+DISTINCT_SIZE = 14
 # Rank accuracy of the quantile summary (relative rank error 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 QUANTILES = [0.5, 0.9, 0.99]
 
 
 def approx_distinct_ids(logs: dict[str, DataFrame]) -> DataFrame:
-    """Estimated distinct non-null ids per log; exact for logs with few ids.
-
-    The first pass is one sketch per log. Only logs whose estimate is small get
-    a second, exact pass, which is cheap precisely because they have few ids.
-    """
-    estimates = union_logs(
-        logs, lambda df: df.agg(F.approx_count_distinct("id", DISTINCT_RSD).alias("approx_ids"))
-    )
-    small = {r.table_name for r in estimates.where(F.col("approx_ids") < EXACT_BELOW).collect()}
-    exact_logs = {name: df for name, df in logs.items() if name in small}
-    result = estimates.where(~F.col("table_name").isin(*small) if small else F.lit(True)).select(
-        "table_name", F.col("approx_ids").cast("double")
-    )
-    if exact_logs:
-        exact = union_logs(exact_logs, lambda df: df.agg(F.count_distinct("id").alias("approx_ids")))
-        result = result.unionByName(exact.select("table_name", F.col("approx_ids").cast("double")))
-    return result
+    """Estimated distinct non-null ids per log; exact while they fit the sketch."""
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg("id", DISTINCT_SIZE))
+    return union_logs(logs, lambda df: df.agg(F.coalesce(sketch, F.lit(0)).cast("double").alias("approx_ids")))
 
 
 def quantile_columns(values: str) -> list:

@@ -124,7 +124,7 @@ def _send_batch(client: OrderService, records: list[dict[str, Any]]) -> list[dic
         try:
             code = client.put(record)
         except Exception as exc:
-            error = f"{type(exc).__name__}: {exc}"[:500]
+            error = f"{type(exc).__name__}: {exc}"
         out.append({
             "order_id": record["order_id"],
             "http_status": code,

@@ -183,42 +183,3 @@ def daily_billable_backfill(
         F.coalesce("candidate_rows", F.lit(0)).cast("bigint").alias("candidate_rows"),
         F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
     )
-
-
-def _day_snapshot_sql(table: str) -> str:
-    return (
-        f"(SELECT d.as_of, t.* FROM days d JOIN {table} t ON t.commit_ts < d.as_of "
-        f"JOIN (SELECT d2.as_of, t2.id, max(t2.transact_id) AS mx FROM days d2 JOIN {table} t2 "
-        f"ON t2.commit_ts < d2.as_of GROUP BY d2.as_of, t2.id) x "
-        f"ON x.as_of = d.as_of AND x.id = t.id AND x.mx = t.transact_id)"
-    )
-
-
-# Reference statement for DuckDB: the selection re-run literally for each day.
-DAILY_BILLABLE_BACKFILL_SQL = f"""
-WITH days AS (
-  SELECT CAST(generate_series AS TIMESTAMPTZ) AS as_of
-  FROM generate_series(TIMESTAMPTZ '2026-09-02 00:00:00+00', TIMESTAMPTZ '2026-12-01 00:00:00+00', INTERVAL 1 DAY)
-),
-o AS {_day_snapshot_sql('order_changes')},
-s AS {_day_snapshot_sql('stop_changes')},
-l AS {_day_snapshot_sql('movement_order_changes')},
-m AS {_day_snapshot_sql('movement_changes')},
-mo AS (SELECT o.as_of, o.id, count(l.movement_id) AS n FROM o JOIN l ON l.as_of = o.as_of AND l.order_id = o.id
-       GROUP BY o.as_of, o.id),
-c AS (
-  SELECT o.as_of, o.id AS order_id
-  FROM o
-  JOIN s s1 ON s1.as_of = o.as_of AND s1.id = o.shipper_stop_id
-  JOIN s s2 ON s2.as_of = o.as_of AND s2.id = o.consignee_stop_id
-  JOIN mo ON mo.as_of = o.as_of AND mo.id = o.id
-  JOIN l l2 ON l2.as_of = o.as_of AND l2.order_id = o.id
-  JOIN m ON m.as_of = o.as_of AND m.id = l2.movement_id
-  WHERE o.status = 'D' AND o.order_mode = 'T' AND o.total_charge > 0 AND o.ready_to_bill = 'N'
-    AND mo.n = 1 AND m.brokerage_status = 'DELIVERD'
-    AND date_sub('hour', s2.actual_departure, o.as_of) >= 48
-)
-SELECT CAST(d.as_of AS DATE) AS as_of, count(c.order_id) AS candidate_rows,
-       count(DISTINCT c.order_id) AS orders
-FROM days d LEFT JOIN c ON c.as_of = d.as_of GROUP BY d.as_of
-"""

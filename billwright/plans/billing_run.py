@@ -23,7 +23,7 @@ from billwright.functions.timecols import as_date, as_instant
 from billwright.operators.audit import ERROR, upsert_audit
 from billwright.operators.writeback import OrderService
 from billwright.plans import flagging, staging
-from billwright.plans.ready_to_bill import READY_TO_BILL_CANDIDATES_SQL, ready_to_bill
+from billwright.plans.ready_to_bill import ready_to_bill
 from billwright.sources import csv_export, store
 
 
@@ -104,4 +104,4 @@ FROM sent
 """
 
 
-BILLING_RUN_SQL = billing_run_sql(READY_TO_BILL_CANDIDATES_SQL)
+BILLING_RUN_SQL = billing_run_sql("SELECT * FROM candidates")

@@ -5,7 +5,8 @@ movements with outer joins, tests the *shipper* departure against a 96-hour
 threshold, removes duplicate rows and returns the first ``n`` rows in sorted
 order. Its filters turn every outer join but the consignee's into an inner one,
 and the consignee's stop adds no column, so after duplicate removal that join
-cannot change the answer; the plan therefore skips it. An order with several
+cannot change the answer; the plan therefore skips it. Repeated versions of a
+stop or movement are reduced to distinct rows before they are joined. An order with several
 versions multiplies its move count and drops out, exactly as before.
 
 The final ``orderBy(...).limit(n)`` plans as a top-k (``TakeOrderedAndProject``):
@@ -54,11 +55,11 @@ def ready_to_bill_legacy(
     )
     shippers = stops.select(F.col("id").alias("shipper_stop_id"), "actual_departure").withColumn(
         "date_diff_hrs", hours_since("actual_departure", as_of)
-    ).where(F.col("date_diff_hrs") >= min_hours)
+    ).where(F.col("date_diff_hrs") >= min_hours).distinct()
     link_cols = links.where(F.col("movement_id").isNotNull()).select("order_id", "movement_id")
     delivered = B.filter_delivered_movements(movements).select(
         F.col("id").alias("movement_id"), "brokerage_status"
-    )
+    ).distinct()
     joined = (
         flagged.join(moves, "order_id")
         .join(shippers, "shipper_stop_id")
@@ -67,29 +68,3 @@ def ready_to_bill_legacy(
     )
     ordered = [F.col(c).asc_nulls_first() for c in LEGACY_COLUMNS]
     return joined.select(*LEGACY_COLUMNS).distinct().orderBy(*ordered).limit(n)
-
-
-# Reference statement for DuckDB over the four logs as views: outer joins as
-# written, distinct rows, sorted with NULLs first, first ten.
-READY_TO_BILL_LEGACY_SQL = """
-WITH mo AS (
-  SELECT o.id, count(l.movement_id) AS num_of_moves
-  FROM order_changes o LEFT JOIN movement_order_changes l ON l.order_id = o.id GROUP BY o.id
-)
-SELECT DISTINCT o.id AS order_id, s1.actual_departure, o.status, mo.num_of_moves, m.brokerage_status,
-       o.shipper_stop_id, o.consignee_stop_id,
-       date_sub('hour', s1.actual_departure, TIMESTAMPTZ '2026-12-01 00:00:00+00') AS date_diff_hrs,
-       o.ready_to_bill
-FROM order_changes o
-LEFT JOIN stop_changes s1 ON s1.id = o.shipper_stop_id
-LEFT JOIN stop_changes s2 ON s2.id = o.consignee_stop_id
-LEFT JOIN mo ON mo.id = o.id
-LEFT JOIN movement_order_changes l ON l.order_id = o.id
-LEFT JOIN movement_changes m ON m.id = l.movement_id
-WHERE o.status = 'D' AND o.ready_to_bill = 'N' AND mo.num_of_moves = 1
-  AND m.brokerage_status = 'DELIVERD'
-  AND date_sub('hour', s1.actual_departure, TIMESTAMPTZ '2026-12-01 00:00:00+00') >= 96
-ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST, 5 NULLS FIRST,
-         6 NULLS FIRST, 7 NULLS FIRST, 8 NULLS FIRST, 9 NULLS FIRST
-LIMIT 10
-"""

@@ -106,38 +106,3 @@ def ready_to_bill(
     return ready_to_bill_from_snapshots(
         Snapshots.of(orders, stops, links, movements), as_of, min_hours
     )
-
-
-def _snapshot_sql(table: str) -> str:
-    return (
-        f"(SELECT t.* FROM {table} t JOIN (SELECT id, max(transact_id) AS transact_id "
-        f"FROM {table} GROUP BY id) mx ON t.id = mx.id AND t.transact_id = mx.transact_id)"
-    )
-
-
-# Reference statement of the selection for DuckDB, over the four logs as views.
-# Snapshots use max-and-join, independent of the window used by the Spark plan.
-READY_TO_BILL_CANDIDATES_SQL = f"""
-WITH o AS {_snapshot_sql('order_changes')},
-s AS {_snapshot_sql('stop_changes')},
-l AS {_snapshot_sql('movement_order_changes')},
-m AS {_snapshot_sql('movement_changes')},
-mo AS (
-  SELECT o.id, count(l.movement_id) AS num_of_moves
-  FROM o JOIN l ON l.order_id = o.id GROUP BY o.id
-)
-SELECT o.id AS order_id, s2.actual_departure, s1.id AS shipper_stop_id,
-       s2.id AS consignee_stop_id, o.status, mo.num_of_moves, m.brokerage_status,
-       date_sub('hour', s2.actual_departure, TIMESTAMPTZ '2026-12-01 00:00:00+00') AS date_diff_hrs,
-       o.ready_to_bill
-FROM o
-JOIN s s1 ON s1.id = o.shipper_stop_id
-JOIN s s2 ON s2.id = o.consignee_stop_id
-JOIN mo ON mo.id = o.id
-JOIN l l2 ON l2.order_id = o.id
-JOIN m ON m.id = l2.movement_id
-WHERE o.status = 'D' AND o.order_mode = 'T' AND o.total_charge > 0
-  AND o.ready_to_bill = 'N' AND mo.num_of_moves = 1
-  AND m.brokerage_status = 'DELIVERD'
-  AND date_sub('hour', s2.actual_departure, TIMESTAMPTZ '2026-12-01 00:00:00+00') >= 48
-"""

@@ -8,8 +8,8 @@ the same clock adds nothing (a plain append would create version ties, which
 silently change the current state). A file rewritten in place has a new time
 and is staged again; readers take each file's newest ``source_modified``.
 
-Expiry never deletes data written by an earlier run: it writes a new version of
-the staged manifest without the expired files, plus per-table removal counts.
+Expiry never deletes data written by an earlier run: it writes the staged tables
+and their manifest anew without what has expired, plus per-table removal counts.
 Raw files and other prefixes are never touched.
 """
 
@@ -20,9 +20,10 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from billwright import schemas
-from billwright.functions.timecols import MICROS_PER_HOUR, epoch_micros, instant_lit, utc_date
+from billwright.functions.timecols import MICROS_PER_HOUR, epoch_micros, instant_lit
 from billwright.sources import manifest as M
 from billwright.sources import store
 
@@ -42,26 +43,19 @@ def recent_raw_files(listing: DataFrame, now: dt.datetime | str, hours: int = 5)
     )
 
 
-# Largest number of recent files whose names are inlined into the log scans as
-# a literal filter. Parquet receives it as a pushed predicate and skips row
-# groups that hold none of the files (the logs are appended in landing order,
-# so the recent files sit in a few row groups). More files than this fall back
-# to the join alone, which is always what decides the rows.
-MAX_INLINED_FILES = 10_000
-
-
 def recent_rows(log: DataFrame, files: DataFrame) -> DataFrame:
     """Rows of ``log`` from ``files`` (``source_file``, ``source_modified``).
 
-    ``files`` is a small, stored manifest; its names are read (at most
-    ``MAX_INLINED_FILES`` + 1 of them) only to narrow the scan.
+    File names grow with time, so the first and last name narrow the scan to the row groups that can hold the files.
     """
-    names = [
-        r.source_file for r in files.select("source_file").limit(MAX_INLINED_FILES + 1).collect()
-    ]
-    if len(names) <= MAX_INLINED_FILES:
-        log = log.where(F.col("source_file").isin(names))
-    return log.join(files.select("source_file", "source_modified"), "source_file")
+    ends = files.agg(F.min("source_file"), F.max("source_file")).first()
+    return log.where(F.col("source_file").between(*ends)).join(files.select("source_file", "source_modified"), "source_file")
+
+
+def staged_schema(log_name: str) -> StructType:
+    """Columns of a staged table: those of its log, the file's time and the staging time."""
+    added = [StructField(name, TimestampType()) for name in STAGED_COLUMNS]
+    return StructType([*schemas.TABLES[log_name].fields, *added])
 
 
 def stage_log(
@@ -74,11 +68,11 @@ def stage_log(
     """Append the recent ``rows`` of one log whose (file, time) is not staged yet."""
     target = staged_table_path(staged_root, log_name)
     if store.committed(spark, target):
-        done = spark.read.parquet(target).select("source_file", "source_modified").distinct()
+        done = spark.read.schema(staged_schema(log_name)).parquet(target)
+        done = done.select("source_file", "source_modified").distinct()
         rows = rows.join(done, ["source_file", "source_modified"], "left_anti")
-    rows = rows.withColumn("staged_at", instant_lit(now))
-    rows = rows.withColumn("staged_date", utc_date("staged_at"))
-    rows.write.mode("append").partitionBy("staged_date").parquet(target)
+    rows = rows.withColumn("staged_at", instant_lit(now)).select(*staged_schema(log_name).names)
+    rows.write.mode("append").parquet(target)
 
 
 def stage_recent(
@@ -125,9 +119,9 @@ def stage_recent(
 
 def read_staged(spark: SparkSession, staged_root: str, log_name: str) -> DataFrame:
     """Staged rows of one log, keeping only each file's newest staged copy."""
-    df = spark.read.parquet(staged_table_path(staged_root, log_name))
+    df = spark.read.schema(staged_schema(log_name)).parquet(staged_table_path(staged_root, log_name))
     newest = df.groupBy("source_file").agg(F.max("source_modified").alias("source_modified"))
-    return df.join(newest, ["source_file", "source_modified"], "left_semi")
+    return df.join(newest, ["source_file", "source_modified"], "left_semi").select(*df.columns)
 
 
 def expire_staged(
@@ -151,6 +145,14 @@ def expire_staged_rows(
     return staged.where(F.unix_micros("source_modified") >= F.lit(cutoff))
 
 
+def keep_unexpired(spark: SparkSession, staged_root: str, kept_root: str, now: dt.datetime | str, hours: int = 200) -> None:
+    """Write the staged tables anew under ``kept_root`` without expired rows; later runs stage and read there."""
+    for log_name in schemas.CHANGE_LOGS:
+        target = staged_table_path(kept_root, log_name)
+        if store.committed(spark, staged_table_path(staged_root, log_name)) and not store.committed(spark, target):
+            store.write_table(expire_staged_rows(read_staged(spark, staged_root, log_name), now, hours), target)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the listing and logs, clock 2026-12-01 00:00 UTC.
 

@@ -248,11 +248,13 @@ def bounded_hourly_counts(
 ) -> DataFrame:
     """Hourly counts whose state stays bounded: rows later than the allowance are dropped.
 
-    The watermark trails the newest commit time seen by ``lateness_hours``;
+    Each log's watermark trails its own newest commit time by ``lateness_hours``,
+    and the slowest log's holds, so a fast log does not make others late;
     hours behind it are final, leave the state store and are no longer updated.
     Updated counts are merged into the published table per batch.
     """
-    union = tagged_union(streams, ["commit_ts"]).withWatermark("commit_ts", f"{lateness_hours} hours")
+    timed = {name: log.withWatermark("commit_ts", f"{lateness_hours} hours") for name, log in streams.items()}
+    union = tagged_union(timed, ["commit_ts"])
     counts = union.groupBy("table_name", F.window("commit_ts", "1 hour")).agg(
         F.count(F.lit(1)).alias("rows")
     ).select("table_name", F.col("window.start").alias("hour"), "rows")

@@ -18,21 +18,19 @@ def change_stream(
 ) -> DataFrame:
     """New files of one table under ``source_dir`` as a stream (schema never inferred).
 
-    ``glob`` restricts the files read (for example one table's files in a
-    shared folder). Each micro-batch takes at most ``max_files_per_trigger`` files.
+    ``glob`` names what to read under ``source_dir``: files, or folders of part
+    files. Each micro-batch takes at most ``max_files_per_trigger`` files.
     """
     reader = (
         spark.readStream.schema(schemas.TABLES[table])
         .option("maxFilesPerTrigger", max_files_per_trigger)
     )
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{glob}" if glob else source_dir)
 
 
 def table_glob(table: str) -> str:
-    """File-name filter for a table stored as ``<table>.parquet`` in a shared folder."""
-    return f"{table}.parquet"
+    """Pattern of a table stored as the file, or the folder of part files, ``<table>.parquet``."""
+    return f"{table}.parquet*"
 
 
 def tagged_union(streams: dict[str, DataFrame], columns: list[str] | None = None) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Compare a Spark result with DuckDB reference SQL over the same Parquet tables."""
+"""Compare a Spark result with DuckDB reference SQL over the same Parquet tables.
+
+The view ``candidates`` holds the billing selection, worked out in plain Python.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,8 @@ from collections import Counter
 
 import duckdb
 
+import replay
+
 TABLES = (
     "order_changes",
     "stop_changes",
@@ -26,6 +31,11 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     con.execute("SET TimeZone='UTC'")
     for table in TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
+    con.execute("CREATE TABLE candidates (order_id VARCHAR, actual_departure TIMESTAMPTZ, shipper_stop_id VARCHAR, "
+                "consignee_stop_id VARCHAR, status VARCHAR, num_of_moves BIGINT, brokerage_status VARCHAR, "
+                "date_diff_hrs BIGINT, ready_to_bill VARCHAR)")
+    for row in replay.candidates(root):
+        con.execute("INSERT INTO candidates VALUES (?, ?, ?, ?, ?, ?, ?, ?, ?)", row)
     return con
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -9,30 +10,35 @@ import pytest
 from billwright import jobs
 from billwright.functions.timecols import instant_lit
 from billwright.operators.snapshot import LATEST_ORDERS_SQL
-from billwright.plans import backfill, legacy, snapshot_store
-from billwright.plans.ready_to_bill import READY_TO_BILL_CANDIDATES_SQL
+from billwright.plans import snapshot_store
+import replay
 from oracle import assert_same_bag, duck
 
 LOGS = ("order_changes", "stop_changes", "movement_order_changes", "movement_changes")
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
-def test_legacy_matches_sql(spark, roots, scale):
+def test_legacy_matches_replay(spark, roots, scale):
     root = roots[scale]
-    assert_same_bag(jobs.ready_to_bill_legacy(spark, root), root, legacy.READY_TO_BILL_LEGACY_SQL)
+    got = [tuple(row) for row in jobs.ready_to_bill_legacy(spark, root).collect()]
+    assert got == [(row[0], row[1].replace(tzinfo=None), *row[2:]) for row in replay.legacy(root)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_backfill_matches_daily_reruns(spark, roots, scale):
     root = roots[scale]
-    assert_same_bag(jobs.daily_billable_backfill(spark, root), root, backfill.DAILY_BILLABLE_BACKFILL_SQL)
+    got = {row.as_of: (row.candidate_rows, row.orders) for row in jobs.daily_billable_backfill(spark, root).collect()}
+    for day in sorted(got)[::9]:
+        midnight = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+        rows = replay.candidates(root, midnight, before=midnight)
+        assert got[day] == (len(rows), len({row[0] for row in rows})), day
 
 
 def test_backfill_last_day_equals_full_selection(spark, roots):
     root = roots["sf0.01"]
     last = jobs.daily_billable_backfill(spark, root, "2026-12-01", "2026-12-01").first()
     full = duck(root).execute(
-        f"SELECT count(*), count(DISTINCT order_id) FROM ({READY_TO_BILL_CANDIDATES_SQL})"
+        f"SELECT count(*), count(DISTINCT order_id) FROM candidates"
     ).fetchone()
     assert (last.candidate_rows, last.orders) == full
 

@@ -13,7 +13,6 @@ from billwright.functions.json_patch import patch_json_flag
 from billwright.operators import writeback as W
 from billwright.plans import flagging
 from billwright.sources import store
-from billwright.plans.ready_to_bill import READY_TO_BILL_CANDIDATES_SQL
 from oracle import duck
 
 
@@ -116,7 +115,7 @@ def test_flag_orders_ready_to_bill(spark, roots, scratch):
     root = roots["sf0.01"]
     got = {r.order_id: r for r in jobs.flag_orders_ready_to_bill(spark, root, out=scratch).collect()}
     candidate_ids = set(duck(root).execute(
-        f"SELECT DISTINCT order_id FROM ({READY_TO_BILL_CANDIDATES_SQL})").fetchall())
+        f"SELECT DISTINCT order_id FROM candidates").fetchall())
     candidate_ids = {c[0] for c in candidate_ids}
     assert set(got) == candidate_ids
     docs = _docs(root).set_index("order_id")
@@ -165,3 +164,12 @@ def test_prepare_updates_reasons(spark):
     df = spark.createDataFrame(rows, "order_id string, get_status int, document string")
     got = {r.order_id: r.lookup_error for r in flagging.prepare_updates(df).collect()}
     assert got == {"a": None, "b": "lookup_failed", "c": "not_found", "d": "invalid_document"}
+
+
+def test_only_whole_single_objects_are_patched(spark):
+    # Made-up documents for the test.
+    texts = {'{"a":1}': True, ' {"a":{"b":[1]}}\n': True, '{"a":1}{"b":2}': False, '{"a":1}]': False,
+             '{"a":1},{"b":2}': False, '[{"a":1}]': False, '{"a":1': False, "": False}
+    frame = spark.createDataFrame([(t,) for t in texts], "document string")
+    got = {r.document: r.valid for r in frame.select("document", patch_json_flag("document").isNotNull().alias("valid")).collect()}
+    assert got == texts

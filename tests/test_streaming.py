@@ -8,13 +8,13 @@ restarted from its checkpoint. The final tables must equal the batch results.
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
-from billwright import schemas
+from billwright import jobs, schemas
 from billwright.operators import audit, snapshot
-from billwright.plans.ready_to_bill import READY_TO_BILL_CANDIDATES_SQL
 from billwright.streaming import ingest, maintain
 from billwright.streaming.sources import change_stream
 from oracle import assert_same_bag
@@ -95,7 +95,7 @@ def test_ready_to_bill_stream_survives_restart(spark, roots, scale, scratch):
 
     run()
     _land(later)
-    assert_same_bag(run(), root, READY_TO_BILL_CANDIDATES_SQL)
+    assert_same_bag(run(), root, "SELECT * FROM candidates")
 
 
 def test_audit_stream_survives_restart(spark, roots, scale, scratch):
@@ -188,3 +188,13 @@ def test_ready_to_bill_stream_matches_batch_after_every_file(spark, roots, scrat
         got = maintain.maintain_candidates(spark, streams, f"{scratch}/state", f"{scratch}/ckpt", "2026-12-01")
         want = ready_to_bill(*(landed_log(t) for t in LOGS), "2026-12-01")
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr), table
+
+
+def test_streams_read_tables_stored_as_folders(spark, roots, scratch):
+    root = roots["sf0.001"]
+    for table in (*LOGS, "put_attempts"):
+        spark.read.parquet(f"{root}/{table}.parquet").repartition(2).write.parquet(f"{scratch}/{table}.parquet")
+    shutil.copy(f"{root}/billing_audit.parquet", scratch)
+    for job in (jobs.stream_ingest_changes, jobs.stream_dedupe_order_changes, jobs.stream_audit_upsert):
+        whole, parts = job(spark, root), job(spark, scratch)
+        assert not whole.isEmpty() and whole.exceptAll(parts).isEmpty() and parts.exceptAll(whole).isEmpty()
