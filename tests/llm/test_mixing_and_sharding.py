@@ -26,7 +26,7 @@ def plain_targets(sizes: dict, most: int = 3) -> dict:
 
 def test_mix_meets_targets_and_repeats_itself(spark):
     rng = random.Random(1)
-    rows = [(i, rng.choice(["b", "b", "b", "é", "a", None, "tiny"][: 7 if i % 50 == 0 else 6]), int(rng.paretovariate(1) * 10))
+    rows = [(i, rng.choice(["b", "b", "b", "é", "a", None, "tiny"][: 7 if i % 50 == 0 else 6]), int(rng.paretovariate(1.6) * 30))
             for i in range(3000)] + [(None, "a", 7), (5, "z", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
     sizes, taken = defaultdict(int), defaultdict(int)
