@@ -17,10 +17,6 @@ that dies mid-partition is retried and resends that partition's batches.
 
 from __future__ import annotations
 
-import base64
-import time
-import urllib.error
-import urllib.request
 from collections.abc import Callable, Iterator
 from typing import Any, Protocol
 
@@ -41,51 +37,6 @@ class OrderService(Protocol):
     def put(self, record: dict[str, Any]) -> int | None: ...
 
 
-class HttpOrderService:
-    """Order service over HTTP with basic auth, a timeout and retries of transport errors.
-
-    ``get`` reads ``{base_url}/{order_id}``; ``put`` sends the document to
-    ``update_url``. Transport errors are retried after 1, 2 and 4 seconds.
-    """
-
-    def __init__(self, base_url: str, update_url: str, user: str, password: str,
-                 timeout: float = 30.0, retry_delays: tuple[float, ...] = (1, 2, 4)):
-        self.base_url = base_url.rstrip("/")
-        self.update_url = update_url
-        token = base64.b64encode(f"{user}:{password}".encode()).decode()
-        self.headers = {
-            "Accept": "application/json",
-            "Content-type": "application/json",
-            "Authorization": f"Basic {token}",
-        }
-        self.timeout = timeout
-        self.retry_delays = retry_delays
-
-    def _call(self, request: urllib.request.Request) -> tuple[int, str]:
-        for attempt, delay in enumerate((*self.retry_delays, None)):
-            try:
-                with urllib.request.urlopen(request, timeout=self.timeout) as resp:
-                    return resp.status, resp.read().decode("utf-8")
-            except urllib.error.HTTPError as err:
-                return err.code, err.read().decode("utf-8", "replace")
-            except (urllib.error.URLError, TimeoutError, ConnectionError):
-                if delay is None:
-                    raise
-                time.sleep(delay)
-        raise RuntimeError("unreachable")
-
-    def get(self, order_id: str) -> tuple[int | None, str | None]:
-        req = urllib.request.Request(f"{self.base_url}/{order_id}", headers=self.headers)
-        code, body = self._call(req)
-        return code, body if code == 200 else None
-
-    def put(self, record: dict[str, Any]) -> int | None:
-        body = record["document"].encode("utf-8")
-        req = urllib.request.Request(self.update_url, data=body, headers=self.headers, method="PUT")
-        code, _ = self._call(req)
-        return code
-
-
 class RecordedService:
     """A stand-in service that replays recorded answers carried on each record.
 
