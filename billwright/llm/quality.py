@@ -28,6 +28,7 @@ DIGITS = b"0123456789"
 LETTERS = UPPER + UPPER.lower() + bytes(range(128, 256))
 SPACES = b" \t\n\r\v\f"
 STRUCTURE = 10
+SCORED_AT_ONCE = 256
 
 
 def features(text: bytes | None, recorded_length: float) -> tuple[np.ndarray, np.ndarray]:
@@ -144,8 +145,10 @@ def score(documents: DataFrame, model: FactorisationMachine, into: str = "score"
 
     def rated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            pairs = [features(t, n) for t, n in zip(batch["_text"], batch["_length"])]
-            values = np.array([v for _, v in pairs], np.float32).reshape(-1, STRUCTURE)
-            yield batch[columns].assign(**{into: model.scores([w for w, _ in pairs], values).astype(float)})
+            for start in range(0, len(batch), SCORED_AT_ONCE):
+                part = batch.iloc[start:start + SCORED_AT_ONCE]
+                pairs = [features(t, n) for t, n in zip(part["_text"], part["_length"])]
+                values = np.array([v for _, v in pairs], np.float32).reshape(-1, STRUCTURE)
+                yield part[columns].assign(**{into: model.scores([w for w, _ in pairs], values).astype(float)})
 
     return documents.select(*columns, *_inputs(documents)).mapInPandas(rated, schema)
