@@ -6,11 +6,13 @@ DataFrame function and the results are stacked with a ``table_name`` column.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.functions.timecols import minutes_between, utc_hour
-from billwright.operators.scans import BLOCK_ROWS, min_over_higher, previous_value
+from billwright.operators.scans import BLOCK_BITS, min_over_higher, previous_value
 from billwright.operators.snapshot import latest_rows, snapshot_sql, valid_versions
 from billwright.sources.tables import union_logs
 from billwright.sources.manifest import latest_listing
@@ -91,7 +93,7 @@ def duplicate_rows(log: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(log: DataFrame, listing: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def late_arrivals(log: DataFrame, listing: DataFrame, bits: Sequence[int] = BLOCK_BITS) -> DataFrame:
     """Rows that landed after a newer version of the same entity had landed.
 
     A row's arrival is the latest listed time of its source file; rows from an
@@ -114,7 +116,7 @@ def late_arrivals(log: DataFrame, listing: DataFrame, block_rows: int = BLOCK_RO
         .agg(F.min("arrived").alias("_first"))
     )
     newer_arrival = min_over_higher(
-        per_version, "id", "transact_id", "_first", "newer_arrived", block_rows
+        per_version, "id", "transact_id", "_first", "newer_arrived", bits
     ).drop("_first")
     return (
         rows.join(newer_arrival, ["id", "transact_id"])
@@ -165,7 +167,7 @@ def hourly_volume(log: DataFrame) -> DataFrame:
     )
 
 
-def status_history(orders: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def status_history(orders: DataFrame, bits: Sequence[int] = BLOCK_BITS) -> DataFrame:
     """Versions at which each order's status changed, with the status before and after.
 
     A version's status is the smallest of its rows' statuses (NULL only if all
@@ -178,7 +180,7 @@ def status_history(orders: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
         .groupBy("id", "transact_id")
         .agg(F.min("status").alias("status"), F.min("commit_ts").alias("commit_ts"))
     )
-    walked = previous_value(versions, "id", "transact_id", "status", "previous_status", block_rows)
+    walked = previous_value(versions, "id", "transact_id", "status", "previous_status", bits)
     return walked.where(
         F.col("_is_first") | ~F.col("status").eqNullSafe(F.col("previous_status"))
     ).select(

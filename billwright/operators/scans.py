@@ -2,109 +2,71 @@
 
 A window partitioned by key puts all versions of a key into one task; a
 trailer-pool stop updated all day would make that task a straggler. These scans
-split the versions of every *hot* key (more than ``block_rows`` of them) into
-blocks of roughly ``block_rows`` consecutive versions, run the window inside
-each block (key, block), and carry the block-level result across blocks with a
-second, tiny window over one row per block. Keys that are not hot form a single
-block, block 0, which is exactly the plain window.
-
-Block numbers come from per-key statistics (lowest and highest version, row
-count), so they are deterministic and need no sampling. Only the hot keys'
-statistics and block carries travel to the rows, as broadcasts whose size is
-bounded by construction: there are at most ``rows / block_rows`` hot keys and
-at most ``2 * rows / block_rows`` hot blocks, whatever the data.
+cut the version numbers into fixed blocks of ``2 ** bits`` and run the window
+inside each block of a key. With one row per key and version, no block can hold
+more rows than version numbers, whatever the data. What a block needs from its
+neighbours is one value, found by the same scan over one row per block; for
+that, the blocks are themselves cut into blocks, once per entry of ``BLOCK_BITS``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 1_000_000
-
-
-def hot_keys(df: DataFrame, key: str, order: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Keys with more than ``block_rows`` rows: lowest version and block width.
-
-    Versions are cut into equal-width ranges sized so that a key with ``n``
-    versions gets about ``n / block_rows`` blocks.
-    """
-    stats = (
-        df.groupBy(key)
-        .agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"), F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > block_rows)
-    )
-    blocks = F.ceil(F.col("_n") / F.lit(block_rows))
-    width = F.greatest(F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / blocks), F.lit(1)).cast("bigint")
-    return stats.select(key, "_lo", width.alias("_width"))
-
-
-def with_blocks(df: DataFrame, key: str, order: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Add ``_block`` (0 for keys that are not hot) and ``_hot``."""
-    hot = hot_keys(df, key, order, block_rows)
-    block = F.call_function("div", F.col(order) - F.col("_lo"), F.col("_width"))
-    return (
-        df.join(F.broadcast(hot), key, "left")
-        .withColumn("_hot", F.col("_width").isNotNull())
-        .withColumn("_block", F.coalesce(block, F.lit(0).cast("bigint")))
-        .drop("_lo", "_width")
-    )
+BLOCK_BITS = (22, 22)
 
 
 def min_over_higher(
-    df: DataFrame, key: str, order: str, value: str, out: str, block_rows: int = BLOCK_ROWS
+    df: DataFrame, key: str, order: str, value: str, out: str, bits: Sequence[int] = BLOCK_BITS
 ) -> DataFrame:
     """Add ``out``: the minimum of ``value`` over the key's rows with a strictly higher ``order``.
 
     ``df`` should hold one row per (key, order); ``order`` must be integral.
     """
-    blocked = with_blocks(df, key, order, block_rows)
-    higher_in_block = Window.partitionBy(key, "_block").orderBy(F.col(order).desc()).rangeBetween(
-        Window.unboundedPreceding, -1
-    )
-    local = blocked.withColumn("_local", F.min(value).over(higher_in_block))
-    later_blocks = Window.partitionBy(key).orderBy(F.col("_block").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carry = (
-        blocked.where("_hot")
-        .groupBy(key, "_block")
-        .agg(F.min(value).alias("_block_min"))
-        .select(key, "_block", F.min("_block_min").over(later_blocks).alias("_carry"))
-    )
-    return local.join(F.broadcast(carry), [key, "_block"], "left").select(
-        *df.columns, F.least(F.col("_local"), F.col("_carry")).alias(out)
+    if not bits:
+        return df.withColumn(out, F.min(value).over(_above(Window.partitionBy(key), order)))
+    blocked = df.withColumn("_block", F.shiftright(F.col(order).cast("bigint"), bits[0]))
+    least = blocked.groupBy(key, "_block").agg(F.min(value).alias("_least"))
+    carry = min_over_higher(
+        least.withColumnRenamed("_block", "_at"), key, "_at", "_least", "_carry", bits[1:]
+    ).where(F.col("_carry").isNotNull()).select(key, F.col("_at").alias("_block"), "_carry")
+    local = blocked.withColumn("_local", F.min(value).over(_above(Window.partitionBy(key, "_block"), order)))
+    return local.join(carry, [key, "_block"], "left").select(
+        *df.columns, F.least("_local", "_carry").alias(out)
     )
 
 
+def _above(window, order: str):
+    return window.orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def previous_value(
-    df: DataFrame, key: str, order: str, value: str, out: str, block_rows: int = BLOCK_ROWS
+    df: DataFrame, key: str, order: str, value: str, out: str, bits: Sequence[int] = BLOCK_BITS
 ) -> DataFrame:
     """Add ``out``: ``value`` of the key's row with the next lower ``order`` (NULL for the first).
 
     Also adds ``_is_first`` (the key's lowest ``order``). ``df`` should hold one
     row per (key, order); ``order`` must be integral.
     """
-    blocked = with_blocks(df, key, order, block_rows)
-    in_block = Window.partitionBy(key, "_block").orderBy(order)
-    local = blocked.withColumn("_local_prev", F.lag(value).over(in_block)).withColumn(
-        "_block_first", F.row_number().over(in_block) == 1
-    )
-    by_block = Window.partitionBy(key).orderBy("_block")
-    tails = (
-        blocked.where("_hot")
-        .groupBy(key, "_block")
-        .agg(F.max_by(value, order).alias("_tail"))
-        .select(
-            key, "_block",
-            F.lag("_tail").over(by_block).alias("_prev_tail"),
-            (F.row_number().over(by_block) == 1).alias("_first_block"),
+    if not bits:
+        by_order = Window.partitionBy(key).orderBy(order)
+        return df.withColumn(out, F.lag(value).over(by_order)).withColumn(
+            "_is_first", F.row_number().over(by_order) == 1
         )
+    blocked = df.withColumn("_block", F.shiftright(F.col(order).cast("bigint"), bits[0]))
+    tails = blocked.groupBy(key, "_block").agg(F.max_by(value, order).alias("_tail"))
+    carry = previous_value(
+        tails.withColumnRenamed("_block", "_at"), key, "_at", "_tail", "_before", bits[1:]
+    ).where(~F.col("_is_first")).select(key, F.col("_at").alias("_block"), "_before", F.lit(True).alias("_follows"))
+    in_block = Window.partitionBy(key, "_block").orderBy(order)
+    local = blocked.withColumn("_local", F.lag(value).over(in_block)).withColumn(
+        "_leads", F.row_number().over(in_block) == 1
     )
-    joined = local.join(F.broadcast(tails), [key, "_block"], "left")
-    first_block = F.coalesce(F.col("_first_block"), F.lit(True))
-    return joined.select(
+    return local.join(carry, [key, "_block"], "left").select(
         *df.columns,
-        F.when(F.col("_block_first"), F.col("_prev_tail")).otherwise(F.col("_local_prev")).alias(out),
-        (F.col("_block_first") & first_block).alias("_is_first"),
+        F.when(F.col("_leads"), F.col("_before")).otherwise(F.col("_local")).alias(out),
+        (F.col("_leads") & F.col("_follows").isNull()).alias("_is_first"),
     )

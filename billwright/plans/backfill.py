@@ -6,13 +6,10 @@ selection once per day (one full scan of every log per day), each row version
 is given the range of days on which it is current:
 
 * it becomes visible on the day after its commit;
-* it stops being current on the day after the earliest commit of any row of the
-  same id with a higher version (a running minimum over the id's versions,
-  computed block-wise so that a heavily updated id is spread over many tasks).
+* it is current while no higher version of its id is visible.
 
-Each version is then expanded to the days it is current, which is exactly the
-size of the daily snapshots, and the selection runs once with the day as an
-extra key on every aggregate and join.
+Rows join on their keys where their ranges overlap, so nothing is repeated per
+day before the joins.
 """
 
 from __future__ import annotations
@@ -24,81 +21,95 @@ from pyspark.sql import functions as F
 
 from billwright.functions.timecols import MICROS_PER_HOUR, as_date, utc_date
 from billwright.operators import billing as B
-from billwright.operators.scans import BLOCK_ROWS, min_over_higher
 from billwright.operators.snapshot import valid_versions
 
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def _visibility(log: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
-    """(valid rows with their first visible day, the day each version is superseded)."""
-    rows = log.where(valid_versions(log)).withColumn("_visible", F.date_add(utc_date("commit_ts"), 1))
-    per_version = rows.groupBy("id", "transact_id").agg(
-        F.unix_date(F.min("_visible")).alias("_first_visible")
-    )
-    superseded = min_over_higher(
-        per_version, "id", "transact_id", "_first_visible", "_superseded_day", block_rows
-    ).select("id", "transact_id", F.date_from_unix_date("_superseded_day").alias("_superseded"))
-    return rows, superseded
+def current_ranges(log: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Rows of ``log`` that are current on some day of the range, with the days ``_from`` to ``_until``."""
+    rows = _visible_rows(log, first_day, last_day)
+    return rows.join(_current_versions(rows, last_day), ["id", "transact_id"]).where("_from <= _until")
 
 
-def _expand(
-    rows: DataFrame, superseded: DataFrame, first_day: dt.date, last_day: dt.date,
-    until: Column | None = None,
-) -> DataFrame:
-    """Repeat each row once per day from its first visible day to the day before it is superseded
-    (and not after ``until`` when that is set), clipped to the range."""
-    start = F.greatest(F.col("_visible"), F.lit(first_day))
-    end = F.least(
-        F.coalesce(F.date_sub(F.col("_superseded"), 1), F.lit(last_day)), F.lit(last_day)
+def single_row_ranges(log: DataFrame, first_day: dt.date, last_day: dt.date, keep: Column) -> DataFrame:
+    """Rows passing ``keep``, with the days ``_from`` to ``_until`` on which they are their key's only current row.
+
+    A version has a single current row from the day it becomes visible until the
+    day before its second row does, so only its two earliest rows matter.
+    """
+    rows = _visible_rows(log, first_day, last_day)
+    by_day = Window.partitionBy("id", "transact_id").orderBy("_from")
+    alone = (
+        rows.withColumn("_rank", F.row_number().over(by_day))
+        .where("_rank <= 2")
+        .withColumn("_second", F.lead("_from").over(by_day))
+        .where((F.col("_rank") == 1) & keep)
     )
-    if until is not None:
-        end = F.least(end, until)
     return (
-        rows.join(superseded, ["id", "transact_id"])
-        .where(start <= end)
-        .withColumn("as_of", F.explode(F.sequence(start, end)))
-        .drop("_visible", "_superseded")
+        alone.join(_current_versions(rows, last_day), ["id", "transact_id"])
+        .withColumn("_until", F.least("_until", F.date_sub("_second", 1)))
+        .where("_from <= _until")
+        .drop("_rank", "_second")
     )
 
 
-def daily_versions(
-    log: DataFrame, first_day: dt.date, last_day: dt.date, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Rows of ``log`` repeated once per day ``as_of`` in range on which they are current."""
-    rows, superseded = _visibility(log, block_rows)
-    return _expand(rows, superseded, first_day, last_day)
+def _visible_rows(log: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Valid rows with ``_from``, the first day of the range that sees them; rows never seen are left out."""
+    day = F.date_add(utc_date("commit_ts"), 1)
+    return log.where(valid_versions(log) & (day <= F.lit(last_day))).withColumn(
+        "_from", F.greatest(day, F.lit(first_day))
+    )
 
 
-def single_row_days(
-    log: DataFrame, first_day: dt.date, last_day: dt.date, keep: Column,
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """Rows passing ``keep``, repeated once per day on which they are their key's only current row.
-
-    On a day the current rows of a key are the rows of its current version
-    that were committed before it. So a version has a single current row from
-    its earliest visible day until the day before its second row becomes
-    visible (two rows visible on the same first day never leave one alone).
-    Only that first row can be alone, and only it is expanded, when it passes
-    ``keep``: the other rows and the rows failing ``keep`` are never repeated.
+def _current_versions(rows: DataFrame, last_day: dt.date) -> DataFrame:
+    """(id, transact_id, _until): versions that are ever current and their last current day.
+
+    A day's current version is the highest seen up to it. One row per id and
+    day is enough to find it, however often an id changed.
     """
-    rows, superseded = _visibility(log, block_rows)
-    in_version = Window.partitionBy("id", "transact_id").orderBy("_visible")
-    first_rows = (
-        rows.withColumn("_rank", F.row_number().over(in_version))
-        .withColumn("_next_visible", F.lead("_visible").over(in_version))
-        .where((F.col("_rank") == 1) & keep)
+    newest = rows.groupBy("id", "_from").agg(F.max("transact_id").alias("transact_id"))
+    by_day = Window.partitionBy("id").orderBy("_from")
+    earlier = F.max("transact_id").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    raised = newest.withColumn("_earlier", earlier).where("_earlier IS NULL OR transact_id > _earlier")
+    until = F.coalesce(F.date_sub(F.lead("_from").over(by_day), 1), F.lit(last_day))
+    return raised.select("id", "transact_id", until.alias("_until"))
+
+
+def single_moves(links: DataFrame) -> DataFrame:
+    """(id, movement_id, _from, _until): days on which an order has exactly one link with a movement.
+
+    ``links`` holds current ranges. The number of links changes only on days on
+    which a range starts or has ended, so it is a running sum over those days.
+    """
+    counted = links.where("order_id IS NOT NULL AND movement_id IS NOT NULL").select(
+        F.col("order_id").alias("id"), "movement_id", F.col("_from").alias("_start"), F.col("_until").alias("_end")
     )
-    alone_until = F.date_sub(F.col("_next_visible"), 1)
-    return _expand(first_rows, superseded, first_day, last_day, alone_until).drop(
-        "_rank", "_next_visible"
+    change = F.explode(F.array(
+        F.struct(F.col("_start").alias("day"), F.lit(1).alias("by")),
+        F.struct(F.date_add("_end", 1).alias("day"), F.lit(-1).alias("by")),
+    ))
+    changes = counted.select("id", change.alias("c")).groupBy("id", F.col("c.day").alias("_from")).agg(
+        F.sum("c.by").alias("_by")
+    )
+    by_day = Window.partitionBy("id").orderBy("_from")
+    single = changes.select(
+        "id", "_from", F.date_sub(F.lead("_from").over(by_day), 1).alias("_until"), F.sum("_by").over(by_day).alias("_moves")
+    ).where("_moves = 1")
+    return single.join(counted, "id").where("_start <= _from AND _until <= _end").select(
+        "id", "movement_id", "_from", "_until"
     )
 
 
-def _hours_to_day(ts: str) -> Column:
-    midnight = F.unix_date(F.col("as_of")).cast("bigint") * F.lit(MICROS_PER_DAY)
-    return F.call_function("div", midnight - F.unix_micros(F.col(ts)), F.lit(MICROS_PER_HOUR))
+def _meet(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """Rows of both sides with the same ``on`` and a common range of days, which becomes their range."""
+    right = right.withColumnsRenamed({"_from": "_from2", "_until": "_until2"})
+    return (
+        left.join(right, on)
+        .where("_from <= _until2 AND _from2 <= _until")
+        .withColumns({"_from": F.greatest("_from", "_from2"), "_until": F.least("_until", "_until2")})
+        .drop("_from2", "_until2")
+    )
 
 
 def daily_candidates(
@@ -112,54 +123,32 @@ def daily_candidates(
 ) -> DataFrame:
     """Candidate rows of every day, with the day in ``as_of``.
 
-    The same plan as the one-day selection with the day as an extra key: each
-    log's daily expansion is referenced once, the move count carries the single
-    movement, and both stop roles share one join with the daily stop rows.
-    Orders are expanded only on the days where they can qualify.
+    The one-day selection on ranges of days: rows join when they share a key
+    and some day. Only what survives every join is repeated for each of its days.
     """
-    # Only single current rows that pass the order tests can be candidates, so
-    # only they are expanded over days; the move test then needs one link.
-    o = single_row_days(orders, first_day, last_day, B.billable_condition()).select(
-        "as_of", "id", "shipper_stop_id", "consignee_stop_id"
-    )
-    l = daily_versions(links, first_day, last_day).select("as_of", "order_id", "movement_id")
-    s = daily_versions(stops, first_day, last_day).select(
-        "as_of", F.col("id").alias("_stop_id"), "actual_departure"
-    )
-    m = daily_versions(movements, first_day, last_day).select("as_of", "id", "brokerage_status")
-
-    link_moves = l.where(F.col("order_id").isNotNull()).groupBy("as_of", F.col("order_id").alias("id")).agg(
-        F.count("movement_id").alias("_moves"), F.max("movement_id").alias("movement_id")
-    )
-    single = (
-        o.join(link_moves, ["as_of", "id"])
-        .where(F.col("_moves") == 1)
-        .select("as_of", "id", "shipper_stop_id", "consignee_stop_id", "movement_id")
-    )
-    role = F.explode(F.array(
-        F.struct(F.lit(True).alias("_shipper"), F.col("shipper_stop_id").alias("_stop_id")),
-        F.struct(F.lit(False).alias("_shipper"), F.col("consignee_stop_id").alias("_stop_id")),
-    ))
-    roles = single.select("as_of", "id", "movement_id", role.alias("_role")).select(
-        "as_of", "id", "movement_id", "_role._shipper", "_role._stop_id"
+    o = single_row_ranges(orders, first_day, last_day, B.billable_condition()).select(
+        "id", "shipper_stop_id", "consignee_stop_id", "_from", "_until"
     )
-    matched = roles.join(s, ["as_of", "_stop_id"]).withColumn(
-        "_shipper_rows",
-        F.count(F.when(F.col("_shipper"), F.lit(1))).over(Window.partitionBy("as_of", "id")),
+    moved = _meet(o, single_moves(current_ranges(links, first_day, last_day)), "id")
+    delivered = B.filter_delivered_movements(current_ranges(movements, first_day, last_day)).select(
+        F.col("id").alias("movement_id"), "_from", "_until"
     )
-    consignees = (
-        matched.where(~F.col("_shipper") & (F.col("_shipper_rows") > 0))
+    s = current_ranges(stops, first_day, last_day)
+    consignees = s.select(F.col("id").alias("consignee_stop_id"), "actual_departure", "_from", "_until")
+    shippers = s.select(F.col("id").alias("shipper_stop_id"), "_from", "_until")
+    found = _meet(_meet(_meet(moved, delivered, "movement_id"), consignees, "consignee_stop_id"), shippers, "shipper_stop_id")
+    return (
+        found.withColumn("as_of", F.explode(F.sequence("_from", "_until")))
         .where(_hours_to_day("actual_departure") >= min_hours)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_shipper_rows").cast("int"))))
-    )
-    delivered = B.filter_delivered_movements(m).select(
-        "as_of", F.col("id").alias("movement_id")
-    )
-    return consignees.join(delivered, ["as_of", "movement_id"]).select(
-        "as_of", F.col("id").alias("order_id")
+        .select("as_of", F.col("id").alias("order_id"))
     )
 
 
+def _hours_to_day(ts: str) -> Column:
+    midnight = F.unix_date(F.col("as_of")).cast("bigint") * F.lit(MICROS_PER_DAY)
+    return F.call_function("div", midnight - F.unix_micros(F.col(ts)), F.lit(MICROS_PER_HOUR))
+
+
 def daily_billable_backfill(
     spark: SparkSession,
     orders: DataFrame,

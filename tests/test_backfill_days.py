@@ -1,4 +1,4 @@
-"""Daily expansions of a change log against a day-by-day replay in plain Python."""
+"""Daily states of a change log against a day-by-day replay in plain Python."""
 
 from __future__ import annotations
 
@@ -56,17 +56,20 @@ def _log(spark):
     return spark.createDataFrame(ROWS, "id string, transact_id long, commit_ts timestamp, payload string")
 
 
-def test_daily_versions_match_replay(spark):
-    got = backfill.daily_versions(_log(spark), FIRST, LAST).select("as_of", "id", "transact_id", "payload")
+def _each_day(ranges):
+    days = F.explode(F.sequence("_from", "_until")).alias("as_of")
+    return ranges.select(days, "id", "transact_id", "payload")
+
+
+def test_current_ranges_match_replay(spark):
+    got = _each_day(backfill.current_ranges(_log(spark), FIRST, LAST))
     expected = Counter((d, r[0], r[1], r[3]) for d in _days() for r in _current(d))
     assert Counter(tuple(r) for r in got.collect()) == expected
 
 
-def test_single_row_days_match_replay(spark):
+def test_single_row_ranges_match_replay(spark):
     keep = F.col("payload") != "q"
-    got = backfill.single_row_days(_log(spark), FIRST, LAST, keep).select(
-        "as_of", "id", "transact_id", "payload"
-    )
+    got = _each_day(backfill.single_row_ranges(_log(spark), FIRST, LAST, keep))
     expected = Counter()
     for d in _days():
         by_id = {}
@@ -76,3 +79,19 @@ def test_single_row_days_match_replay(spark):
             if len(rows) == 1 and rows[0][3] != "q":
                 expected[(d, rows[0][0], rows[0][1], rows[0][3])] += 1
     assert Counter(tuple(r) for r in got.collect()) == expected
+
+
+def test_single_moves_match_counting_each_day(spark):
+    # Made-up links: two that overlap, one that replaces another on the same day, one without a movement.
+    links = [("o", "m1", 2, 5), ("o", "m2", 4, 8), ("o", "m3", 9, 10), ("p", None, 2, 9), ("p", "m1", 3, 3), (None, "m9", 2, 4),
+             ("q", "m4", 2, 6), ("q", "m4", 2, 6)]
+    rows = [(o, m, dt.date(2024, 1, a), dt.date(2024, 1, b)) for o, m, a, b in links]
+    found = backfill.single_moves(spark.createDataFrame(rows, "order_id string, movement_id string, _from date, _until date"))
+    got = Counter((r.id, r.movement_id, d) for r in found.collect() for d in range(r._from.day, r._until.day + 1))
+    expected = Counter()
+    for order in ("o", "p", "q"):
+        for day in range(1, 13):
+            on = [m for o, m, a, b in links if o == order and m and a <= day <= b]
+            if len(on) == 1:
+                expected[order, on[0], day] += 1
+    assert got == expected

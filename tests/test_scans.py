@@ -8,27 +8,26 @@ from pyspark.sql import functions as F
 
 from billwright import jobs
 from billwright.operators import quality, scans
-from billwright.plans import backfill
 from oracle import assert_same_bag
 
 
-@pytest.mark.parametrize("block_rows", [1, 2, 3, 1000])
-def test_min_over_higher_matches_window(spark, block_rows):
+@pytest.mark.parametrize("bits", [(), (1,), (2, 3), (1, 2, 1), scans.BLOCK_BITS])
+def test_min_over_higher_matches_window(spark, bits):
     # Made-up versions for the test: one key with many versions and gaps, a few small keys.
     rows = [("hot", v * 7 + (v % 3), 1000 - v * 13 % 97) for v in range(60)]
     rows += [("a", 1, 5), ("a", 2, None), ("a", 9, 3), ("b", 4, 8)]
     df = spark.createDataFrame(rows, "k string, v long, x long")
-    got = scans.min_over_higher(df, "k", "v", "x", "m", block_rows)
+    got = scans.min_over_higher(df, "k", "v", "x", "m", bits)
     w = Window.partitionBy("k").orderBy(F.col("v").desc()).rangeBetween(Window.unboundedPreceding, -1)
     expected = df.withColumn("m", F.min("x").over(w))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 
-@pytest.mark.parametrize("block_rows", [1, 2, 5, 1000])
-def test_previous_value_matches_lag(spark, block_rows):
+@pytest.mark.parametrize("bits", [(), (1,), (2, 3), (1, 2, 1), scans.BLOCK_BITS])
+def test_previous_value_matches_lag(spark, bits):
     rows = [("hot", v * 3, ["A", "B", None][v % 3]) for v in range(40)] + [("c", 5, "Z")]
     df = spark.createDataFrame(rows, "k string, v long, s string")
-    got = scans.previous_value(df, "k", "v", "s", "p", block_rows)
+    got = scans.previous_value(df, "k", "v", "s", "p", bits)
     w = Window.partitionBy("k").orderBy("v")
     expected = df.withColumn("p", F.lag("s").over(w)).withColumn("_is_first", F.row_number().over(w) == 1)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
@@ -41,25 +40,11 @@ def test_late_arrivals_with_tiny_blocks(spark, roots, scale):
     logs = {t: jobs._log(spark, root, t) for t in quality.LOG_NAMES}
     from billwright.sources.tables import union_logs
 
-    got = union_logs(logs, lambda df: quality.late_arrivals(df, listing, block_rows=2))
+    got = union_logs(logs, lambda df: quality.late_arrivals(df, listing, bits=(1, 2)))
     assert_same_bag(got, root, quality.LATE_ARRIVING_CHANGES_SQL)
 
 
 def test_status_history_with_tiny_blocks(spark, roots):
     root = roots["odd"]
-    got = quality.status_history(jobs._log(spark, root, "order_changes"), block_rows=2)
+    got = quality.status_history(jobs._log(spark, root, "order_changes"), bits=(1, 2))
     assert_same_bag(got, root, quality.ORDER_STATUS_HISTORY_SQL)
-
-
-def test_backfill_with_tiny_blocks(spark, roots):
-    root = roots["sf0.001"]
-    import datetime as dt
-
-    logs = [jobs._log(spark, root, t) for t in quality.LOG_NAMES]
-    first, last = dt.date(2026, 9, 2), dt.date(2026, 12, 1)
-    small = backfill.daily_candidates(*logs, first, last)
-    orders_tiny = backfill.daily_versions(logs[0], first, last, block_rows=2)
-    orders_plain = backfill.daily_versions(logs[0], first, last)
-    assert orders_tiny.exceptAll(orders_plain).count() == 0
-    assert orders_plain.exceptAll(orders_tiny).count() == 0
-    assert small.count() >= 0
