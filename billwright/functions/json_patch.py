@@ -1,14 +1,17 @@
 """Patching one top-level member of JSON documents, as a native column expression.
 
-The document is parsed into a ``map<string, variant>``: variant values keep
-their JSON type (numbers stay numbers, nested objects and arrays stay nested),
-so setting one member leaves every other value exactly as it was. Text that is
-not one JSON object (an array, a scalar, an empty or truncated string) yields
-NULL. Member order and spacing of the output are not preserved.
+The document is parsed into a ``map<string, variant>``, which tells the JSON type
+of every member. Strings are written from it. All other values are written from
+a second parse that keeps them as text, because a variant rounds numbers of more
+than 38 digits. Text that is not one JSON object (an array, a scalar, an empty or
+truncated string) yields NULL. Member order and spacing of the output are not
+preserved; of members that share a name the last one counts.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,11 +22,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _trimmed(doc: Column | str) -> Column:
+    return F.regexp_replace(_col(doc), WHITESPACE, "")
+
+
 def json_object(doc: Column | str) -> Column:
     """The document as ``map<string, variant>``; NULL unless it is one JSON object."""
-    trimmed = F.regexp_replace(_col(doc), WHITESPACE, "")
     # Inside an array with an end mark, text after the object breaks the array or adds elements.
-    parts = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(',"end"]'))).try_cast("array<variant>")
+    parts = F.try_parse_json(F.concat(F.lit("["), _trimmed(doc), F.lit(',"end"]'))).try_cast("array<variant>")
     return F.when(F.size(parts) == 2, F.get(parts, F.lit(0)).try_cast("map<string,variant>"))
 
 
@@ -39,6 +45,18 @@ def patch_json_flag(doc: Column | str, field: str = "ready_to_bill", value: str
     one JSON object.
     """
     members = json_object(doc)
-    others = F.map_filter(members, lambda k, _: k != F.lit(field))
-    patched = F.map_concat(others, F.create_map(F.lit(field), F.parse_json(F.lit(value))))
-    return F.when(members.isNotNull(), F.to_json(patched))
+    texts = F.map_entries(F.from_json(_trimmed(doc), "map<string,string>"))
+
+    def member(entry: Column) -> Column:
+        name, typed = entry["key"], entry["value"]
+        text = F.element_at(F.filter(texts, lambda t: t["key"] == name), -1)["value"]
+        whole = F.to_json(F.create_map(name, typed))
+        bare = F.to_json(F.create_map(name, F.lit(0)))
+        is_text = F.schema_of_variant(typed) == "STRING"
+        return F.when(is_text | text.isNull(), F.substring(whole, F.lit(2), F.length(whole) - 2)).otherwise(
+            F.concat(F.substring(bare, F.lit(2), F.length(bare) - 3), text))
+
+    others = F.filter(F.map_entries(members), lambda entry: entry["key"] != F.lit(field))
+    flag = F.lit(f"{json.dumps(field)}:{value}")
+    patched = F.concat(F.lit("{"), F.array_join(F.concat(F.transform(others, member), F.array(flag)), ","), F.lit("}"))
+    return F.when(members.isNotNull(), patched)

@@ -461,9 +461,12 @@ def read_candidate_records(
 
 def billing_run(
     spark: SparkSession, root: str, now: dt.datetime | str = DEFAULT_NOW, min_hours: int = MIN_HOURS,
-    out: str | None = None,
+    out: str | None = None, staged: str | None = None,
 ) -> DataFrame:
-    """One scheduled billing run; returns the audit table after it."""
+    """One scheduled billing run; returns the audit table after it.
+
+    ``staged`` is the folder of staged tables that all runs share; without it the run stages into a new folder.
+    """
     documents = _documents(spark, root)
     result = RUN.run_billing(
         spark,
@@ -473,6 +476,7 @@ def billing_run(
         _audit(spark, root),
         W.recorded_service("put_status"),
         out or work_dir(spark, "billing_run"),
+        staged or work_dir(spark, "staged"),
         now,
         min_hours,
     )
@@ -527,7 +531,7 @@ def merge_order_changes_into_snapshot(
     store_root = out or work_dir(spark, "order_snapshot")
     orders = _log(spark, root, "order_changes")
     cut_col = instant_lit(cut)
-    SNAP.build(spark, store_root, orders.where(F.col("commit_ts") < cut_col), "initial")
+    SNAP.add(spark, store_root, orders.where(F.col("commit_ts") < cut_col), "initial")
     batch_id = f"commit_ts>={TC.as_instant(cut).isoformat()}"
     return SNAP.merge(spark, store_root, orders.where(F.col("commit_ts") >= cut_col), batch_id)
 
@@ -636,4 +640,5 @@ def rejection_risk_model(
         _attempts(spark, root),
         _documents(spark, root),
         _log(spark, root, "order_changes"),
+        as_of,
     )

@@ -5,28 +5,32 @@ rejected when its HTTP code is not 200. Features describe what was known when
 the call was made: the order's earlier calls (how many, how many rejected,
 whether the last one was rejected), the service document (size, whether it is a
 JSON object, how its ready_to_bill member is typed) and the order's captured
-state (mode, charge, number of captured versions). A logistic regression from
-Spark ML is trained on the executors; scoring uses each candidate's full call
-history as of now.
+state at that time (mode, charge, number of versions committed before the call).
+A logistic regression from Spark ML is trained on the executors. A candidate is
+scored as if it were called at the given moment. Service documents have no
+history, so their features are those of today.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.functions.json_patch import json_object
+from billwright.functions.timecols import as_date, instant_lit
 from billwright.operators.audit import distinct_attempts
-from billwright.operators.snapshot import latest_rows
+from billwright.operators.snapshot import valid_versions
 
 HISTORY_FEATURES = ["prior_attempts", "prior_rejections", "last_rejected", "hours_since_last"]
 DOCUMENT_FEATURES = ["doc_chars", "doc_is_object", "flag_absent", "flag_is_bool", "doc_found"]
-ORDER_FEATURES = ["mode_truckload", "charge", "charge_positive", "versions", "tied_rows"]
+ORDER_FEATURES = ["mode_truckload", "charge", "charge_positive", "versions"]
 FEATURES = HISTORY_FEATURES + DOCUMENT_FEATURES + ORDER_FEATURES
 
 
@@ -47,22 +51,27 @@ def document_features(documents: DataFrame) -> DataFrame:
     )
 
 
-def order_features(orders: DataFrame) -> DataFrame:
-    current = latest_rows(orders).groupBy(F.col("id").alias("order_id")).agg(
-        F.max(F.col("order_mode") == "T").alias("_truckload"),
-        F.max("total_charge").alias("_charge"),
-        F.count(F.lit(1)).alias("_tied"),
+def order_features(calls: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each (order_id, attempted_at) of ``calls`` with the order as it stood then.
+
+    Only versions committed before the call count. Tied newest rows give the larger values.
+    """
+    versions = orders.where(valid_versions(orders)).select(
+        F.col("id").alias("order_id"), "commit_ts",
+        F.struct("transact_id", (F.col("order_mode") == "T").alias("truckload"), "total_charge").alias("_row"),
     )
-    versions = orders.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("order_id")).agg(
-        F.count(F.lit(1)).alias("_versions")
+    seen = calls.select("order_id", "attempted_at").distinct().join(versions, "order_id").where(
+        F.col("commit_ts") < F.col("attempted_at")
     )
-    return current.join(versions, "order_id", "left").select(
+    return seen.groupBy("order_id", "attempted_at").agg(
+        F.max("_row").alias("_now"), F.count(F.lit(1)).alias("_versions")
+    ).select(
         "order_id",
-        _double(F.col("_truckload")).alias("mode_truckload"),
-        _double(F.col("_charge")).alias("charge"),
-        _double(F.col("_charge") > 0).alias("charge_positive"),
+        "attempted_at",
+        _double(F.col("_now.truckload")).alias("mode_truckload"),
+        _double(F.col("_now.total_charge")).alias("charge"),
+        _double(F.col("_now.total_charge") > 0).alias("charge_positive"),
         _double(F.col("_versions")).alias("versions"),
-        _double(F.col("_tied")).alias("tied_rows"),
     )
 
 
@@ -86,26 +95,27 @@ def attempt_examples(attempts: DataFrame) -> DataFrame:
     )
 
 
-def history_now(attempts: DataFrame) -> DataFrame:
-    """Each order's full call history, as features for its next call."""
-    answered = distinct_attempts(attempts).where(F.col("http_status").isNotNull())
+def history_at(ids: DataFrame, attempts: DataFrame, now: Column) -> DataFrame:
+    """Each order of ``ids`` with its call history before ``now``, as features of a call made then."""
+    answered = distinct_attempts(attempts).where(F.col("http_status").isNotNull() & (F.col("attempted_at") < now))
     newest = answered.groupBy("order_id").agg(
         F.count(F.lit(1)).cast("double").alias("prior_attempts"),
         F.count(F.when(F.col("http_status") != 200, 1)).cast("double").alias("prior_rejections"),
         F.max(F.struct("attempted_at", "attempt_id", "http_status")).alias("_last"),
     )
-    return newest.select(
+    return ids.join(newest, "order_id", "left").select(
         "order_id",
-        "prior_attempts",
-        "prior_rejections",
+        now.alias("attempted_at"),
+        _double(F.col("prior_attempts")).alias("prior_attempts"),
+        _double(F.col("prior_rejections")).alias("prior_rejections"),
         _double(F.col("_last.http_status") != 200).alias("last_rejected"),
-        F.lit(0.0).alias("hours_since_last"),
+        _double((F.unix_seconds(now) - F.unix_seconds("_last.attempted_at")) / 3600.0).alias("hours_since_last"),
     )
 
 
-def _with_features(base: DataFrame, documents: DataFrame, orders: DataFrame) -> DataFrame:
-    joined = base.join(document_features(documents), "order_id", "left").join(
-        order_features(orders), "order_id", "left"
+def _with_features(calls: DataFrame, documents: DataFrame, orders: DataFrame) -> DataFrame:
+    joined = calls.join(document_features(documents), "order_id", "left").join(
+        order_features(calls, orders), ["order_id", "attempted_at"], "left"
     )
     return joined.fillna(0.0, subset=FEATURES)
 
@@ -137,14 +147,16 @@ def risk_of(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 def score_candidates(
     candidates: DataFrame, attempts: DataFrame, documents: DataFrame, orders: DataFrame,
-    model: PipelineModel | None = None,
+    as_of: dt.date | str, model: PipelineModel | None = None,
 ) -> DataFrame:
-    """Rejection risk of each distinct candidate order, from a model trained on all answered calls."""
-    model = model or fit(training_set(attempts, documents, orders))
-    ids = candidates.select("order_id").distinct()
-    history = history_now(attempts)
-    base = ids.join(history, "order_id", "left").fillna(0.0, subset=HISTORY_FEATURES)
-    scored = risk_of(model, _with_features(base, documents, orders))
+    """Rejection risk of each distinct candidate order when called at midnight UTC of ``as_of``.
+
+    Without a ``model``, one is trained on all calls answered before then.
+    """
+    now = instant_lit(dt.datetime.combine(as_date(as_of), dt.time(), dt.timezone.utc))
+    model = model or fit(training_set(attempts.where(F.col("attempted_at") < now), documents, orders))
+    calls = history_at(candidates.select("order_id").distinct(), attempts, now)
+    scored = risk_of(model, _with_features(calls, documents, orders))
     return scored.select(
         "order_id",
         "rejection_risk",

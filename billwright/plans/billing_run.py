@@ -6,8 +6,9 @@
 4. Flag each distinct candidate order through the order service (errors table).
 5. Fold every non-error outcome into the audit table, written as a new version.
 
-Every output goes to the run folder ``run_dir``; rerunning with the same folder
-reuses the stored outcomes instead of calling the service again.
+Staged rows go to ``staged_dir``, which all runs share. Every other output goes to
+the run folder ``run_dir``; rerunning with the same folder reuses the stored
+outcomes instead of staging or calling the service again.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ def run_billing(
     audit: DataFrame,
     client_factory: Callable[[], OrderService],
     run_dir: str,
+    staged_dir: str,
     now: dt.datetime | str,
     min_hours: int = 48,
     lookback_hours: int = 5,
@@ -46,10 +48,10 @@ def run_billing(
     """
     base = run_dir.rstrip("/")
     as_of = as_date(as_instant(now))
-    staged_report = store.write_once(
-        staging.stage_recent(spark, logs, listing, f"{base}/staged", now, lookback_hours),
-        f"{base}/staged_files",
-    )
+    if not store.done(spark, f"{base}/staged_files"):
+        report = staging.stage_recent(spark, logs, listing, staged_dir, now, lookback_hours)
+        store.write_once(report, f"{base}/staged_files")
+    staged_report = store.read_once(spark, f"{base}/staged_files")
     candidates = ready_to_bill(
         logs["order_changes"], logs["stop_changes"], logs["movement_order_changes"],
         logs["movement_changes"], as_of, min_hours,

@@ -13,7 +13,8 @@ import datetime as dt
 import hashlib
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -53,7 +54,8 @@ def committed(spark, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
 
 
-def _subfolders(spark, path: str) -> list[str]:
+def subfolders(spark, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted; none when it does not exist."""
     if not exists(spark, path):
         return []
     fs, hpath = _fs(spark, path)
@@ -68,7 +70,7 @@ def _attempt_name() -> str:
 def committed_attempt(spark, path: str) -> str | None:
     """Location of the first committed attempt under ``path``; None when there is none."""
     base = path.rstrip("/")
-    for name in _subfolders(spark, base):
+    for name in subfolders(spark, base):
         if name.startswith(ATTEMPT_PREFIX) and committed(spark, f"{base}/{name}"):
             return f"{base}/{name}"
     return None
@@ -137,47 +139,42 @@ class VersionedTable:
     def tag(batch_id: str) -> str:
         return hashlib.sha256(batch_id.encode("utf-8")).hexdigest()[:16]
 
+    def _newest_first(self) -> Iterator[tuple[int, str, str]]:
+        """Committed versions as (number, tag, attempt), one per number, found as they are asked for."""
+        names = [m.groups() for m in map(self._NAME.match, subfolders(self.spark, self.root)) if m]
+        for number, attempts in groupby(sorted(names, key=lambda n: (-int(n[0]), n[1:])), key=lambda n: n[0]):
+            for _, tag, attempt in attempts:
+                if committed(self.spark, self.path(int(number), tag, attempt)):
+                    yield int(number), tag, attempt
+                    break
+
     def versions(self) -> list[tuple[int, str, str]]:
-        """Committed versions as (number, tag, attempt), one per number, oldest first."""
-        found: dict[int, tuple[int, str, str]] = {}
-        for name in _subfolders(self.spark, self.root):
-            match = self._NAME.match(name)
-            if match and committed(self.spark, f"{self.root}/{name}"):
-                number = int(match.group(1))
-                found.setdefault(number, (number, match.group(2), match.group(3)))
-        return [found[n] for n in sorted(found)]
+        """All committed versions, oldest first."""
+        return list(self._newest_first())[::-1]
 
     def path(self, number: int, tag: str, attempt: str) -> str:
         return f"{self.root}/v={number:09d}_{tag}_{attempt}"
 
-    def applied(self, batch_id: str) -> bool:
-        return any(t == self.tag(batch_id) for _, t, _ in self.versions())
+    def _applied(self, batch_id: str) -> tuple[int, str, str] | None:
+        return next((v for v in self._newest_first() if v[1] == self.tag(batch_id)), None)
 
-    def _read(self, version: tuple[int, str, str], schema=None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(*version))
+    def applied(self, batch_id: str) -> bool:
+        named = any(f"_{self.tag(batch_id)}_" in name for name in subfolders(self.spark, self.root))
+        return named and self._applied(batch_id) is not None
 
     def current(self, schema=None) -> DataFrame | None:
-        versions = self.versions()
-        return self._read(versions[-1], schema) if versions else None
-
-    def before(self, batch_id: str, schema=None) -> DataFrame | None:
-        """The table as it was before ``batch_id`` was applied (the current one if it was not)."""
-        versions = self.versions()
-        tag = self.tag(batch_id)
-        for i, version in enumerate(versions):
-            if version[1] == tag:
-                return self._read(versions[i - 1], schema) if i > 0 else None
-        return self._read(versions[-1], schema) if versions else None
+        newest = next(self._newest_first(), None)
+        if newest is None:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(*newest))
 
     def commit(self, df: DataFrame, batch_id: str) -> DataFrame:
         """Store ``df`` as the next version for ``batch_id`` (skipped if already applied)."""
-        tag = self.tag(batch_id)
-        versions = self.versions()
-        for version in versions:
-            if version[1] == tag:
-                return self.spark.read.schema(df.schema).parquet(self.path(*version))
-        number = versions[-1][0] + 1 if versions else 0
-        target = self.path(number, tag, uuid.uuid4().hex[:12])
+        if self.applied(batch_id):
+            return self.spark.read.schema(df.schema).parquet(self.path(*self._applied(batch_id)))
+        newest = next(self._newest_first(), None)
+        number = newest[0] + 1 if newest else 0
+        target = self.path(number, self.tag(batch_id), uuid.uuid4().hex[:12])
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.schema(df.schema).parquet(target)

@@ -1,11 +1,10 @@
 """Tables kept up to date from change streams with ``foreachBatch``.
 
-Each micro-batch is folded into a ``VersionedTable`` whose new version is
-tagged with the query's checkpoint and epoch. Spark replays an epoch after a
-failure; the tag makes that replay a no-op once its version has committed, so
-the tables see every batch exactly once even though the batch function runs
-at least once. The streaming checkpoint holds the consumed offsets; the stored
-tables hold the state.
+Spark replays an epoch after a failure, so the batch function runs at least
+once. Everything a batch stores is written once under the query's checkpoint and
+epoch, which makes a replay add nothing. Snapshots, candidates and outcomes are
+stored as each batch's own newest rows; only the small hourly counts are stored
+whole. The streaming checkpoint holds the consumed offsets.
 """
 
 from __future__ import annotations
@@ -18,18 +17,20 @@ from pyspark.sql import functions as F
 
 from billwright import schemas
 from billwright.functions.timecols import utc_hour
-from billwright.operators.audit import latest_outcomes
+from billwright.operators.audit import latest_outcomes, upsert_audit
+from billwright.operators.snapshot import latest_rows
 from billwright.plans import snapshot_store
 from billwright.plans.ready_to_bill import Snapshots, ready_to_bill_from_snapshots
+from billwright.sources import store
 from billwright.sources.store import VersionedTable
-from billwright.streaming.sources import change_stream, run_available, tagged_union
+from billwright.streaming.sources import FILES_PER_BATCH, change_stream, run_available, tagged_union
 
 
 def _run_batches(
-    stream: DataFrame, checkpoint: str, name: str, handle: Callable[[DataFrame, str], None]
+    stream: DataFrame, checkpoint: str, name: str, handle: Callable[[DataFrame, int, str], None]
 ) -> None:
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        handle(batch, f"{checkpoint}#{epoch_id}")
+        handle(batch, epoch_id, f"{checkpoint}#{epoch_id}")
 
     query = (
         stream.writeStream.foreachBatch(on_batch)
@@ -49,35 +50,35 @@ def maintain_snapshot(
 ) -> DataFrame:
     """Keep the rows at each id's highest version seen so far; returns the stored snapshot."""
 
-    def handle(batch: DataFrame, batch_id: str) -> None:
-        snapshot_store.merge(spark, snapshot_root, batch, batch_id)
+    def handle(batch: DataFrame, epoch: int, batch_id: str) -> None:
+        snapshot_store.add(spark, snapshot_root, batch, batch_id)
 
     _run_batches(stream, checkpoint, name, handle)
-    return snapshot_store.read_current(spark, snapshot_root)
+    return snapshot_store.read_current(spark, snapshot_root, stream.schema)
 
 
 # ---------------------------------------------------------------- candidates
 
 
-def touched_orders(batch: dict[str, DataFrame], before: Snapshots, after: Snapshots) -> DataFrame:
+def touched_orders(batch: dict[str, DataFrame], stored: Snapshots) -> DataFrame:
     """Order ids whose candidate rows a batch of change rows can change.
 
     The selection for an order reads only its own rows, its links, the
     movements of those links and its two stops. So a batch touches: the orders
     it changes; the old and new order of every link it changes; the orders
     linked to a movement it changes; the orders that name a stop it changes.
+    ``stored`` holds all stored rows, replaced ones too, so no old link is missed.
     """
     link_ids = batch["movement_order_changes"].select("id").distinct()
     moved = batch["movement_changes"].select(F.col("id").alias("movement_id")).distinct()
     stop_ids = batch["stop_changes"].select("id").distinct()
     parts = [
         batch["order_changes"].select("id"),
-        before.links.join(link_ids, "id", "left_semi").select(F.col("order_id").alias("id")),
-        after.links.join(link_ids, "id", "left_semi").select(F.col("order_id").alias("id")),
-        after.links.join(moved, "movement_id", "left_semi").select(F.col("order_id").alias("id")),
-        after.orders.join(stop_ids.withColumnRenamed("id", "shipper_stop_id"), "shipper_stop_id", "left_semi")
+        stored.links.join(link_ids, "id", "left_semi").select(F.col("order_id").alias("id")),
+        stored.links.join(moved, "movement_id", "left_semi").select(F.col("order_id").alias("id")),
+        stored.orders.join(stop_ids.withColumnRenamed("id", "shipper_stop_id"), "shipper_stop_id", "left_semi")
         .select("id"),
-        after.orders.join(stop_ids.withColumnRenamed("id", "consignee_stop_id"), "consignee_stop_id", "left_semi")
+        stored.orders.join(stop_ids.withColumnRenamed("id", "consignee_stop_id"), "consignee_stop_id", "left_semi")
         .select("id"),
     ]
     out = parts[0]
@@ -86,20 +87,29 @@ def touched_orders(batch: dict[str, DataFrame], before: Snapshots, after: Snapsh
     return out.where(F.col("id").isNotNull()).distinct()
 
 
-def restrict(snaps: Snapshots, orders: DataFrame) -> Snapshots:
-    """The current rows the selection reads for the order ids in ``orders`` (column ``id``)."""
-    mine = snaps.orders.join(orders, "id", "left_semi")
-    links = snaps.links.join(orders.withColumnRenamed("id", "order_id"), "order_id", "left_semi")
-    named = mine.select(F.explode(F.array("shipper_stop_id", "consignee_stop_id")).alias("id"))
-    movements = links.select(F.col("movement_id").alias("id"))
+def current_of(stored: Snapshots, orders: DataFrame) -> Snapshots:
+    """The current rows the selection reads for the order ids in ``orders`` (column ``id``).
+
+    Stored rows are narrowed by their own ids before they are ranked, so a link
+    that has moved to another order does not come back.
+    """
+    def newest(rows: DataFrame, ids: DataFrame) -> DataFrame:
+        return latest_rows(rows.join(ids.where(F.col("id").isNotNull()).distinct(), "id", "left_semi"))
+
+    mine = newest(stored.orders, orders)
+    linked = stored.links.join(orders.withColumnRenamed("id", "order_id"), "order_id", "left_semi")
+    links = newest(stored.links, linked.select("id"))
     return Snapshots(
         mine,
-        snaps.stops.join(named.where(F.col("id").isNotNull()).distinct(), "id", "left_semi"),
+        newest(stored.stops, mine.select(F.explode(F.array("shipper_stop_id", "consignee_stop_id")).alias("id"))),
         links,
-        snaps.movements.join(movements.where(F.col("id").isNotNull()).distinct(), "id", "left_semi"),
+        newest(stored.movements, links.select(F.col("movement_id").alias("id"))),
     )
 
 
+CANDIDATE_STATE = "order_id string, batch bigint, candidate {}"
+
+
 def maintain_candidates(
     spark: SparkSession,
     streams: dict[str, DataFrame],
@@ -108,27 +118,20 @@ def maintain_candidates(
     as_of: dt.date | str,
     min_hours: int = 48,
 ) -> DataFrame:
-    """After each micro-batch, replace the candidate table with the selection over all rows so far.
+    """After each micro-batch, bring the candidates up to date with all rows so far.
 
-    The four log streams run as one query; each batch updates the snapshot of
-    every log it touches. Candidates are then recomputed only for the orders
-    the batch can affect, from the snapshot rows those orders read, and every
-    other order keeps its stored candidate rows. A replayed batch compares the
-    snapshots around its own version, so it finds the same orders again.
+    The four log streams run as one query. A batch adds its newest rows to the
+    stored snapshot of every log and recomputes the candidates of the orders it
+    can affect. Those orders' rows are stored with the number of the batch; an
+    order that is no candidate gets one row that says so. The rows of an order's
+    last batch are its candidates.
     """
     union = tagged_union(streams)
     logs = list(streams)
+    root = f"{state_root}/candidates"
+    state = CANDIDATE_STATE.format(schemas.CANDIDATES.simpleString())
 
-    def table(log: str) -> VersionedTable:
-        return VersionedTable(spark, f"{state_root}/{log}")
-
-    def or_empty(df: DataFrame | None, schema) -> DataFrame:
-        return df if df is not None else spark.createDataFrame([], schema)
-
-    def handle(batch: DataFrame, batch_id: str) -> None:
-        candidates = VersionedTable(spark, f"{state_root}/candidates")
-        if candidates.applied(batch_id):
-            return
+    def handle(batch: DataFrame, epoch: int, batch_id: str) -> None:
         batch = batch.persist()
         try:
             rows = {
@@ -136,76 +139,47 @@ def maintain_candidates(
                 for log in logs
             }
             for log in logs:
-                snapshot_store.merge(spark, f"{state_root}/{log}", rows[log], batch_id)
-            before = Snapshots(*(or_empty(table(log).before(batch_id, schemas.CHANGE_LOGS[log]),
-                                          schemas.CHANGE_LOGS[log]) for log in logs))
-            after = Snapshots(*(or_empty(table(log).current(schemas.CHANGE_LOGS[log]),
-                                         schemas.CHANGE_LOGS[log]) for log in logs))
-            touched = touched_orders(rows, before, after).checkpoint()
+                snapshot_store.add(spark, f"{state_root}/{log}", rows[log], batch_id)
+            stored = Snapshots(*(
+                snapshot_store.stored_rows(spark, f"{state_root}/{log}", schemas.CHANGE_LOGS[log]) for log in logs
+            ))
+            touched = touched_orders(rows, stored).checkpoint()
         finally:
             batch.unpersist()
-        fresh = ready_to_bill_from_snapshots(restrict(after, touched), as_of, min_hours)
-        stored = or_empty(candidates.current(schemas.CANDIDATES), schemas.CANDIDATES)
-        kept = stored.join(touched.withColumnRenamed("id", "order_id"), "order_id", "left_anti")
-        candidates.commit(kept.unionByName(fresh), batch_id)
+        fresh = ready_to_bill_from_snapshots(current_of(stored, touched), as_of, min_hours)
+        fresh = fresh.select(F.col("order_id").alias("id"), F.struct(*schemas.CANDIDATES.names).alias("candidate"))
+        outcome = touched.join(fresh, "id", "left").select(
+            F.col("id").alias("order_id"), F.lit(epoch).cast("bigint").alias("batch"), "candidate")
+        snapshot_store.add_rows(spark, root, outcome, batch_id)
 
     _run_batches(union, checkpoint, "stream_ready_to_bill", handle)
-    return VersionedTable(spark, f"{state_root}/candidates").current(schemas.CANDIDATES)
+    current = snapshot_store.read_current(spark, root, state, ["order_id"], "batch")
+    return current.where(F.col("candidate").isNotNull()).select("candidate.*")
 
 
 # ---------------------------------------------------------------- audit
 
 
-AUDIT_STATE = "order_id string, ready_to_bill int, status string, attempted_at timestamp, attempt_id bigint"
-
-
-def fold_outcomes(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Replace each order's stored row by the batch's newest attempt unless the stored one is later."""
-    new = latest_outcomes(batch).select(
-        "order_id", "ready_to_bill", "status", "attempted_at", "attempt_id"
-    )
-    old = stored.select(
-        "order_id",
-        *[F.col(c).alias(f"_old_{c}") for c in ("ready_to_bill", "status", "attempted_at", "attempt_id")],
-    )
-    joined = new.join(old, "order_id", "left")
-    keep_old = F.col("_old_attempted_at").isNotNull() & (
-        (F.col("_old_attempted_at") > F.col("attempted_at"))
-        | (
-            (F.col("_old_attempted_at") == F.col("attempted_at"))
-            & (F.col("_old_attempt_id") > F.col("attempt_id"))
-        )
-    )
-    replaced = joined.select(
-        "order_id",
-        *[F.when(keep_old, F.col(f"_old_{c}")).otherwise(F.col(c)).alias(c)
-          for c in ("ready_to_bill", "status", "attempted_at", "attempt_id")],
-    )
-    untouched = stored.join(new.select("order_id"), "order_id", "left_anti")
-    return untouched.unionByName(replaced)
-
-
 def maintain_audit(
     spark: SparkSession, audit: DataFrame, attempts: DataFrame, state_root: str, checkpoint: str
 ) -> DataFrame:
-    """Apply streamed write-back outcomes to the audit table; returns the audit columns."""
-    table = VersionedTable(spark, state_root)
-    if table.current() is None:
-        initial = audit.select(
-            "order_id", "ready_to_bill", "status",
-            F.lit(None).cast("timestamp").alias("attempted_at"),
-            F.lit(None).cast("bigint").alias("attempt_id"),
-        )
-        table.commit(initial, "initial")
-
-    def handle(batch: DataFrame, batch_id: str) -> None:
-        if table.applied(batch_id):
-            return
-        stored = table.current(AUDIT_STATE)
-        table.commit(fold_outcomes(stored, batch), batch_id)
+    """Apply streamed write-back outcomes to the audit table; returns the audit columns.
+
+    The audit table is stored as it was at the first start. Each batch adds its
+    newest answered attempt per order; the newest of all batches replaces the order's row.
+    """
+    start = store.write_once(audit.select("order_id", "ready_to_bill", "status"), f"{state_root}/start")
+
+    def handle(batch: DataFrame, epoch: int, batch_id: str) -> None:
+        newest = latest_outcomes(batch).withColumnRenamed("ready_to_bill", "http_status")
+        snapshot_store.add_rows(spark, f"{state_root}/outcomes", newest.select(*OUTCOMES), batch_id)
 
     _run_batches(attempts, checkpoint, "stream_audit_upsert", handle)
-    return table.current(AUDIT_STATE).select("order_id", "ready_to_bill", "status")
+    schema = attempts.select(*OUTCOMES).schema
+    return upsert_audit(start, latest_outcomes(snapshot_store.stored_rows(spark, f"{state_root}/outcomes", schema)))
+
+
+OUTCOMES = ["order_id", "attempt_id", "attempted_at", "http_status"]
 
 
 # ---------------------------------------------------------------- hourly counts
@@ -283,7 +257,7 @@ def bounded_hourly_counts(
 
 
 def log_streams(
-    spark: SparkSession, sources: dict[str, tuple[str, str | None]], max_files_per_trigger: int = 1
+    spark: SparkSession, sources: dict[str, tuple[str, str | None]], max_files_per_trigger: int = FILES_PER_BATCH
 ) -> dict[str, DataFrame]:
     return {
         table: change_stream(spark, folder, table, glob, max_files_per_trigger)

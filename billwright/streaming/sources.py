@@ -8,13 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from billwright import schemas
 
+FILES_PER_BATCH = 1000
+
 
 def change_stream(
     spark: SparkSession,
     source_dir: str,
     table: str,
     glob: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """New files of one table under ``source_dir`` as a stream (schema never inferred).
 

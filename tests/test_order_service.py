@@ -45,6 +45,7 @@ def test_patch_keeps_types_and_adds_flag(spark):
         '{"id":"007","ready_to_bill":"N","stops":[1,2.5,{"x":null}],"note":"é\\n\\"q\\"\\t"}',
         '  \n{"total": 1.0e3, "big": 12345678901234567890, "flag": false}\t ',
         '{"nested":{"ready_to_bill":1}}',
+        '{"long":%s,"in":{"long":[-%s]},"text":"%s","k\\"ey":null}' % (("1234567" * 7,) * 3),
         "[1, 2]",
         "",
         '{"id": "trunc',

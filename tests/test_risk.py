@@ -35,6 +35,22 @@ def test_history_features_use_only_earlier_calls(spark):
     assert got == [(0.0, 0.0, 0.0, 1.0), (1.0, 1.0, 1.0, 1.0), (2.0, 2.0, 1.0, 0.0)]
 
 
+def test_features_are_those_of_the_moment_of_the_call(spark):
+    # Made-up calls and order versions: one version comes after the first call, one after the scoring time.
+    calls = spark.sql("""SELECT * FROM VALUES (1L, 'A', TIMESTAMP '2026-11-01 00:00:00Z', 400),
+        (2L, 'A', TIMESTAMP '2026-11-03 00:00:00Z', 200) AS t(attempt_id, order_id, attempted_at, http_status)""")
+    orders = spark.sql("""SELECT * FROM VALUES ('A', 1L, TIMESTAMP '2026-10-01 00:00:00Z', 'T', 10.0),
+        ('A', 2L, TIMESTAMP '2026-11-02 00:00:00Z', 'L', 20.0), ('A', 3L, TIMESTAMP '2026-11-20 00:00:00Z', 'T', 30.0)
+        AS t(id, transact_id, commit_ts, order_mode, total_charge)""")
+    got = {r.attempted_at.day: (r.charge, r.versions) for r in risk.order_features(calls, orders).collect()}
+    assert got == {1: (10.0, 1.0), 3: (20.0, 2.0)}
+    ids = spark.createDataFrame([("A",), ("B",)], "order_id string")
+    now = F.lit("2026-11-04 12:00:00Z").cast("timestamp")
+    rows = {r.order_id: r for r in risk.history_at(ids, calls, now).collect()}
+    assert (rows["A"].prior_attempts, rows["A"].last_rejected, rows["A"].hours_since_last) == (2.0, 0.0, 36.0)
+    assert (rows["B"].prior_attempts, rows["B"].hours_since_last) == (0.0, 0.0)
+
+
 def test_scores_every_candidate_once(spark, roots):
     root = roots["sf0.001"]
     scored = jobs.rejection_risk_model(spark, root)

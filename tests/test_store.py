@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from billwright.plans import snapshot_store
 from billwright.sources import store
 
 
@@ -42,12 +43,18 @@ def test_versioned_table_ignores_uncommitted_versions(spark, scratch):
     assert os.path.exists(junk)
 
 
-def test_versioned_table_before_a_batch(spark, scratch):
-    table = store.VersionedTable(spark, f"{scratch}/history")
-    one = spark.createDataFrame([("a", 1)], "k string, v int")
-    assert table.before("b1") is None
-    table.commit(one, "b1")
-    table.commit(one.union(one), "b2")
-    assert table.before("b1") is None
-    assert table.before("b2").count() == 1
-    assert table.before("b3").count() == 2
+def test_batches_are_stored_by_their_size_and_compacted(spark, scratch):
+    schema = "id string, transact_id long, x int"
+    many = spark.createDataFrame([(f"k{i}", 1, i) for i in range(500)], schema)
+    few = spark.createDataFrame([("k1", 2, -1), ("k1", 1, 7), ("new", 5, 0)], schema)
+    expected = {(f"k{i}", 1, i) for i in range(500) if i != 1} | {("k1", 2, -1), ("new", 5, 0)}
+    snapshot_store.add(spark, scratch, few, "b2")
+    snapshot_store.merge(spark, scratch, many, "b1")
+    assert {tuple(r) for r in snapshot_store.merge(spark, scratch, few, "b2").collect()} == expected
+    assert snapshot_store.stored_rows(spark, scratch, schema).count() == 502
+    snapshot_store.compact(spark, scratch, schema)
+    assert snapshot_store.stored_rows(spark, scratch, schema).count() == len(expected)
+    snapshot_store.add(spark, scratch, few, "b2")
+    last = spark.createDataFrame([("k1", 3, 3)], schema)
+    now = {tuple(r) for r in snapshot_store.merge(spark, scratch, last, "b3").collect()}
+    assert now == expected - {("k1", 2, -1)} | {("k1", 3, 3)}
