@@ -106,20 +106,20 @@ def late_arrivals(log: DataFrame, listing: DataFrame, bits: Sequence[int] = BLOC
         F.col("path").alias("source_file"), F.col("last_modified").alias("arrived")
     )
     valid = log.where(valid_versions(log))
-    rows = valid.distinct().join(arrivals, "source_file")
-    # Repeats do not change a minimum, so the version scan reads three columns
-    # instead of deduplicating whole rows once per branch of its plan.
     per_version = (
         valid.select("id", "transact_id", "source_file")
         .join(arrivals, "source_file")
         .groupBy("id", "transact_id")
-        .agg(F.min("arrived").alias("_first"))
+        .agg(F.min("arrived").alias("_first"), F.max("arrived").alias("_last"))
     )
-    newer_arrival = min_over_higher(
-        per_version, "id", "transact_id", "_first", "newer_arrived", bits
-    ).drop("_first")
+    # Only versions with a late row are matched with whole rows, so only those rows are deduplicated.
+    late = min_over_higher(per_version, "id", "transact_id", "_first", "newer_arrived", bits).where(
+        F.col("newer_arrived") < F.col("_last")
+    ).select("id", "transact_id", "newer_arrived")
     return (
-        rows.join(newer_arrival, ["id", "transact_id"])
+        valid.join(late, ["id", "transact_id"])
+        .distinct()
+        .join(arrivals, "source_file")
         .where(F.col("newer_arrived") < F.col("arrived"))
         .select("id", "transact_id", "source_file", "arrived", "newer_arrived")
     )
