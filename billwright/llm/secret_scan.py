@@ -8,8 +8,10 @@ that mixes letters and digits. A window of fixed length slides over it while the
 count of each character is kept up to date: one character enters, one leaves,
 and only their two terms of the Shannon entropy change. A candidate is a secret
 when its most random window reaches the threshold of its character class and no
-allow-list pattern matches it. Candidates that overlap a known shape add
-nothing and are left out.
+allow-list pattern matches it. Known shapes inside a candidate count as numbers
+for the allow-list: a path with a long id is no secret, but a random token after
+the id makes the whole candidate one. Candidates that known shapes cover
+completely add nothing and are left out.
 
 All work is done by column expressions, row by row, so nothing is shuffled.
 Positions are code points, the end exclusive. A NULL or empty text has no spans.
@@ -94,13 +96,25 @@ def window_entropy(string: Column, window: int) -> Column:
     return F.aggregate(moves, start, step, lambda s: F.log2(F.lit(float(window))) - s["least"] / window)
 
 
-def _is_random(string: Column, window: int, allowed: Sequence[str]) -> Column:
+def _outside(candidate: Column, shapes: Column) -> Column:
+    """The candidate's string with a 0 in place of each character that lies in one of ``shapes``."""
+
+    def cover(string: Column, shape: Column) -> Column:
+        start = F.greatest(shape["start"], candidate["start"])
+        size = F.least(shape["end"], candidate["end"]) - start
+        return F.overlay(string, F.repeat(F.lit("0"), size), start - candidate["start"] + 1, size)
+
+    overlapping = F.filter(shapes, lambda k: (k["start"] < candidate["end"]) & (candidate["start"] < k["end"]))
+    return F.aggregate(overlapping, candidate["match"], cover)
+
+
+def _is_random(string: Column, outside: Column, window: int, allowed: Sequence[str]) -> Column:
     threshold = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASS_THRESHOLDS):
         threshold = F.when(string.rlike(pattern), bits).otherwise(threshold)
-    known = F.lit(False)
+    known = outside.rlike("^0*$")
     for pattern in allowed:
-        known = known | string.rlike(pattern)
+        known = known | string.rlike(pattern) | outside.rlike(pattern)
     return ~known & (window_entropy(string, window) >= threshold)
 
 
@@ -119,8 +133,7 @@ def find_secrets(
     free = documents.withColumn(into, shapes)
     random = F.filter(
         _located(whole, CANDIDATE, "entropy"),
-        lambda s: ~F.exists(F.col(into), lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        & _is_random(s["match"], window, allowed),
+        lambda s: _is_random(s["match"], _outside(s, F.col(into)), window, allowed),
     )
     return free.withColumn(into, F.array_sort(F.concat(F.col(into), random)))
 
