@@ -126,7 +126,11 @@ class BlockParser(HTMLParser):
             self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
+        """Only drawings have elements that end in their own tag; elsewhere the slash means nothing."""
         self.handle_starttag(tag, attrs)
+        around = next((above for above, _ in reversed(self.open) if above in ("svg", "foreignobject")), None)
+        if around == "svg" and self.open[-1][0] == tag:
+            self.leave(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
