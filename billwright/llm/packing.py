@@ -11,6 +11,8 @@ document where it crosses a boundary. No task needs another task's tokens.
 from __future__ import annotations
 
 import base64
+import json
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,23 +33,31 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @lru_cache(maxsize=2)
 def load_ranks(path: str) -> tiktoken.Encoding:
-    """The tokenizer of a rank file, which holds a base64 token and its id per line; loaded once per process."""
+    """The tokenizer of a rank file, which holds a base64 token and its id per line; loaded once per process.
+
+    Added tokens, such as marks for the end of a text, come from the .json file of the same name if there is one.
+    """
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    added, described = {}, os.path.splitext(path)[0] + ".json"
+    if os.path.exists(described):
+        with open(described, encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def tokenise(documents: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(part, before, key, tokens, ids) per document, stored; ``before`` counts the tokens earlier in its part.
 
     ``ids`` holds 16-bit numbers, or 32-bit ones where the vocabulary needs them. A NULL text is empty: one end id.
+    An added token that a text spells out is one id.
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part, before = load_ranks(tokenizer), TaskContext.get().partitionId(), 0
         width = "<u2" if max(encoder.max_token_value, end_id) < 65536 else "<u4"
         for batch in batches:
-            coded = [np.array([*encoder.encode_ordinary(t or ""), end_id], width) for t in batch["_text"]]
+            coded = [np.array([*encoder.encode(t or "", allowed_special="all"), end_id], width) for t in batch["_text"]]
             tokens = np.array([len(c) for c in coded], np.int64)
             starts = before + np.cumsum(tokens) - tokens
             before += int(tokens.sum())

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from billwright.llm import packing
 
 FOLDER = os.environ["TOKENIZER_DIR"]
-TEXTS = ["One two three.", None, "", "  spaces \n\n and\x1c odd   ones \n ", "word " * 3000, "word " * 3000, "é ß 漢字 🙂", "it's <|endoftext|> 12"]
+TEXTS = ["One two three.", None, "", "  spaces \n\n and\x1c odd   ones \n ", "word " * 3000, "word " * 3000, "é ß 漢字 🙂", "it's <|endoftext|> 12",
+         "end  <|endoftext|><|endoftext|>\n<|endoftext"]
 
 
 @pytest.mark.parametrize("length", [16, 1024])
@@ -20,7 +21,6 @@ def test_pieces_rebuild_every_document(spark, length):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, start string")
     rows = packing.pack(docs.repartition(3), f"{FOLDER}/byte_bpe_50k.tiktoken", length).collect()
     tokenizer = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(TEXTS):
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
         ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in pieces]).tolist()
