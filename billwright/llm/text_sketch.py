@@ -1,7 +1,9 @@
 """Comparing versions of a text by invertible Bloom lookup sketches of its paragraphs.
 
-Paragraphs longer than a sentence are taken sentence by sentence. Each has a
-64-bit digest that is added to three cells of a small table; a cell holds a
+Paragraphs are cut into sentences, and these into pieces of some 15 bytes at
+places that depend only on the bytes around them, so an edit changes only the
+pieces near it, in any language and without any line or sentence ends. Each piece
+has a 64-bit digest that is added to three cells of a small table; a cell holds a
 count, the exclusive or of its digests and that of their check values.
 Subtracting two tables cancels what the texts share. A cell left with a single
 digest reveals it; removing it from its other cells reveals more, until all
@@ -25,6 +27,8 @@ from pyspark.sql import functions as F
 
 CELLS = 12
 GROWTH = 4
+REACH = 12
+LONGEST = 24
 BUCKET_BYTES = 16 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -35,10 +39,33 @@ def _mixed(values: np.ndarray, salt: int) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def pieces(text: str) -> list[bytes]:
+    """A text cut at line and sentence ends and where the hash of four bytes is the lowest within ``REACH`` bytes.
+
+    Repetitive text may have no single lowest hash; it is cut every ``LONGEST`` bytes.
+    """
+    lines = text.encode().replace(b". ", b".\n").replace(b"! ", b"!\n").replace(b"? ", b"?\n")
+    around = np.frombuffer(bytes(3) + lines, np.uint8).astype(np.uint32)
+    hashes = (around[3:] | around[2:-1] << 8 | around[1:-2] << 16 | around[:-3] << 24) * np.uint32(0x9E3779B1)
+    hashes ^= hashes >> 15
+    size = len(hashes) - REACH
+    if size > REACH:
+        lowest, width = hashes, 1  # of ``width`` hashes from each place on
+        while width < REACH:
+            step = min(width, REACH - width)
+            lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
+        middle = hashes[REACH:size]
+        cuts = REACH + 1 + np.flatnonzero((middle < lowest[:len(middle)]) & (middle < lowest[REACH + 1:]))
+        lines = np.insert(np.frombuffer(lines, np.uint8), cuts, 10).tobytes()
+    parts = [part for part in lines.split(b"\n") if part]
+    if max(map(len, parts), default=0) > LONGEST:
+        parts = [part[at:at + LONGEST] for part in parts for at in range(0, len(part), LONGEST)]
+    return parts
+
+
 def digests(text: str) -> np.ndarray:
-    """Distinct digests of a text's paragraphs; a repeated paragraph has one for each time it occurs."""
-    parts = text.encode().replace(b". ", b".\n").replace(b"! ", b"!\n").replace(b"? ", b"?\n").split(b"\n")
-    hashes = np.fromiter((xxhash.xxh64_intdigest(p) for p in parts if p), np.uint64)
+    """Distinct digests of a text's pieces; a repeated piece has one for each time it occurs."""
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, pieces(text)), np.uint64)
     hashes.sort()
     if len(hashes) > 1 and (hashes[1:] == hashes[:-1]).any():
         place = np.arange(len(hashes))
@@ -163,14 +190,15 @@ def compare_edits(documents: DataFrame) -> DataFrame:
     """
 
     def compare(pairs: list[tuple]) -> pd.DataFrame:
-        own, edited, following, shas = [], [], [], []
+        own, edited, following, shas, before = [], [], [], [], None
         for _, text, after in pairs:
             third = len(text) // 3
             changed = text[:len(text) - third] + after[:third]
             shas.append(hashlib.sha256(changed.encode()).hexdigest())
-            own.append(digests(text))
+            own.append(following[-1] if text is before else digests(text))
             edited.append(digests(changed))
             following.append(digests(after))
+            before = after
         return pd.DataFrame({
             "doc_id": pd.array([p[0] for p in pairs], "Int64"), "n_chars": [len(p[1]) for p in pairs],
             "edited_sha256": shas, "fingerprint": fingerprint_texts(own), "edited_fingerprint": fingerprint_texts(edited),
