@@ -123,7 +123,11 @@ def _joined(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint_texts(sets: list[np.ndarray], cells: int = CELLS) -> list[str]:
-    """The smallest sketch of each set of digests, in hexadecimal; equal texts have equal ones."""
+    """The smallest sketch of each set of digests, in hexadecimal; equal texts have equal ones.
+
+    Its size is fixed: two of them alone show whether texts are equal, and which pieces differ if those are few (up to
+    about 9 with 12 cells). ``likeness`` needs the digests.
+    """
     tables = Sketches(len(sets), cells)
     tables.add(*_joined(sets), 1)
     rows = np.concatenate((tables.number.astype("<i8").view("<u8").reshape(-1, cells), tables.digest.reshape(-1, cells),
