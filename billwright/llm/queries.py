@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright.llm import (
-    lm_scoring, main_text, mixing, packing, quality, secret_scan, sharding, simhash, text_sketch, vector_search,
+    exact_dedup, lexical_search, lm_scoring, main_text, mixing, packing, quality, secret_scan, sharding, simhash,
+    text_sketch, vector_search,
 )
 from billwright.llm.labelled_pages import labelled_pages
 from billwright.session import work_dir
@@ -109,3 +110,13 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     chain = main_text.train(labelled_pages())
     pages = main_text.extract(_read(spark, root, "pages").select("page_id", "url", "html"), chain)
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return lexical_search.search(_read(spark, root, "documents"), _read(spark, root, "benchmark"), k=50)
+
+
+def equal_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents have equal texts, white space aside, and which one of them stays."""
+    return exact_dedup.find_duplicates(_read(spark, root, "documents"))
