@@ -1,21 +1,36 @@
 """Patching one top-level member of JSON documents, as a native column expression.
 
-The document is parsed into a ``map<string, variant>``, which tells the JSON type
-of every member. Strings are written from it. All other values are written from
-a second parse that keeps them as text, because a variant rounds numbers of more
-than 38 digits. Text that is not one JSON object (an array, a scalar, an empty or
-truncated string) yields NULL. Member order and spacing of the output are not
-preserved; of members that share a name the last one counts.
+Documents are edited as text, so every other member keeps its value to the last
+digit, its type, its order and its spacing. Parsing only decides whether the text
+is one JSON object and whether it has the member. Text that is not one JSON object
+(an array, a scalar, an empty or truncated string) yields NULL. Of members that
+share a name the last one counts.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-WHITESPACE = r"^[\s ]+|[\s ]+$"
+WHITESPACE = r"^[\s\u00a0]+|[\s\u00a0]+$"
+_SCALAR = r'(?:true|false|null|-?\d[-+.\deE]*+|"[^"\\]*+")'
+
+
+@contextmanager
+def repeated_members(spark: SparkSession) -> Iterator[None]:
+    """Accept JSON objects that repeat a member in expressions applied to DataFrames within this block."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def _col(c: Column | str) -> Column:
@@ -42,21 +57,18 @@ def patch_json_flag(doc: Column | str, field: str = "ready_to_bill", value: str
     """Set (replace or add) top-level ``field`` to the JSON literal ``value``.
 
     Returns the patched document as JSON text, or NULL when the input is not
-    one JSON object.
+    one JSON object. A plain value is replaced where it stands. Where the text
+    names the field more than once (a nested object may have it too), spells it
+    with escapes or gives it an object or array, the new value is added as the
+    last member, which is the one that counts.
     """
-    members = json_object(doc)
-    texts = F.map_entries(F.from_json(_trimmed(doc), "map<string,string>"))
-
-    def member(entry: Column) -> Column:
-        name, typed = entry["key"], entry["value"]
-        text = F.element_at(F.filter(texts, lambda t: t["key"] == name), -1)["value"]
-        whole = F.to_json(F.create_map(name, typed))
-        bare = F.to_json(F.create_map(name, F.lit(0)))
-        is_text = F.schema_of_variant(typed) == "STRING"
-        return F.when(is_text | text.isNull(), F.substring(whole, F.lit(2), F.length(whole) - 2)).otherwise(
-            F.concat(F.substring(bare, F.lit(2), F.length(bare) - 3), text))
-
-    others = F.filter(F.map_entries(members), lambda entry: entry["key"] != F.lit(field))
-    flag = F.lit(f"{json.dumps(field)}:{value}")
-    patched = F.concat(F.lit("{"), F.array_join(F.concat(F.transform(others, member), F.array(flag)), ","), F.lit("}"))
-    return F.when(members.isNotNull(), patched)
+    text, members = _trimmed(doc), json_object(doc)
+    name = json.dumps(field)
+    before = re.escape(name) + r"\s*+:"
+    once = F.regexp_count(text, F.lit(before)) == 1
+    in_place = once & text.rlike(before + r"\s*+" + _SCALAR) & ~text.rlike(r"\\u00[2-7]")
+    replaced = F.regexp_replace(text, before + r"\s*+" + _SCALAR, f"{name}:{value}".replace("\\", r"\\").replace("$", r"\$"))
+    body = F.substring(text, F.lit(1), F.length(text) - 1)
+    added = F.concat(body, F.when(F.size(members) > 0, ",").otherwise(""), F.lit(f"{name}:{value}}}"))
+    has = F.map_contains_key(members, F.lit(field))
+    return F.when(members.isNotNull(), F.when(has & in_place, replaced).otherwise(added))

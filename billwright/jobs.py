@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright import schemas
-from billwright.functions.json_patch import patch_json_flag
+from billwright.functions.json_patch import patch_json_flag, repeated_members
 from billwright.functions import timecols as TC
 from billwright.functions.timecols import instant_lit
 from billwright.operators import audit as A
@@ -362,17 +362,18 @@ def fetch_order_documents(spark: SparkSession, root: str) -> DataFrame:
 def patch_ready_flag(spark: SparkSession, root: str) -> DataFrame:
     """Each successfully fetched document with its top-level ready_to_bill set to true."""
     docs = _documents(spark, root).where(F.col("get_status") == 200)
-    patched = patch_json_flag("document")
-    return docs.select("order_id", patched.isNotNull().alias("valid"), patched.alias("document"))
+    with repeated_members(spark):
+        patched = docs.select("order_id", patch_json_flag("document").alias("document"))
+    return patched.select("order_id", F.col("document").isNotNull().alias("valid"), "document")
 
 
 def write_back_flags(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Send every valid fetched document, flagged, to the service; one outcome per order."""
     base = out or work_dir(spark, "write_back")
     docs = _documents(spark, root).where(F.col("get_status") == 200)
-    records = docs.select(
-        "order_id", patch_json_flag("document").alias("document"), "put_status"
-    ).where(F.col("document").isNotNull())
+    with repeated_members(spark):
+        records = docs.select("order_id", patch_json_flag("document").alias("document"), "put_status")
+    records = records.where(F.col("document").isNotNull())
     outcomes = W.write_back(records, W.recorded_service("put_status"), f"{base}/outcomes")
     return outcomes.select("order_id", "http_status", "status")
 

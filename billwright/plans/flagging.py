@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billwright.functions.json_patch import patch_json_flag
+from billwright.functions.json_patch import patch_json_flag, repeated_members
 from billwright.operators.audit import ERROR
 from billwright.operators.writeback import OrderService, write_back
 from billwright.sources import store
@@ -30,9 +30,9 @@ def prepare_updates(looked_up: DataFrame) -> DataFrame:
         .when(F.col("get_status") != 200, F.lit("lookup_failed"))
         .otherwise(F.lit("invalid_document"))
     )
-    return looked_up.withColumn("patched", patched).withColumn(
-        "lookup_error", F.when(F.col("patched").isNull(), reason)
-    )
+    with repeated_members(looked_up.sparkSession):
+        prepared = looked_up.withColumn("patched", patched)
+    return prepared.withColumn("lookup_error", F.when(F.col("patched").isNull(), reason))
 
 
 def flag_orders(

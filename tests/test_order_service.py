@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from billwright import jobs
-from billwright.functions.json_patch import patch_json_flag
+from billwright.functions.json_patch import patch_json_flag, repeated_members
 from billwright.operators import writeback as W
 from billwright.plans import flagging
 from billwright.sources import store
@@ -35,6 +35,11 @@ def _py_patch(text):
     return obj
 
 
+def _numbers(text):
+    object_ = json.loads(text, parse_float=str, parse_int=str)
+    return {key: value for key, value in object_.items() if key != "ready_to_bill"}
+
+
 def _docs(root):
     return pd.read_parquet(os.path.join(root, "order_documents.parquet"))
 
@@ -46,6 +51,14 @@ def test_patch_keeps_types_and_adds_flag(spark):
         '  \n{"total": 1.0e3, "big": 12345678901234567890, "flag": false}\t ',
         '{"nested":{"ready_to_bill":1}}',
         '{"long":%s,"in":{"long":[-%s]},"text":"%s","k\\"ey":null}' % (("1234567" * 7,) * 3),
+        # Numbers that no double or decimal type holds, the flag in a nested object too, with escapes, as an object, and twice.
+        '{"a":0.1234567890123456789012345,"b":1e400,"ready_to_bill":false}',
+        '{"a":0.1234567890123456789012345,"b":1e400}',
+        '{"in":{"ready_to_bill":1},"ready_to_bill" : null,"b":1e400}',
+        '{"ready\\u005fto_bill":0,"in":{"ready_to_bill":1}}',
+        '{"ready_to_bill":{"x":[1]},"y":"\\"ready_to_bill\\":false"}',
+        '{"ready_to_bill":"N","a":1,"a":2,"ready_to_bill":"Y"}',
+        " { } ",
         "[1, 2]",
         "",
         '{"id": "trunc',
@@ -53,13 +66,16 @@ def test_patch_keeps_types_and_adds_flag(spark):
         None,
     ]
     df = spark.createDataFrame([(d,) for d in docs], "doc string")
-    got = [r[0] for r in df.select(patch_json_flag("doc")).collect()]
+    with repeated_members(spark):
+        got = [r[0] for r in df.select(patch_json_flag("doc")).collect()]
     for text, out in zip(docs, got):
         expected = _py_patch(text)
         if expected is None:
             assert out is None, text
         else:
             assert json.loads(out) == expected
+            # Python reads numbers as doubles; as text they must be unchanged.
+            assert _numbers(out) == _numbers(text)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
