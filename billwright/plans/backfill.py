@@ -1,114 +1,34 @@
 """Replay the ready-to-bill selection for every day of a date range.
 
 For day ``D`` the selection sees only log rows committed before ``D`` 00:00 UTC
-and measures departure ages to that midnight. Rather than running the
-selection once per day (one full scan of every log per day), each row version
-is given the range of days on which it is current:
-
-* it becomes visible on the day after its commit;
-* it is current while no higher version of its id is visible.
-
-Rows join on their keys where their ranges overlap, so nothing is repeated per
-day before the joins.
+and measures departure ages to that midnight. A row is first seen on the day
+after its commit, and later days see it too, so all days are selected at once
+over ranges of days (see ``operators.run_ranges``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright.functions.timecols import MICROS_PER_HOUR, as_date, utc_date
-from billwright.operators import billing as B
+from billwright.operators.run_ranges import candidate_ranges
 from billwright.operators.snapshot import valid_versions
 
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def current_ranges(log: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """Rows of ``log`` that are current on some day of the range, with the days ``_from`` to ``_until``."""
-    rows = _visible_rows(log, first_day, last_day)
-    return rows.join(_current_versions(rows, last_day), ["id", "transact_id"]).where("_from <= _until")
-
-
-def single_row_ranges(log: DataFrame, first_day: dt.date, last_day: dt.date, keep: Column) -> DataFrame:
-    """Rows passing ``keep``, with the days ``_from`` to ``_until`` on which they are their key's only current row.
-
-    A version has a single current row from the day it becomes visible until the
-    day before its second row does, so only its two earliest rows matter.
-    """
-    rows = _visible_rows(log, first_day, last_day)
-    by_day = Window.partitionBy("id", "transact_id").orderBy("_from")
-    alone = (
-        rows.withColumn("_rank", F.row_number().over(by_day))
-        .where("_rank <= 2")
-        .withColumn("_second", F.lead("_from").over(by_day))
-        .where((F.col("_rank") == 1) & keep)
-    )
-    return (
-        alone.join(_current_versions(rows, last_day), ["id", "transact_id"])
-        .withColumn("_until", F.least("_until", F.date_sub("_second", 1)))
-        .where("_from <= _until")
-        .drop("_rank", "_second")
-    )
-
-
-def _visible_rows(log: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """Valid rows with ``_from``, the first day of the range that sees them; rows never seen are left out."""
-    day = F.date_add(utc_date("commit_ts"), 1)
-    return log.where(valid_versions(log) & (day <= F.lit(last_day))).withColumn(
-        "_from", F.greatest(day, F.lit(first_day))
-    )
-
-
-def _current_versions(rows: DataFrame, last_day: dt.date) -> DataFrame:
-    """(id, transact_id, _until): versions that are ever current and their last current day.
-
-    A day's current version is the highest seen up to it. One row per id and
-    day is enough to find it, however often an id changed.
-    """
-    newest = rows.groupBy("id", "_from").agg(F.max("transact_id").alias("transact_id"))
-    by_day = Window.partitionBy("id").orderBy("_from")
-    earlier = F.max("transact_id").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
-    raised = newest.withColumn("_earlier", earlier).where("_earlier IS NULL OR transact_id > _earlier")
-    until = F.coalesce(F.date_sub(F.lead("_from").over(by_day), 1), F.lit(last_day))
-    return raised.select("id", "transact_id", until.alias("_until"))
-
-
-def single_moves(links: DataFrame) -> DataFrame:
-    """(id, movement_id, _from, _until): days on which an order has exactly one link with a movement.
-
-    ``links`` holds current ranges. The number of links changes only on days on
-    which a range starts or has ended, so it is a running sum over those days.
-    """
-    counted = links.where("order_id IS NOT NULL AND movement_id IS NOT NULL").select(
-        F.col("order_id").alias("id"), "movement_id", F.col("_from").alias("_start"), F.col("_until").alias("_end")
-    )
-    change = F.explode(F.array(
-        F.struct(F.col("_start").alias("day"), F.lit(1).alias("by")),
-        F.struct(F.date_add("_end", 1).alias("day"), F.lit(-1).alias("by")),
-    ))
-    changes = counted.select("id", change.alias("c")).groupBy("id", F.col("c.day").alias("_from")).agg(
-        F.sum("c.by").alias("_by")
-    )
-    by_day = Window.partitionBy("id").orderBy("_from")
-    single = changes.select(
-        "id", "_from", F.date_sub(F.lead("_from").over(by_day), 1).alias("_until"), F.sum("_by").over(by_day).alias("_moves")
-    ).where("_moves = 1")
-    return single.join(counted, "id").where("_start <= _from AND _until <= _end").select(
-        "id", "movement_id", "_from", "_until"
-    )
+def _day_number(day: dt.date) -> int:
+    return (day - dt.date(1970, 1, 1)).days
 
 
-def _meet(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """Rows of both sides with the same ``on`` and a common range of days, which becomes their range."""
-    right = right.withColumnsRenamed({"_from": "_from2", "_until": "_until2"})
-    return (
-        left.join(right, on)
-        .where("_from <= _until2 AND _from2 <= _until")
-        .withColumns({"_from": F.greatest("_from", "_from2"), "_until": F.least("_until", "_until2")})
-        .drop("_from2", "_until2")
+def seen_from_day(log: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Valid rows with ``_from``, the number of the first day of the range that sees them; the rest are left out."""
+    day = F.unix_date(utc_date("commit_ts")) + 1
+    return log.where(valid_versions(log) & (day <= _day_number(last_day))).withColumn(
+        "_from", F.greatest(day, F.lit(_day_number(first_day)))
     )
 
 
@@ -121,31 +41,18 @@ def daily_candidates(
     last_day: dt.date,
     min_hours: int = 48,
 ) -> DataFrame:
-    """Candidate rows of every day, with the day in ``as_of``.
-
-    The one-day selection on ranges of days: rows join when they share a key
-    and some day. Only what survives every join is repeated for each of its days.
-    """
-    o = single_row_ranges(orders, first_day, last_day, B.billable_condition()).select(
-        "id", "shipper_stop_id", "consignee_stop_id", "_from", "_until"
-    )
-    moved = _meet(o, single_moves(current_ranges(links, first_day, last_day)), "id")
-    delivered = B.filter_delivered_movements(current_ranges(movements, first_day, last_day)).select(
-        F.col("id").alias("movement_id"), "_from", "_until"
-    )
-    s = current_ranges(stops, first_day, last_day)
-    consignees = s.select(F.col("id").alias("consignee_stop_id"), "actual_departure", "_from", "_until")
-    shippers = s.select(F.col("id").alias("shipper_stop_id"), "_from", "_until")
-    found = _meet(_meet(_meet(moved, delivered, "movement_id"), consignees, "consignee_stop_id"), shippers, "shipper_stop_id")
+    """Candidate rows of every day, with the day in ``as_of``."""
+    seen = (seen_from_day(log, first_day, last_day) for log in (orders, stops, links, movements))
+    found = candidate_ranges(*seen, _day_number(last_day))
     return (
-        found.withColumn("as_of", F.explode(F.sequence("_from", "_until")))
+        found.withColumn("_day", F.explode(F.sequence("_from", "_until")))
         .where(_hours_to_day("actual_departure") >= min_hours)
-        .select("as_of", F.col("id").alias("order_id"))
+        .select(F.date_from_unix_date("_day").alias("as_of"), "order_id")
     )
 
 
 def _hours_to_day(ts: str) -> Column:
-    midnight = F.unix_date(F.col("as_of")).cast("bigint") * F.lit(MICROS_PER_DAY)
+    midnight = F.col("_day").cast("bigint") * F.lit(MICROS_PER_DAY)
     return F.call_function("div", midnight - F.unix_micros(F.col(ts)), F.lit(MICROS_PER_HOUR))
 
 

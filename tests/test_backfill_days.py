@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from billwright.operators import run_ranges
 from billwright.plans import backfill
 
 UTC = dt.timezone.utc
@@ -56,20 +57,28 @@ def _log(spark):
     return spark.createDataFrame(ROWS, "id string, transact_id long, commit_ts timestamp, payload string")
 
 
+def _number(day: dt.date) -> int:
+    return (day - dt.date(1970, 1, 1)).days
+
+
+def _seen(spark):
+    return backfill.seen_from_day(_log(spark), FIRST, LAST)
+
+
 def _each_day(ranges):
-    days = F.explode(F.sequence("_from", "_until")).alias("as_of")
-    return ranges.select(days, "id", "transact_id", "payload")
+    days = F.explode(F.sequence("_from", "_until")).alias("day")
+    return ranges.select(days, "*").select(F.date_from_unix_date("day"), "id", "transact_id", "payload")
 
 
 def test_current_ranges_match_replay(spark):
-    got = _each_day(backfill.current_ranges(_log(spark), FIRST, LAST))
+    got = _each_day(run_ranges.current_ranges(_seen(spark), _number(LAST)))
     expected = Counter((d, r[0], r[1], r[3]) for d in _days() for r in _current(d))
     assert Counter(tuple(r) for r in got.collect()) == expected
 
 
 def test_single_row_ranges_match_replay(spark):
     keep = F.col("payload") != "q"
-    got = _each_day(backfill.single_row_ranges(_log(spark), FIRST, LAST, keep))
+    got = _each_day(run_ranges.single_row_ranges(_seen(spark), _number(LAST), keep))
     expected = Counter()
     for d in _days():
         by_id = {}
@@ -85,9 +94,8 @@ def test_single_moves_match_counting_each_day(spark):
     # Made-up links: two that overlap, one that replaces another on the same day, one without a movement.
     links = [("o", "m1", 2, 5), ("o", "m2", 4, 8), ("o", "m3", 9, 10), ("p", None, 2, 9), ("p", "m1", 3, 3), (None, "m9", 2, 4),
              ("q", "m4", 2, 6), ("q", "m4", 2, 6)]
-    rows = [(o, m, dt.date(2024, 1, a), dt.date(2024, 1, b)) for o, m, a, b in links]
-    found = backfill.single_moves(spark.createDataFrame(rows, "order_id string, movement_id string, _from date, _until date"))
-    got = Counter((r.id, r.movement_id, d) for r in found.collect() for d in range(r._from.day, r._until.day + 1))
+    found = run_ranges.single_moves(spark.createDataFrame(links, "order_id string, movement_id string, _from int, _until int"))
+    got = Counter((r.id, r.movement_id, d) for r in found.collect() for d in range(r._from, r._until + 1))
     expected = Counter()
     for order in ("o", "p", "q"):
         for day in range(1, 13):
