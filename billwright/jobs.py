@@ -21,7 +21,9 @@ from billwright.functions import timecols as TC
 from billwright.functions.timecols import instant_lit
 from billwright.operators import audit as A
 from billwright.operators import billing as B
+from billwright.operators import documents as D
 from billwright.operators import graph as G
+from billwright.operators import history as H
 from billwright.operators import quality as Q
 from billwright.operators import relations as R
 from billwright.operators import risk as RISK
@@ -32,10 +34,13 @@ from billwright.plans import backfill as BF
 from billwright.plans import billing_run as RUN
 from billwright.plans import flagging as FL
 from billwright.plans import legacy as LEG
+from billwright.plans import retention as RET
+from billwright.plans import run_changes as RC
+from billwright.plans import snapshot_buckets as BUCKETS
 from billwright.plans import staging as ST
 from billwright.plans import ready_to_bill as RTB
 from billwright.plans import snapshot_store as SNAP
-from billwright.session import work_dir
+from billwright.session import shared_dir, work_dir
 from billwright.sources import csv_export as CSV
 from billwright.sources import manifest as M
 from billwright.sources import store as Store
@@ -405,6 +410,10 @@ def _looked_up_candidates(candidates: DataFrame, documents: DataFrame) -> DataFr
 # ---------------------------------------------------------------- staging, export, runs
 
 
+def _staged_zone(spark: SparkSession, root: str) -> str:
+    return shared_dir(spark, "staged", root)
+
+
 def _stamp(now: dt.datetime | str) -> str:
     return TC.as_instant(now).strftime("%Y%m%dT%H%M%S")
 
@@ -413,26 +422,41 @@ def stage_recent_changes(
     spark: SparkSession, root: str, now: dt.datetime | str = DEFAULT_NOW, hours: int = 5,
     out: str | None = None,
 ) -> DataFrame:
-    """Stage the rows of raw files modified within the lookback; report the files staged."""
-    staged_root = out or work_dir(spark, "staged")
+    """Stage the rows of raw files modified within the lookback; report the files staged.
+
+    ``out`` is the staged zone; by default it is the one that all runs over these tables share.
+    """
+    staged_root = out or _staged_zone(spark, root)
     report = ST.stage_recent(
         spark, T.read_change_logs(spark, root), _listing(spark, root), staged_root, now, hours
     )
-    return Store.write_once(report, f"{staged_root}/_reports/{_stamp(now)}")
+    return Store.write_table(report, work_dir(spark, f"staging-report-{_stamp(now)}"))
+
+
+def restage_missed_changes(
+    spark: SparkSession, root: str, now: dt.datetime | str = DEFAULT_NOW, hours: int = 5, retention: int = 200,
+    staged: str | None = None,
+) -> DataFrame:
+    """Stage the raw files that the lookback passed over or that were rewritten after staging; report them.
+
+    Their rows take the place of rows staged from an older copy of the same file. A rerun adds nothing.
+    """
+    report = ST.restage_missed(spark, T.read_change_logs(spark, root), _listing(spark, root),
+                               staged or _staged_zone(spark, root), now, hours, retention)
+    return Store.write_table(report, work_dir(spark, f"restaging-report-{_stamp(now)}"))
 
 
 def expire_staged_changes(
     spark: SparkSession, root: str, now: dt.datetime | str = DEFAULT_NOW, hours: int = 200,
     out: str | None = None, staged: str | None = None,
 ) -> DataFrame:
-    """Drop staged files past the retention from the staged manifest; return what remains.
+    """Drop staged files past the retention from the staged tables and the staged manifest; return what remains.
 
-    Writes the remaining manifest and the removed-file counts per table as new tables, one set per ``now``. With
-    ``staged``, the folder of the staged tables, their unexpired rows are written to ``staged`` beside the manifest.
+    ``staged`` is the staged zone; by default it is the one that all runs over these tables share. Later runs no longer
+    see the expired rows. Writes the remaining manifest and the removed-file counts per table, one set per ``now``.
     """
     base = f"{out or work_dir(spark, 'expire')}/{_stamp(now)}"
-    if staged:
-        ST.keep_unexpired(spark, staged, f"{base}/staged", now, hours)
+    ST.renew_zone(spark, staged or _staged_zone(spark, root), now, hours)
     remaining, removed = ST.expire_staged(_listing(spark, root), now, hours)
     Store.write_once(removed, f"{base}/removed_counts")
     return Store.write_once(remaining, f"{base}/staged_manifest")
@@ -466,7 +490,7 @@ def billing_run(
 ) -> DataFrame:
     """One scheduled billing run; returns the audit table after it.
 
-    ``staged`` is the folder of staged tables that all runs share; without it the run stages into a new folder.
+    ``staged`` is the staged zone; by default it is the one that all runs over these tables share.
     """
     documents = _documents(spark, root)
     result = RUN.run_billing(
@@ -477,7 +501,7 @@ def billing_run(
         _audit(spark, root),
         W.recorded_service("put_status"),
         out or work_dir(spark, "billing_run"),
-        staged or work_dir(spark, "staged"),
+        staged or _staged_zone(spark, root),
         now,
         min_hours,
     )
@@ -537,6 +561,71 @@ def merge_order_changes_into_snapshot(
     return SNAP.merge(spark, store_root, orders.where(F.col("commit_ts") >= cut_col), batch_id)
 
 
+def order_snapshot_bucketed_merge(
+    spark: SparkSession,
+    root: str,
+    first_day: dt.date | str = dt.date(2026, 11, 24),
+    last_day: dt.date | str | None = None,
+    buckets: int = BUCKETS.BUCKETS,
+    out: str | None = None,
+) -> DataFrame:
+    """The order snapshot stored in buckets by id and merged day by day; each day rewrites only the buckets it touches."""
+    path = out or work_dir(spark, "order_buckets")
+    return BUCKETS.merge_days(_log(spark, root, "order_changes"), path, first_day, last_day, buckets)
+
+
+def build_change_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store every log with the period in which each row was current; return the periods of all four.
+
+    The tables are under ``out``, one per log; ``operators.history.rows_at`` reads the state of any moment from them.
+    """
+    base = out or work_dir(spark, "history")
+    stored = {
+        name: Store.write_table(H.with_validity(log), f"{base}/{name}") for name, log in T.read_change_logs(spark, root).items()
+    }
+    return T.union_logs(stored, lambda history: history.select("id", "transact_id", "source_file", "valid_from", "valid_to"))
+
+
+def staged_retention_coverage(
+    spark: SparkSession, root: str, now: dt.datetime | str = DEFAULT_NOW, min_hours: int = MIN_HOURS
+) -> DataFrame:
+    """Billable orders that a selection over staged files misses or wrongly picks, per length of retention."""
+    logs = T.read_change_logs(spark, root)
+    return RET.retention_coverage(*logs.values(), _listing(spark, root), now, min_hours=min_hours)
+
+
+def candidate_changes_between_runs(
+    spark: SparkSession, root: str, from_date: dt.date | str = dt.date(2026, 11, 24), to_date: dt.date | str = DEFAULT_AS_OF,
+    min_hours: int = MIN_HOURS,
+) -> DataFrame:
+    """Orders that are billable on one of two days only, with the tests they pass on the other."""
+    logs = T.read_change_logs(spark, root)
+    return RC.candidate_changes(*logs.values(), from_date, to_date, work_dir(spark, "changed_orders"), min_hours)
+
+
+def document_state_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose service document disagrees with the captured state on charge or stops."""
+    return D.state_conflicts(_documents(spark, root), _log(spark, root, "order_changes"))
+
+
+def unbilled_revenue_by_customer(
+    spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, min_hours: int = MIN_HOURS
+) -> DataFrame:
+    """Orders, revenue and oldest departure waiting to be invoiced, per customer."""
+    return D.unbilled_revenue(ready_to_bill_candidates(spark, root, as_of, min_hours),
+                              _log(spark, root, "order_changes"), _documents(spark, root))
+
+
+def billing_delay_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """How long delivered orders wait until they are flagged ready to bill, per week of delivery."""
+    return H.billing_delays(_log(spark, root, "order_changes"))
+
+
+def stop_dwell_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Current stops per stop type and whole hours between arrival and departure."""
+    return H.dwell_hours(_log(spark, root, "stop_changes"))
+
+
 # ---------------------------------------------------------------- sketches
 
 

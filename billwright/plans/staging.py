@@ -1,16 +1,18 @@
-"""Landing recent change files in staged tables, and expiring old staged data.
+"""Landing change files in staged tables, catching up on missed ones, and expiring old staged data.
 
 Staging takes the raw change files whose latest listed time lies within the
 lookback and appends their rows to one staged table per log, stamped with
 ``source_file``, ``source_modified`` and ``staged_at``. Files already staged
 with the same ``source_modified`` are skipped by an anti-join, so a rerun with
 the same clock adds nothing (a plain append would create version ties, which
-silently change the current state). A file rewritten in place has a new time
-and is staged again; readers take each file's newest ``source_modified``.
-
-Expiry never deletes data written by an earlier run: it writes the staged tables
-and their manifest anew without what has expired, plus per-table removal counts.
-Raw files and other prefixes are never touched.
+silently change the current state).
+
+All runs share one staged zone. Expiry, and staging a file anew after it was
+rewritten, take rows out of it: the rows that stay are written to a new folder of
+the zone, and every later run reads and stages there (``zone_folder``). Data of
+earlier runs is never deleted; storage lifecycle rules remove the old folders.
+Raw files and other prefixes are never touched. Jobs that change a zone must not
+run at the same time.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from billwright import schemas
+from billwright.functions import paths as P
 from billwright.functions.timecols import MICROS_PER_HOUR, epoch_micros, instant_lit
 from billwright.sources import manifest as M
 from billwright.sources import store
@@ -30,8 +33,20 @@ from billwright.sources import store
 STAGED_COLUMNS = ["source_modified", "staged_at"]
 
 
-def staged_table_path(staged_root: str, log: str) -> str:
-    return f"{staged_root.rstrip('/')}/{log}"
+def staged_table_path(folder: str, log: str) -> str:
+    return f"{folder.rstrip('/')}/{log}"
+
+
+def _renewals(staged_root: str) -> str:
+    return f"{staged_root.rstrip('/')}/_renewed"
+
+
+def zone_folder(spark: SparkSession, staged_root: str) -> str:
+    """The folder that holds the staged tables now: that of the last renewal, or the zone itself before any."""
+    for name in reversed(store.subfolders(spark, _renewals(staged_root))):
+        if store.done(spark, f"{_renewals(staged_root)}/{name}/removed_rows"):
+            return f"{_renewals(staged_root)}/{name}"
+    return staged_root
 
 
 def recent_raw_files(listing: DataFrame, now: dt.datetime | str, hours: int = 5) -> DataFrame:
@@ -65,8 +80,8 @@ def stage_log(
     staged_root: str,
     now: dt.datetime | str,
 ) -> None:
-    """Append the recent ``rows`` of one log whose (file, time) is not staged yet."""
-    target = staged_table_path(staged_root, log_name)
+    """Append the ``rows`` of one log whose (file, time) is not staged yet."""
+    target = staged_table_path(zone_folder(spark, staged_root), log_name)
     if store.committed(spark, target):
         done = spark.read.schema(staged_schema(log_name)).parquet(target)
         done = done.select("source_file", "source_modified").distinct()
@@ -75,25 +90,24 @@ def stage_log(
     rows.write.mode("append").parquet(target)
 
 
-def stage_recent(
+def stage_files(
     spark: SparkSession,
     logs: dict[str, DataFrame],
-    listing: DataFrame,
+    files: DataFrame,
     staged_root: str,
     now: dt.datetime | str,
-    hours: int = 5,
 ) -> DataFrame:
-    """Stage the recent files of every log; report one row per qualifying file.
+    """Stage the rows of ``files`` (table_name, source_file, source_modified); report the rows of each.
 
     The report gives each file's table folder, path, time and the number of
     log rows it carries (0 when the log holds none of its rows).
 
-    The run's file manifest is computed once and checkpointed. Each log is then
-    scanned once: its recent rows are persisted, appended to the staged table
-    and counted per file, and the report is checkpointed before they are
+    The list of files is computed once and checkpointed. Each log is then
+    scanned once: its rows of these files are persisted, appended to the staged
+    table and counted per file, and the report is checkpointed before they are
     released.
     """
-    files = recent_raw_files(listing, now, hours).checkpoint()
+    files = files.checkpoint()
     counts, persisted = [], []
     for log_name, log in logs.items():
         folder = schemas.FOLDER_OF_LOG[log_name]
@@ -117,11 +131,60 @@ def stage_recent(
     return report
 
 
+def stage_recent(
+    spark: SparkSession,
+    logs: dict[str, DataFrame],
+    listing: DataFrame,
+    staged_root: str,
+    now: dt.datetime | str,
+    hours: int = 5,
+) -> DataFrame:
+    """Stage the files within the lookback; report one row per file with its number of rows."""
+    return stage_files(spark, logs, recent_raw_files(listing, now, hours), staged_root, now)
+
+
+def missed_files(listing: DataFrame, now: dt.datetime | str, lookback: int = 5, retention: int = 200) -> DataFrame:
+    """Raw files that the lookback has passed over, or that were rewritten after they were staged.
+
+    These are older than ``lookback`` hours, still within the ``retention``, and have no staged copy or an older one.
+    ``staged_modified`` is the copy's time, NULL without one.
+    """
+    known = M.latest_listing(listing, now)
+    raw = M.filter_expired_files(M.filter_recent_files(M.captured_files(known), now, retention), now, lookback)
+    staged_path = F.concat(F.lit(P.URI_SCHEME), P.bucket("path"), F.lit("/"), P.staged_key(P.object_key("path")))
+    copies = M.captured_files(known, staged=True).select(
+        F.col("path").alias("_copy"), F.col("last_modified").alias("staged_modified"))
+    found = raw.withColumn("_copy", staged_path).join(copies, "_copy", "left")
+    return found.where("staged_modified IS NULL OR staged_modified < last_modified").select(
+        "table_name", F.col("path").alias("source_file"), F.col("last_modified").alias("source_modified"), "staged_modified")
+
+
+def restage_missed(
+    spark: SparkSession, logs: dict[str, DataFrame], listing: DataFrame, staged_root: str, now: dt.datetime | str,
+    lookback: int = 5, retention: int = 200,
+) -> DataFrame:
+    """Stage the missed files' rows in place of any staged from older copies; report the files and their rows."""
+    missed = missed_files(listing, now, lookback, retention).checkpoint()
+    report = stage_files(spark, logs, missed.drop("staged_modified"), staged_root, now)
+    renew_zone(spark, staged_root, now)
+    return report.join(missed.select("source_file", "staged_modified"), "source_file").select(
+        "table_name", "source_file", "source_modified", "staged_modified", "rows")
+
+
+def _staged_rows(spark: SparkSession, folder: str, log_name: str) -> DataFrame | None:
+    path = staged_table_path(folder, log_name)
+    return spark.read.schema(staged_schema(log_name)).parquet(path) if store.committed(spark, path) else None
+
+
+def _newest_copies(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy("source_file").agg(F.max("source_modified").alias("source_modified"))
+    return rows.join(newest, ["source_file", "source_modified"], "left_semi").select(*rows.columns)
+
+
 def read_staged(spark: SparkSession, staged_root: str, log_name: str) -> DataFrame:
     """Staged rows of one log, keeping only each file's newest staged copy."""
-    df = spark.read.schema(staged_schema(log_name)).parquet(staged_table_path(staged_root, log_name))
-    newest = df.groupBy("source_file").agg(F.max("source_modified").alias("source_modified"))
-    return df.join(newest, ["source_file", "source_modified"], "left_semi").select(*df.columns)
+    rows = _staged_rows(spark, zone_folder(spark, staged_root), log_name)
+    return spark.createDataFrame([], staged_schema(log_name)) if rows is None else _newest_copies(rows)
 
 
 def expire_staged(
@@ -145,12 +208,23 @@ def expire_staged_rows(
     return staged.where(F.unix_micros("source_modified") >= F.lit(cutoff))
 
 
-def keep_unexpired(spark: SparkSession, staged_root: str, kept_root: str, now: dt.datetime | str, hours: int = 200) -> None:
-    """Write the staged tables anew under ``kept_root`` without expired rows; later runs stage and read there."""
-    for log_name in schemas.CHANGE_LOGS:
-        target = staged_table_path(kept_root, log_name)
-        if store.committed(spark, staged_table_path(staged_root, log_name)) and not store.committed(spark, target):
-            store.write_table(expire_staged_rows(read_staged(spark, staged_root, log_name), now, hours), target)
+def renew_zone(spark: SparkSession, staged_root: str, now: dt.datetime | str, hours: int | None = None) -> None:
+    """Take rows of replaced file copies, and with ``hours`` those past this retention, out of the staged tables.
+
+    Nothing is written when there are no such rows, so running it again changes nothing.
+    """
+    folder = zone_folder(spark, staged_root)
+    tables = {log_name: _staged_rows(spark, folder, log_name) for log_name in schemas.CHANGE_LOGS}
+    kept = {log_name: _newest_copies(rows) for log_name, rows in tables.items() if rows is not None}
+    if hours is not None:
+        kept = {log_name: expire_staged_rows(rows, now, hours) for log_name, rows in kept.items()}
+    removed = [(log_name, tables[log_name].count() - rows.count()) for log_name, rows in kept.items()]
+    if any(count for _, count in removed):
+        number = len(store.subfolders(spark, _renewals(staged_root)))
+        target = f"{_renewals(staged_root)}/{number:06d}"
+        for log_name, rows in kept.items():
+            store.write_table(rows, staged_table_path(target, log_name))
+        store.write_once(spark.createDataFrame(removed, "log string, rows long"), f"{target}/removed_rows")
 
 
 # ---------------------------------------------------------------- reference SQL

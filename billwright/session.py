@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -70,6 +71,13 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/billwright/{purpose}/{uuid.uuid4().hex}"
 
 
+def shared_dir(spark: SparkSession, purpose: str, root: str) -> str:
+    """The folder that all runs over the tables at ``root`` share for one purpose, in this session and later ones."""
+    name = hashlib.sha256(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    base = ensure_checkpoint_dir(spark).rstrip("/").rpartition("/")[0]  # Spark adds a folder of its own for each session
+    return f"{base}/billwright/{purpose}/{name}"
+
+
 def local_path(path: str) -> str | None:
     """Filesystem path of a ``file:`` URI or plain path; None for remote storage."""
     if path.startswith("file:"):
