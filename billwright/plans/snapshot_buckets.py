@@ -14,12 +14,12 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from billwright.functions.timecols import as_date, midnight_micros
 from billwright.operators.snapshot import latest_rows, valid_versions
 
 BUCKETS = 64
-_ADDED = ["_batch", "_bucket"]
 
 
 def _bucket(buckets: int) -> Column:
@@ -38,7 +38,8 @@ def _write(rows: DataFrame, path: str) -> None:
 
 def stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """All stored rows with their batch and bucket; ``like`` has the columns of the log."""
-    return spark.read.schema(like.withColumns({"_batch": F.lit(dt.date.min), "_bucket": F.lit(0)}).schema).parquet(path)
+    added = [StructField("_batch", DateType()), StructField("_bucket", IntegerType())]
+    return spark.read.schema(StructType([*like.schema.fields, *added])).parquet(path)
 
 
 def merge_day(log: DataFrame, path: str, day: dt.date, buckets: int = BUCKETS) -> list[int]:

@@ -12,10 +12,10 @@ import duckdb
 UTC = dt.timezone.utc
 AS_OF = dt.datetime(2026, 12, 1, tzinfo=UTC)
 COLUMNS = {
-    "order_changes": "id, transact_id, commit_ts, status, order_mode, total_charge, ready_to_bill, shipper_stop_id, consignee_stop_id",
-    "stop_changes": "id, transact_id, commit_ts, actual_departure",
-    "movement_order_changes": "id, transact_id, commit_ts, order_id, movement_id",
-    "movement_changes": "id, transact_id, commit_ts, brokerage_status",
+    "order_changes": "id, transact_id, commit_ts, source_file, status, order_mode, total_charge, ready_to_bill, shipper_stop_id, consignee_stop_id",
+    "stop_changes": "id, transact_id, commit_ts, source_file, stop_type, actual_arrival, actual_departure",
+    "movement_order_changes": "id, transact_id, commit_ts, source_file, order_id, movement_id",
+    "movement_changes": "id, transact_id, commit_ts, source_file, brokerage_status",
 }
 
 
@@ -54,8 +54,9 @@ def age(departure: dt.datetime | None, as_of: dt.datetime) -> int:
     return -1 if departure is None else int((as_of - utc(departure)).total_seconds() // 3600)
 
 
-def candidates(root: str, as_of: dt.datetime = AS_OF, before: dt.datetime | None = None) -> list[tuple]:
-    tables = {name: current(rows, before) for name, rows in logs(root).items()}
+def candidates(root: str, as_of: dt.datetime = AS_OF, before: dt.datetime | None = None, seen=lambda row: True) -> list[tuple]:
+    """The selection over the rows that were committed before a moment and that ``seen`` accepts."""
+    tables = {name: current(list(filter(seen, rows)), before) for name, rows in logs(root).items()}
     orders, stops = by(tables["order_changes"], "id"), by(tables["stop_changes"], "id")
     links, movements = by(tables["movement_order_changes"], "order_id"), by(tables["movement_changes"], "id")
     found = []

@@ -114,7 +114,7 @@ def test_later_windows_stage_their_own_files_and_expiry_drops_old_rows(spark, ro
     assert sum(df.count() for df in staged.values()) == sum(expected.values())
     assert staged["order_changes"].columns == [*schemas.TABLES["order_changes"].names, "source_modified", "staged_at"]
     jobs.expire_staged_changes(spark, root, out=f"{scratch}/kept", staged=f"{scratch}/staged")
-    kept = staging.read_staged(spark, f"{scratch}/kept/20261201T000000/staged", "stop_changes")
+    kept = staging.read_staged(spark, f"{scratch}/staged", "stop_changes")
     assert kept.where("source_modified < TIMESTAMP'2026-11-22 16:00:00'").isEmpty() and not kept.isEmpty()
 
 
