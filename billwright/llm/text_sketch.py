@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CELLS = 12
-GROWTH = 4
+GROWTH = 2
 REACH = 12
 LONGEST = 24
 BUCKET_BYTES = 16 << 20
@@ -135,18 +135,31 @@ def fingerprint_texts(sets: list[np.ndarray], cells: int = CELLS) -> list[str]:
     return [row.tobytes().hex() for row in rows]
 
 
+def _first_size(left: np.ndarray, right: np.ndarray, cells: int) -> int:
+    """How many times ``cells`` must grow to hold what two sets probably differ in, judged by one digest in eight."""
+    a, b = (digests[digests % np.uint64(8) == 0] for digests in (left, right))
+    apart = 8 * len(np.setxor1d(a, b, assume_unique=True))
+    return max(int(np.ceil(np.log(max(1.4 * apart, 1) / cells) / np.log(GROWTH))), 0)
+
+
 def differences(left: list[np.ndarray], right: list[np.ndarray], cells: int = CELLS) -> np.ndarray:
-    """How many digests are in only one of each two sets, recovered from subtracted sketches."""
+    """How many digests are in only one of each two sets, recovered from subtracted sketches.
+
+    Each pair starts with a sketch that probably fits it and tries larger ones until all of its digests are recovered.
+    """
     out = np.zeros(len(left), np.int64)
-    open_ = np.arange(len(left))
-    while len(open_):
-        tables = Sketches(len(open_), cells)
-        tables.add(*_joined([left[i] for i in open_]), 1)
-        tables.add(*_joined([right[i] for i in open_]), -1)
-        found, whole = tables.peel()
-        out[open_[whole]] = found[whole]
-        open_ = open_[~whole]
-        cells *= GROWTH
+    size = np.array([_first_size(a, b, cells) for a, b in zip(left, right)], int)
+    turn = 0
+    while (size >= turn).any():
+        open_ = np.flatnonzero(size == turn)
+        if len(open_):
+            tables = Sketches(len(open_), cells * GROWTH**turn)
+            tables.add(*_joined([left[i] for i in open_]), 1)
+            tables.add(*_joined([right[i] for i in open_]), -1)
+            found, whole = tables.peel()
+            out[open_[whole]] = found[whole]
+            size[open_[whole]], size[open_[~whole]] = -1, turn + 1
+        turn += 1
     return out
 
 
@@ -158,14 +171,14 @@ def likeness(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def with_next(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """Rows (bucket, borrowed, doc_id, text), sorted so that each document is followed by the next by descending id.
+    """Rows (bucket, borrowed, doc_id as text, text), sorted so that each document is followed by the next by descending id.
 
     Ids are cut into ranges of about ``bucket_bytes`` of text. The first document of a range is also sent, marked as
     borrowed, to the end of the range before it, and the very first to the last range. Rows that repeat an id follow
     each other by text; a NULL id counts as the lowest.
     """
     lowest = -(1 << 63)
-    docs = documents.select(F.coalesce("doc_id", F.lit(lowest)).alias("_at"), "doc_id",
+    docs = documents.select(F.coalesce("doc_id", F.lit(lowest)).alias("_at"), F.col("doc_id").cast("string"),
                             F.coalesce("text", F.lit("")).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     ranges = int(total // bucket_bytes) + 1
@@ -204,7 +217,7 @@ def compare_edits(documents: DataFrame) -> DataFrame:
             following.append(digests(after))
             before = after
         return pd.DataFrame({
-            "doc_id": pd.array([p[0] for p in pairs], "Int64"), "n_chars": [len(p[1]) for p in pairs],
+            "doc_id": pd.array([p[0] for p in pairs], "string"), "n_chars": [len(p[1]) for p in pairs],
             "edited_sha256": shas, "fingerprint": fingerprint_texts(own), "edited_fingerprint": fingerprint_texts(edited),
             "near_edited": likeness(own, edited), "near_next": likeness(own, following),
         })
@@ -213,14 +226,14 @@ def compare_edits(documents: DataFrame) -> DataFrame:
         last = None
         for batch in batches:
             pairs = []
-            ids = batch["doc_id"].astype("Int64").tolist()
-            for row in zip(batch["bucket"], batch["borrowed"], ids, batch["text"]):
+            for row in zip(batch["bucket"], batch["borrowed"], batch["doc_id"], batch["text"]):
                 if last is not None and not last[1] and last[0] == row[0]:
-                    pairs.append((None if last[2] is pd.NA else last[2], last[3], row[3]))
+                    pairs.append(last[2:] + row[3:])
                 last = row
             for start in range(0, len(pairs), 1000):
                 yield compare(pairs[start:start + 1000])
 
-    return with_next(documents).mapInPandas(
-        follow, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+    compared = with_next(documents).mapInPandas(
+        follow, "doc_id string, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
                 "near_edited double, near_next double")
+    return compared.withColumn("doc_id", F.col("doc_id").cast("long"))
