@@ -20,11 +20,12 @@ from collections.abc import Iterator
 from itertools import combinations, repeat
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billwright.llm.batches import beside, sent_if_small
 from billwright.operators.graph import connected_components
 from billwright.session import work_dir
 from billwright.sources.store import write_table
@@ -54,14 +55,14 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
 def fingerprints(documents: DataFrame, shingle: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, fingerprint) of every document, written once to the session's work folder."""
 
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [fingerprint(t, shingle) for t in batch["_text"]]
-            yield pd.DataFrame({key: batch[key], "fingerprint": np.array(values, np.int64)})
+            values = [fingerprint(t.as_py(), shingle) for t in batch.column("_text")]
+            yield beside(batch, [key], fingerprint=np.array(values, np.int64))
 
     source = documents.select(key, F.col(text).cast("binary").alias("_text"))
     kind = documents.schema[key].dataType.simpleString()
-    out = source.mapInPandas(hashed, f"`{key}` {kind}, fingerprint long")
+    out = source.mapInArrow(hashed, f"`{key}` {kind}, fingerprint long")
     return write_table(out, work_dir(documents.sparkSession, "fingerprints"))
 
 
@@ -130,8 +131,10 @@ def keep_one_per_group(documents: DataFrame, shingle: int, max_distance: int, ke
     of them stay.
     """
     groups = near_duplicates(documents, shingle, max_distance, key, text)
-    kept = groups.where(F.col(key) == F.col("component")).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    kept = write_table(kept, work_dir(documents.sparkSession, "group-representatives"))
-    single = documents.join(kept.where("_rows = 1").select(key), key, "left_semi")
-    repeated = documents.join(kept.where("_rows > 1").select(key), key, "left_semi").dropDuplicates([key])
-    return single.unionByName(repeated).unionByName(documents.where(F.col(key).isNull()))
+    stays = F.count(F.when(F.col(key) == F.col("component"), F.lit(1)))
+    # Most documents are their group's only row, so the list of the others is short and the texts can stay where they are.
+    others = groups.where(F.col(key).isNotNull()).groupBy(key).agg(stays.alias("_rows")).where("_rows <> 1")
+    others = write_table(others, work_dir(documents.sparkSession, "copies"))
+    single = documents.join(sent_if_small(others.select(key)), key, "left_anti")
+    repeated = documents.join(sent_if_small(others.where("_rows > 1").select(key)), key, "left_semi").dropDuplicates([key])
+    return single.unionByName(repeated)
