@@ -13,17 +13,19 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from billwright.llm.batches import beside
 from billwright.session import work_dir
 from billwright.sources.store import write_table
 
@@ -31,6 +33,10 @@ from billwright.sources.store import write_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# Characters that count as white space in ``SPLIT``.
+_LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{1000,}")
+
+
 @lru_cache(maxsize=2)
 def load_ranks(path: str) -> tiktoken.Encoding:
     """The tokenizer of a rank file, which holds a base64 token and its id per line; loaded once per process.
@@ -46,27 +52,42 @@ def load_ranks(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+def token_ids(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text; an added token that it spells out is one id.
+
+    ``SPLIT`` looks back over white space character by character. So that this stays short, a long run of it, but for
+    the last character before more text, which may belong to the next word, is encoded as the one piece that it is.
+    """
+    ids, done = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += encoder.encode(text[done:run.start()], allowed_special="all")
+        ids += encoder._encode_single_piece(text[run.start():end])
+        done = end
+    return ids + encoder.encode(text[done:], allowed_special="all")
+
+
 def tokenise(documents: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(part, before, key, tokens, ids) per document, stored; ``before`` counts the tokens earlier in its part.
+    """(key, part, before, tokens, ids) per document, stored; ``before`` counts the tokens earlier in its part.
 
     ``ids`` holds 16-bit numbers, or 32-bit ones where the vocabulary needs them. A NULL text is empty: one end id.
     An added token that a text spells out is one id.
     """
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = load_ranks(tokenizer), TaskContext.get().partitionId(), 0
         width = "<u2" if max(encoder.max_token_value, end_id) < 65536 else "<u4"
         for batch in batches:
-            coded = [np.array([*encoder.encode(t or "", allowed_special="all"), end_id], width) for t in batch["_text"]]
+            coded = [np.array([*token_ids(encoder, t.as_py() or ""), end_id], width) for t in batch.column("_text")]
             tokens = np.array([len(c) for c in coded], np.int64)
             starts = before + np.cumsum(tokens) - tokens
             before += int(tokens.sum())
-            yield pd.DataFrame({"part": part, "before": starts, key: batch[key], "tokens": tokens,
-                                "width": int(width[2]), "ids": [c.tobytes() for c in coded]})
+            yield beside(batch, [key], part=np.full(len(coded), part, np.int32), before=starts, tokens=tokens,
+                         width=np.full(len(coded), int(width[2]), np.int32), ids=pa.array([c.tobytes() for c in coded], pa.binary()))
 
     kind = documents.schema[key].dataType.simpleString()
-    out = documents.select(key, F.col(text).alias("_text")).mapInPandas(
-        encode, f"part int, before long, `{key}` {kind}, tokens long, width int, ids binary")
+    out = documents.select(key, F.col(text).alias("_text")).mapInArrow(
+        encode, f"`{key}` {kind}, part int, before long, tokens long, width int, ids binary")
     return write_table(out, work_dir(documents.sparkSession, "tokens"))
 
 
@@ -84,10 +105,11 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 1024, end_id: int =
     firsts = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("first"))
     kind = documents.schema[key].dataType.simpleString()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, at, width, ids in zip(batch[key], batch["at"], batch["width"], batch["ids"]):
+            places = zip(*(batch.column(name).to_pylist() for name in ("at", "width", "ids")))
+            for doc, (at, width, ids) in enumerate(places):
                 codes = np.frombuffer(ids, f"<u{width}").astype("<u4")
                 start = 0
                 while start < len(codes):
@@ -97,11 +119,14 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 1024, end_id: int =
                     rows.append((doc, start, taken, piece if with_ids else None, zlib.crc32(piece), len(codes),
                                  sequence, offset, start + taken < len(codes)))
                     start += taken
-            yield pd.DataFrame(rows, columns=[key, "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id",
-                                              "offset", "boundary"])
+            docs, *columns = zip(*rows) if rows else [()] * 9
+            keys = batch.column(key).take(pa.array(docs, pa.int64()))
+            yield pa.RecordBatch.from_arrays([keys, *map(pa.array, columns, kinds)], names=names)
 
+    kinds = [pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 4, pa.bool_()]
+    names = [key, "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset", "boundary"]
     placed = stored.join(F.broadcast(firsts), "part")  # one row per partition of the first pass
-    pieces = placed.select(key, (F.col("first") + F.col("before")).alias("at"), "width", "ids").mapInPandas(
+    pieces = placed.select(key, (F.col("first") + F.col("before")).alias("at"), "width", "ids").mapInArrow(
         cut, f"`{key}` {kind}, start long, length long, ids binary, ids_crc32 long, doc_tokens long, "
              "sequence_id long, offset long, boundary boolean")
     return pieces if with_ids else pieces.drop("ids")

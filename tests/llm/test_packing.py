@@ -13,7 +13,7 @@ from billwright.llm import packing
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = ["One two three.", None, "", "  spaces \n\n and\x1c odd   ones \n ", "word " * 3000, "word " * 3000, "é ß 漢字 🙂", "it's <|endoftext|> 12",
-         "end  <|endoftext|><|endoftext|>\n<|endoftext"]
+         "end  <|endoftext|><|endoftext|>\n<|endoftext", " " * 1_000_000, "a" + " " * 5000 + "b" + "\n" * 3000 + "c\t" + " \n" * 2000]
 
 
 @pytest.mark.parametrize("length", [16, 1024])
