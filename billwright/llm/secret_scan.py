@@ -10,7 +10,8 @@ and only their two terms of the Shannon entropy change. A candidate is a secret
 when its most random window reaches the threshold of its character class and no
 allow-list pattern matches it. Known shapes inside a candidate count as numbers
 for the allow-list: a path with a long id is no secret, but a random token after
-the id makes the whole candidate one. Candidates that known shapes cover
+the id makes the whole candidate one. Names made of readable words, with a digit here
+and there, are allowed too. Candidates that known shapes cover
 completely add nothing and are left out.
 
 All work is done by column expressions, row by row, so nothing is shuffled.
@@ -39,6 +40,10 @@ ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^[+/_=-]*([A-Z]?[a-z]+|[A-Z]+|[0-9]+)([+/_=-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[+/_=-]*$",
 )
+# A word that can be read aloud: four or more letters, at most two vowels or consonants in a row.
+_CONSONANT, _VOWELS = "[b-df-hj-np-tv-xz]", "[aeiouy]{1,2}"
+READABLE = (rf"(?:[A-Z](?=[a-z]{{3}})|(?<![a-z])(?=[a-z]{{4}})){_CONSONANT}{{0,2}}{_VOWELS}"
+            rf"(?:{_CONSONANT}{{1,2}}{_VOWELS})*{_CONSONANT}{{0,2}}(?![a-z])")
 _SPAN = "struct<start:int,kind:int,end:int,match:string>"
 
 
@@ -115,6 +120,10 @@ def _is_random(string: Column, outside: Column, window: int, allowed: Sequence[s
     known = outside.rlike("^0*$")
     for pattern in allowed:
         known = known | string.rlike(pattern) | outside.rlike(pattern)
+    # Names that are readable for the most part are no secrets, unless a long string stands beside the words.
+    rest = F.regexp_replace(string, READABLE, "-")
+    unread = F.length(F.regexp_replace(string, READABLE, ""))
+    known = known | (2 * unread <= F.length(string)) & ~rest.rlike("[A-Za-z0-9]{16}")
     return ~known & (window_entropy(string, window) >= threshold)
 
 
