@@ -16,7 +16,7 @@ from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +26,8 @@ BLOCK_TAGS = frozenset(
     "table tbody td tfoot th thead tr ul".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset("script style noscript template title svg iframe textarea select object".split())
+# A form around one of these is not a form to fill in but wraps a whole page.
+PAGE_PARTS = frozenset("header nav main article footer h1".split())
 # A new one of these ends an open one of the same group.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
@@ -119,7 +121,11 @@ class BlockParser(HTMLParser):
                 if above in BLOCK_TAGS:
                     break
         if tag not in VOID_TAGS:
-            names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
+            # What a page calls itself as a whole says nothing about its blocks.
+            named = () if tag in ("html", "body") else attrs
+            names = " ".join(value for name, value in named if value and name in ("class", "id", "role"))
+            if tag in PAGE_PARTS:
+                self.open = [(above, frozenset() if above == "form" else found) for above, found in self.open]
             inside = tag == "header" and any(above == "article" for above, _ in self.open)
             self.open.append((tag, _element("article" if inside else tag, names)))
             self.unseen += tag in UNSEEN_TAGS
@@ -247,8 +253,10 @@ def extract(pages: DataFrame, chain: Chain, html: str = "html", into: str = "tex
     columns = [c for c in pages.columns if c not in (html, into)]
     schema = pages.select(*columns).withColumn(into, F.lit("")).schema
 
-    def extracted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch[columns].assign(**{into: [main_text(page, chain) for page in batch["_html"]]})
+            *kept, source = batch.columns
+            texts = pa.array([main_text(page.as_py(), chain) for page in source], pa.string())
+            yield pa.RecordBatch.from_arrays([*kept, texts], names=schema.names)
 
-    return pages.select(*columns, F.col(html).alias("_html")).mapInPandas(extracted, schema)
+    return pages.select(*columns, F.col(html).alias("_html")).mapInArrow(extracted, schema)
