@@ -110,7 +110,8 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MO
     planned = units.join(targets, same).withColumn("expected", expected).select(
         "source", "doc_id", "size", "source_size", "target", F.floor("expected").alias("whole"),
         (F.col("expected") - F.floor("expected")).alias("chance"))
-    open_ = planned.select("source", "doc_id", "size", "chance")
+    kind = units.schema["doc_id"].dataType
+    open_ = planned.select("source", F.col("doc_id").cast("string"), "size", "chance")  # as text, ids stay exact beside NULLs
 
     decided, level = [], 0
     while True:
@@ -131,7 +132,7 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MO
             return rows[["source", "doc_id", "size"]].assign(chance=land(sizes, chances) if last else chances)
 
         flown = write_table(open_.groupBy("source", "chunk").applyInPandas(
-            decide, units.select("source", "doc_id", "size").withColumn("chance", F.lit(0.0)).schema),
+            decide, open_.select("source", "doc_id", "size", F.lit(0.0).alias("chance")).schema),
             f"{folder}/level={level}")
         decided.append(flown.where("chance IN (0, 1)"))
         open_ = flown.where("chance > 0 AND chance < 1")
@@ -141,6 +142,6 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MO
     chosen = decided[0]
     for more in decided[1:]:
         chosen = chosen.unionByName(more)
-    chosen = chosen.select(F.col("source").alias("_source"), F.col("doc_id").alias("_doc_id"), "chance")
+    chosen = chosen.select(F.col("source").alias("_source"), F.col("doc_id").cast(kind).alias("_doc_id"), "chance")
     return planned.drop("chance").join(chosen, same & F.col("doc_id").eqNullSafe(F.col("_doc_id"))).select(
         "source", "doc_id", "source_size", "target", (F.col("whole") + F.col("chance")).cast("int").alias("copies"))

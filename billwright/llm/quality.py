@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -143,12 +144,13 @@ def score(documents: DataFrame, model: FactorisationMachine, into: str = "score"
     columns = [c for c in documents.columns if c != into]
     schema = documents.select(*columns).withColumn(into, F.lit(0.0)).schema
 
-    def rated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), SCORED_AT_ONCE):
-                part = batch.iloc[start:start + SCORED_AT_ONCE]
-                pairs = [features(t, n) for t, n in zip(part["_text"], part["_length"])]
+                part = batch.slice(start, SCORED_AT_ONCE)
+                pairs = [features(t, n) for t, n in zip(*(part.column(i).to_pylist() for i in (-2, -1)))]
                 values = np.array([v for _, v in pairs], np.float32).reshape(-1, STRUCTURE)
-                yield part[columns].assign(**{into: model.scores([w for w, _ in pairs], values).astype(float)})
+                scores = model.scores([w for w, _ in pairs], values).astype(float)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-2], pa.array(scores)], names=schema.names)
 
-    return documents.select(*columns, *_inputs(documents)).mapInPandas(rated, schema)
+    return documents.select(*columns, *_inputs(documents)).mapInArrow(rated, schema)
