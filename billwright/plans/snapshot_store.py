@@ -69,13 +69,18 @@ def merge(
 
 
 def compact(
-    spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str] = KEY, version: str = VERSION
+    spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str] = KEY, version: str = VERSION,
+    least: int = 1,
 ) -> None:
     """Write the current state as one table that stands for all batches stored so far.
 
-    Call it between runs of the jobs that add batches. Nothing is deleted.
+    Does nothing unless ``least`` batches were added since the last time. Call it between runs of the jobs that add
+    batches. Nothing is deleted.
     """
     names = store.subfolders(spark, f"{root}/batches")
+    before = int(next(reversed(store.subfolders(spark, f"{root}/compacted")), 0))
+    if len(names) - before < least:
+        return
     committed = [(name,) for name in names if store.done(spark, f"{root}/batches/{name}")]
     if not committed:
         return

@@ -2,9 +2,10 @@
 
 Spark replays an epoch after a failure, so the batch function runs at least
 once. Everything a batch stores is written once under the query's checkpoint and
-epoch, which makes a replay add nothing. Snapshots, candidates and outcomes are
-stored as each batch's own newest rows; only the small hourly counts are stored
-whole. The streaming checkpoint holds the consumed offsets.
+epoch, which makes a replay add nothing. Snapshots, candidates, outcomes and
+counts are stored as each batch's own newest rows and ranked when read; once many
+batches have gathered, the next run first compacts them. The streaming checkpoint
+holds the consumed offsets.
 """
 
 from __future__ import annotations
@@ -22,18 +23,21 @@ from billwright.operators.snapshot import latest_rows
 from billwright.plans import snapshot_store
 from billwright.plans.ready_to_bill import Snapshots, ready_to_bill_from_snapshots
 from billwright.sources import store
-from billwright.sources.store import VersionedTable
 from billwright.streaming.sources import FILES_PER_BATCH, change_stream, run_available, tagged_union
 
 
+COMPACT_AFTER = 32
+
+
 def _run_batches(
-    stream: DataFrame, checkpoint: str, name: str, handle: Callable[[DataFrame, int, str], None]
+    stream: DataFrame, checkpoint: str, name: str, handle: Callable[[DataFrame, int, str], None], mode: str = "append"
 ) -> None:
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         handle(batch, epoch_id, f"{checkpoint}#{epoch_id}")
 
     query = (
-        stream.writeStream.foreachBatch(on_batch)
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .queryName(name)
@@ -53,6 +57,7 @@ def maintain_snapshot(
     def handle(batch: DataFrame, epoch: int, batch_id: str) -> None:
         snapshot_store.add(spark, snapshot_root, batch, batch_id)
 
+    snapshot_store.compact(spark, snapshot_root, stream.schema, least=COMPACT_AFTER)
     _run_batches(stream, checkpoint, name, handle)
     return snapshot_store.read_current(spark, snapshot_root, stream.schema)
 
@@ -152,6 +157,10 @@ def maintain_candidates(
             F.col("id").alias("order_id"), F.lit(epoch).cast("bigint").alias("batch"), "candidate")
         snapshot_store.add_rows(spark, root, outcome, batch_id)
 
+    # Candidates are up to date with all stored rows between runs, so replaced rows have done their work.
+    for log in logs:
+        snapshot_store.compact(spark, f"{state_root}/{log}", schemas.CHANGE_LOGS[log], least=COMPACT_AFTER)
+    snapshot_store.compact(spark, root, state, ["order_id"], "batch", least=COMPACT_AFTER)
     _run_batches(union, checkpoint, "stream_ready_to_bill", handle)
     current = snapshot_store.read_current(spark, root, state, ["order_id"], "batch")
     return current.where(F.col("candidate").isNotNull()).select("candidate.*")
@@ -188,29 +197,29 @@ OUTCOMES = ["order_id", "attempt_id", "attempted_at", "http_status"]
 COUNT_COLUMNS = ["table_name", "hour", "rows"]
 
 
+def _maintain_counts(spark: SparkSession, counts: DataFrame, state_root: str, checkpoint: str, name: str) -> DataFrame:
+    """Store the counts that each batch changed, with the number of the batch; the newest of each log and hour hold."""
+    state = counts.select(*COUNT_COLUMNS, F.lit(0).cast("bigint").alias("batch")).schema
+    keys = ["table_name", "hour"]
+
+    def handle(batch: DataFrame, epoch: int, batch_id: str) -> None:
+        changed = batch.select(*COUNT_COLUMNS, F.lit(epoch).cast("bigint").alias("batch"))
+        snapshot_store.add_rows(spark, state_root, changed, batch_id)
+
+    snapshot_store.compact(spark, state_root, state, keys, "batch", least=COMPACT_AFTER)
+    _run_batches(counts, checkpoint, name, handle, "update")
+    return snapshot_store.read_current(spark, state_root, state, keys, "batch").select(*COUNT_COLUMNS)
+
+
 def hourly_counts(
     spark: SparkSession, streams: dict[str, DataFrame], state_root: str, checkpoint: str
 ) -> DataFrame:
-    """Rows per log and UTC commit hour, late rows included (no lateness cut-off).
-
-    Runs in complete mode: the aggregate state holds one count per log and hour,
-    and each batch publishes the whole (small) count table as a new version.
-    """
+    """Rows per log and UTC commit hour, late rows included (no lateness cut-off)."""
     union = tagged_union(streams, ["commit_ts"])
     counts = union.groupBy("table_name", utc_hour("commit_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    table = VersionedTable(spark, state_root)
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, epoch: table.commit(df, f"{checkpoint}#{epoch}"))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .queryName("stream_change_counts_by_hour")
-        .start()
-    )
-    run_available([query])
-    return table.current().select(*COUNT_COLUMNS)
+    return _maintain_counts(spark, counts, state_root, checkpoint, "stream_change_counts_by_hour")
 
 
 def bounded_hourly_counts(
@@ -225,35 +234,13 @@ def bounded_hourly_counts(
     Each log's watermark trails its own newest commit time by ``lateness_hours``,
     and the slowest log's holds, so a fast log does not make others late;
     hours behind it are final, leave the state store and are no longer updated.
-    Updated counts are merged into the published table per batch.
     """
     timed = {name: log.withWatermark("commit_ts", f"{lateness_hours} hours") for name, log in streams.items()}
     union = tagged_union(timed, ["commit_ts"])
     counts = union.groupBy("table_name", F.window("commit_ts", "1 hour")).agg(
         F.count(F.lit(1)).alias("rows")
     ).select("table_name", F.col("window.start").alias("hour"), "rows")
-    table = VersionedTable(spark, state_root)
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        batch_id = f"{checkpoint}#{epoch}"
-        if table.applied(batch_id):
-            return
-        stored = table.current(batch.schema)
-        merged = batch if stored is None else stored.join(
-            batch.select("table_name", "hour"), ["table_name", "hour"], "left_anti"
-        ).unionByName(batch)
-        table.commit(merged, batch_id)
-
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .queryName("stream_hourly_counts_bounded_state")
-        .start()
-    )
-    run_available([query])
-    return table.current().select(*COUNT_COLUMNS)
+    return _maintain_counts(spark, counts, state_root, checkpoint, "stream_hourly_counts_bounded_state")
 
 
 def log_streams(

@@ -29,20 +29,6 @@ def test_write_once_skips_a_failed_attempt_and_writes_once(spark, scratch):
     assert os.path.exists(junk)
 
 
-def test_versioned_table_ignores_uncommitted_versions(spark, scratch):
-    table = store.VersionedTable(spark, f"{scratch}/versions")
-    df = spark.createDataFrame([("a", 1)], "k string, v int")
-    table.commit(df, "batch-1")
-    junk = _leave_failed_attempt(f"{scratch}/versions/v=000000001_{table.tag('batch-2')}_000000000000")
-    assert [n for n, _, _ in table.versions()] == [0]
-    table.commit(df.union(df), "batch-2")
-    assert [n for n, _, _ in table.versions()] == [0, 1]
-    assert table.applied("batch-2") and table.current().count() == 2
-    table.commit(df, "batch-2")
-    assert table.current().count() == 2
-    assert os.path.exists(junk)
-
-
 def test_batches_are_stored_by_their_size_and_compacted(spark, scratch):
     schema = "id string, transact_id long, x int"
     many = spark.createDataFrame([(f"k{i}", 1, i) for i in range(500)], schema)
@@ -52,7 +38,9 @@ def test_batches_are_stored_by_their_size_and_compacted(spark, scratch):
     snapshot_store.merge(spark, scratch, many, "b1")
     assert {tuple(r) for r in snapshot_store.merge(spark, scratch, few, "b2").collect()} == expected
     assert snapshot_store.stored_rows(spark, scratch, schema).count() == 502
-    snapshot_store.compact(spark, scratch, schema)
+    snapshot_store.compact(spark, scratch, schema, least=3)
+    assert snapshot_store.stored_rows(spark, scratch, schema).count() == 502
+    snapshot_store.compact(spark, scratch, schema, least=2)
     assert snapshot_store.stored_rows(spark, scratch, schema).count() == len(expected)
     snapshot_store.add(spark, scratch, few, "b2")
     last = spark.createDataFrame([("k1", 3, 3)], schema)

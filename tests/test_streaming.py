@@ -7,6 +7,7 @@ restarted from its checkpoint. The final tables must equal the batch results.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -163,6 +164,22 @@ def test_bounded_counts_never_exceed_full_counts(spark, roots, scratch):
     assert all(0 < n <= full[k] for k, n in bounded.items())
 
 
+def test_rows_later_than_the_allowance_are_dropped(spark, scratch, monkeypatch):
+    monkeypatch.setattr(maintain, "COMPACT_AFTER", 2)
+    # Made-up order changes: on the third run one row is 12 hours behind the newest, another one hour.
+    for run, hours in enumerate([[12], [20, 20], [8, 19]]):
+        rows = [{"id": str(hour), "transact_id": run, "commit_ts": dt.datetime(2026, 1, 10, hour, 30)} for hour in hours]
+        batch = f"{scratch}/batch-{run}"
+        spark.createDataFrame(rows, schemas.ORDER_CHANGES).coalesce(1).write.parquet(batch)
+        os.makedirs(f"{scratch}/landing", exist_ok=True)
+        shutil.copy(next(e.path for e in os.scandir(batch) if e.name.endswith(".parquet")), f"{scratch}/landing/{run}.parquet")
+        found = {}
+        for name, count, more in (("full", maintain.hourly_counts, ()), ("bounded", maintain.bounded_hourly_counts, (6,))):
+            streams = maintain.log_streams(spark, {"order_changes": (f"{scratch}/landing", None)})
+            found[name] = {r.hour.hour: r.rows for r in count(spark, streams, f"{scratch}/{name}", f"{scratch}/{name}-checkpoint", *more).collect()}
+    assert found == {"full": {8: 1, 12: 1, 19: 1, 20: 2}, "bounded": {12: 1, 19: 1, 20: 2}}
+
+
 def test_ready_to_bill_stream_matches_batch_after_every_file(spark, roots, scratch):
     """Files of the four logs land one at a time, interleaved; after each the
     stored candidates equal the batch selection over everything landed so far."""
