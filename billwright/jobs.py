@@ -24,12 +24,14 @@ from billwright.operators import billing as B
 from billwright.operators import documents as D
 from billwright.operators import graph as G
 from billwright.operators import history as H
+from billwright.operators import invoicing as INV
 from billwright.operators import quality as Q
 from billwright.operators import relations as R
 from billwright.operators import risk as RISK
 from billwright.operators import sketches as SK
 from billwright.operators import snapshot as S
 from billwright.operators import writeback as W
+from billwright.plans import archive as AR
 from billwright.plans import backfill as BF
 from billwright.plans import billing_run as RUN
 from billwright.plans import flagging as FL
@@ -616,6 +618,33 @@ def unbilled_revenue_by_customer(
                               _log(spark, root, "order_changes"), _documents(spark, root))
 
 
+def build_invoice_packets(
+    spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, min_hours: int = MIN_HOURS, out: str | None = None
+) -> DataFrame:
+    """One complete record per billable order, written as JSON for the invoicing system and read back."""
+    snap = _snapshots(spark, root)
+    packets = INV.invoice_packets(
+        RTB.ready_to_bill_from_snapshots(snap, as_of, min_hours), snap, _documents(spark, root))
+    path = out or work_dir(spark, "invoice_packets")
+    packets.write.mode("errorifexists").options(**INV.JSON_OPTIONS).json(path)
+    return spark.read.schema(packets.schema).options(**INV.JSON_OPTIONS).json(path)
+
+
+def candidate_charge_in_lane(
+    spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, min_hours: int = MIN_HOURS
+) -> DataFrame:
+    """Where the charge of each billable order stands among delivered orders of its lane."""
+    snap = _snapshots(spark, root)
+    return INV.charges_in_lanes(RTB.ready_to_bill_from_snapshots(snap, as_of, min_hours), snap, as_of, min_hours)
+
+
+def archive_settled_orders(
+    spark: SparkSession, root: str, now: dt.datetime | str = DEFAULT_NOW, hours: int = 200, out: str | None = None
+) -> DataFrame:
+    """Split every log into archived rows of settled orders and remaining rows; return the archived entities."""
+    return AR.archive_settled(T.read_change_logs(spark, root), out or work_dir(spark, "archive"), now, hours)
+
+
 def billing_delay_by_week(spark: SparkSession, root: str) -> DataFrame:
     """How long delivered orders wait until they are flagged ready to bill, per week of delivery."""
     return H.billing_delays(_log(spark, root, "order_changes"))
