@@ -5,20 +5,22 @@ slot, and a small stored table maps each slot to a shard. Rebalancing edits that
 table: slots are taken from the largest down, a slot stays where the previous
 version put it while its shard has room, and otherwise moves to the shard that
 holds least. Every edit is a new version beside the old ones, so a reader can
-still resolve placements made earlier.
+still resolve placements made earlier, and a later run over more records edits
+the newest version, so that most records stay in their shard.
 
 Only the slot table, whose length is a parameter, is ever gathered in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billwright.session import work_dir
-from billwright.sources.store import write_table
+from billwright.sources import store
 
 SLOTS = 4096
+MAP = "version int, virtual_slot int, shard int"
 
 
 def slot_of(key: Column, slots: int = SLOTS) -> Column:
@@ -32,12 +34,12 @@ def first_map(slot_sizes: DataFrame, shards: int) -> DataFrame:
                              F.pmod("virtual_slot", F.lit(shards)).cast("int").alias("shard"))
 
 
-def rebalance(slot_map: DataFrame, slot_sizes: DataFrame, shards: int) -> DataFrame:
-    """The next version of ``slot_map``, edited so that bytes per shard come near equal.
+def rebalance(current: DataFrame, slot_sizes: DataFrame, shards: int) -> DataFrame:
+    """The next version of the map ``current``, edited so that bytes per shard come near equal.
 
     ``slot_sizes`` has virtual_slot, bytes and rows. Ties go to the smaller slot and the smaller shard.
     """
-    sized = slot_map.join(slot_sizes, "virtual_slot").select("version", "virtual_slot", "shard", "bytes")
+    sized = current.join(slot_sizes, "virtual_slot").select("version", "virtual_slot", "shard", "bytes")
     ordered = F.sort_array(F.collect_list(
         F.struct((-F.col("bytes")).alias("less"), "virtual_slot", "shard", "bytes")))
     table = sized.agg(ordered.alias("slots"), F.sum("bytes").alias("total"), F.max("version").alias("version"))
@@ -63,22 +65,45 @@ def rebalance(slot_map: DataFrame, slot_sizes: DataFrame, shards: int) -> DataFr
         "version", "p.virtual_slot", "p.shard")
 
 
+def slot_map(spark: SparkSession, maps: str) -> DataFrame | None:
+    """The newest version stored under ``maps``; None when there is none."""
+    for name in reversed(store.subfolders(spark, maps)):
+        if store.done(spark, f"{maps}/{name}"):
+            return store.read_once(spark, f"{maps}/{name}", MAP)
+    return None
+
+
+def edit_map(maps: str, slot_sizes: DataFrame, shards: int) -> DataFrame:
+    """Store the next version of the map under ``maps``, rebalanced for ``slot_sizes``, and return it.
+
+    ``slot_sizes`` has a row for every slot. A new folder gets version 1, dealt in turn, and then version 2.
+    """
+    spark = slot_sizes.sparkSession
+    current = slot_map(spark, maps)
+    if current is None:
+        current = store.write_once(first_map(slot_sizes, shards), f"{maps}/{1:08d}")
+    version, slots = current.agg(F.max("version"), F.count("version")).first()
+    if slots != slot_sizes.count():
+        raise ValueError(f"the map under {maps} has {slots} slots; the number of slots never changes")
+    return store.write_once(rebalance(current, slot_sizes, shards), f"{maps}/{version + 1:08d}")
+
+
 def assign_shards(records: DataFrame, key: str, size: str, order: list[str], shards: int = 8,
                   slots: int = SLOTS, maps: str | None = None) -> DataFrame:
     """``records`` with virtual_slot, shard and slot, its place in the shard (from 0, without gaps).
 
-    ``order`` names columns that order the records of one virtual slot. Both versions of the map are written under
-    ``maps`` (a new folder by default). No records give no rows. Columns of the added names are replaced.
+    ``order`` names columns that order the records of one virtual slot. ``maps`` is the folder of the stored map, which
+    this run edits; a new one by default. No records give no rows. Columns of the added names are replaced.
     """
     spark = records.sparkSession
     folder = work_dir(spark, "shards")
-    held = write_table(records.withColumn("virtual_slot", slot_of(F.col(key), slots)), f"{folder}/records")
+    held = store.write_table(records.withColumn("virtual_slot", slot_of(F.col(key), slots)), f"{folder}/records")
     sizes = held.groupBy("virtual_slot").agg(F.sum(size).alias("bytes"), F.count(F.lit(1)).alias("rows"))
-    sizes = write_table(sizes, f"{folder}/slot_sizes")
-    first = first_map(sizes, shards)
-    stored = write_table(first.unionByName(rebalance(first, sizes, shards)), maps or f"{folder}/slot_map")
+    every = spark.range(slots).select(F.col("id").cast("int").alias("virtual_slot"))
+    sizes = store.write_table(every.join(sizes, "virtual_slot", "left").na.fill(0, ["bytes", "rows"]), f"{folder}/slot_sizes")
+    stored = edit_map(maps or f"{folder}/slot_map", sizes, shards)
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
-    current = stored.where("version = 2").join(sizes, "virtual_slot").select(
+    current = stored.join(sizes, "virtual_slot").select(
         "virtual_slot", F.col("shard"), F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_first"))
     place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*order)) - 1
     return (held.drop("shard", "slot").withColumn("_place", place)

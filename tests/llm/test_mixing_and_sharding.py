@@ -65,3 +65,31 @@ def test_rebalancing_moves_few_slots(spark):
     first = sharding.first_map(sizes, 4)
     moved = sharding.rebalance(first, sizes, 4).alias("n").join(first.alias("o"), "virtual_slot").where("n.shard <> o.shard")
     assert moved.count() <= 8
+
+
+def test_later_runs_edit_the_stored_map(spark, scratch):
+    rng = random.Random(5)
+    rows = [(i, int(rng.paretovariate(1.5) * 100)) for i in range(6000)]
+    maps = f"{scratch}/maps"
+
+    def place(count: int, shards: int) -> dict:
+        docs = spark.createDataFrame(rows[:count], "doc_id long, size long")
+        placed = sharding.assign_shards(docs, "doc_id", "size", ["doc_id"], shards, slots=256, maps=maps).collect()
+        load = defaultdict(int)
+        for r in placed:
+            load[r.shard] += r.size
+        assert len(load) == shards and max(load.values()) < 1.1 * sum(load.values()) / shards
+        return {r.doc_id: r.shard for r in placed}
+
+    first, second = place(5000, 4), place(6000, 4)
+    assert sharding.slot_map(spark, maps).first().version == 3
+    assert sum(second[i] != shard for i, shard in first.items()) < 0.15 * len(first)
+    third = place(6000, 5)
+    assert sum(third[i] != shard for i, shard in second.items()) < 0.35 * len(second)
+    with pytest.raises(ValueError):
+        sharding.assign_shards(spark.createDataFrame(rows[:9], "doc_id long, size long"), "doc_id", "size", ["doc_id"], 4, 128, maps)
+
+
+def test_no_records_give_no_shards(spark):
+    docs = spark.createDataFrame([], "doc_id long, size long")
+    assert sharding.assign_shards(docs, "doc_id", "size", ["doc_id"]).collect() == []
