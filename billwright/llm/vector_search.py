@@ -21,7 +21,7 @@ from billwright.session import work_dir
 from billwright.sources.store import write_table
 
 PART = 8192
-QUERY_GROUP = 1024
+QUERY_GROUP = 16_384
 BLOCK = 128
 
 
