@@ -31,6 +31,7 @@ from billwright.operators import risk as RISK
 from billwright.operators import sketches as SK
 from billwright.operators import snapshot as S
 from billwright.operators import writeback as W
+from billwright.operators.double_entries import double_entries
 from billwright.plans import archive as AR
 from billwright.plans import backfill as BF
 from billwright.plans import billing_run as RUN
@@ -618,6 +619,14 @@ def unbilled_revenue_by_customer(
                               _log(spark, root, "order_changes"), _documents(spark, root))
 
 
+def double_entered_orders(
+    spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, min_hours: int = MIN_HOURS
+) -> DataFrame:
+    """Billable orders that look like a shipment entered twice, each with its closest twin."""
+    snap = _snapshots(spark, root)
+    return double_entries(RTB.ready_to_bill_from_snapshots(snap, as_of, min_hours), snap.orders, snap.stops, _documents(spark, root))
+
+
 def build_invoice_packets(
     spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, min_hours: int = MIN_HOURS, out: str | None = None
 ) -> DataFrame:
