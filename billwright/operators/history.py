@@ -15,12 +15,10 @@ def with_validity(log: DataFrame) -> DataFrame:
     """Rows of ``log`` that were ever current, with ``valid_from`` and ``valid_to`` (NULL while still current).
 
     A row is valid from its commit until the first commit of a higher version of its id. A row that such a version
-    preceded was never current and is left out. Ties and exact repeats stay.
+    preceded was never current and is left out. Ties and exact repeats stay. Whole rows are shuffled once.
     """
-    rows = log.where(valid_versions(log))
-    versions = rows.groupBy("id", "transact_id").agg(F.min("commit_ts").alias("_committed"))
-    ends = min_over_higher(versions, "id", "transact_id", "_committed", "valid_to").drop("_committed")
-    dated = rows.join(ends, ["id", "transact_id"]).withColumn("valid_from", F.col("commit_ts"))
+    ends = min_over_higher(log.where(valid_versions(log)), "id", "transact_id", "commit_ts", "valid_to")
+    dated = ends.withColumn("valid_from", F.col("commit_ts"))
     return dated.where("valid_to IS NULL OR valid_to > valid_from").select(*log.columns, "valid_from", "valid_to")
 
 

@@ -48,3 +48,12 @@ def test_status_history_with_tiny_blocks(spark, roots):
     root = roots["odd"]
     got = quality.status_history(jobs._log(spark, root, "order_changes"), bits=(1, 2))
     assert_same_bag(got, root, quality.ORDER_STATUS_HISTORY_SQL)
+
+
+@pytest.mark.parametrize("bits", [(), (1,), (2, 3), scans.BLOCK_BITS])
+def test_rows_that_share_a_version_see_only_higher_ones(spark, bits):
+    rows = [("a", v // 3, [7, None, 4, 9][v % 4]) for v in range(20)] + [("b", 2, 1), ("b", 2, 5), ("b", 3, None)]
+    got = scans.min_over_higher(spark.createDataFrame(rows, "k string, v long, x long"), "k", "v", "x", "m", bits)
+    higher = [[x for k, v, x in rows if k == key and v > at and x is not None] for key, at, _ in rows]
+    expected = [(*row, min(values, default=None)) for row, values in zip(rows, higher)]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
