@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.functions.timecols import minutes_between, utc_hour
-from billwright.operators.scans import BLOCK_BITS, min_over_higher, previous_value
+from billwright.operators.scans import BLOCK_BITS, in_blocks, min_over_higher, previous_value
 from billwright.operators.snapshot import latest_rows, snapshot_sql, valid_versions
 from billwright.sources.tables import union_logs
 from billwright.sources.manifest import latest_listing
@@ -105,22 +105,12 @@ def late_arrivals(log: DataFrame, listing: DataFrame, bits: Sequence[int] = BLOC
     arrivals = latest_listing(listing).select(
         F.col("path").alias("source_file"), F.col("last_modified").alias("arrived")
     )
-    valid = log.where(valid_versions(log))
-    per_version = (
-        valid.select("id", "transact_id", "source_file")
-        .join(arrivals, "source_file")
-        .groupBy("id", "transact_id")
-        .agg(F.min("arrived").alias("_first"), F.max("arrived").alias("_last"))
-    )
-    # Only versions with a late row are matched with whole rows, so only those rows are deduplicated.
-    late = min_over_higher(per_version, "id", "transact_id", "_first", "newer_arrived", bits).where(
-        F.col("newer_arrived") < F.col("_last")
-    ).select("id", "transact_id", "newer_arrived")
+    landed = in_blocks(log.where(valid_versions(log)), "id", "transact_id", bits).join(arrivals, "source_file")
+    # Only late rows are deduplicated, so only those are shuffled for it.
     return (
-        valid.join(late, ["id", "transact_id"])
-        .distinct()
-        .join(arrivals, "source_file")
+        min_over_higher(landed, "id", "transact_id", "arrived", "newer_arrived", bits)
         .where(F.col("newer_arrived") < F.col("arrived"))
+        .distinct()
         .select("id", "transact_id", "source_file", "arrived", "newer_arrived")
     )
 

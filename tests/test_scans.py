@@ -57,3 +57,13 @@ def test_rows_that_share_a_version_see_only_higher_ones(spark, bits):
     higher = [[x for k, v, x in rows if k == key and v > at and x is not None] for key, at, _ in rows]
     expected = [(*row, min(values, default=None)) for row, values in zip(rows, higher)]
     assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_late_rows_are_found_without_joining_rows_to_their_versions(spark):
+    log = spark.createDataFrame([("a", 1, "x", "f3"), ("a", 1, "x", "f3"), ("a", 1, "y", "f3"), ("a", 2, "x", "f1"), ("a", 3, "x", "f2")],
+                                "id string, transact_id long, status string, source_file string")
+    listing = spark.createDataFrame([(f"f{n}", n, 1) for n in (1, 2, 3)], "path string, last_modified long, size_bytes long")
+    late = quality.late_arrivals(log, listing)
+    assert sorted(map(tuple, late.collect())) == [("a", 1, "f3", 3, 1)] * 2
+    plan = late._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "transact_id" in line]
