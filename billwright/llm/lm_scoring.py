@@ -10,11 +10,11 @@ them are outcomes of their own.
 The energy of an outcome is bilinear: the vector of the word before plus that of
 the group of the word before that, times the outcome's vector. Training is
 noise-contrastive: the model learns to tell counted successors from noise drawn
-by overall frequency. Successors are counted in all training documents, and only
-those that occur are kept. Their number grows with that of the outcomes: in a
-large corpus counts are scaled down together, small ones rounded up or down by a
-hash so that none is favoured. Batched products of all contexts with all outcomes
-then give the totals that normalise the scores.
+by overall frequency. Successors are counted in all training documents, and every
+step of the training goes over all of them. Those of a large corpus stay in a stored
+table: tasks sum the slopes over its rows, and only the sums are gathered. Batched
+products of all contexts with all outcomes then give the totals that normalise the
+scores.
 
 Counts are exact and cover every word of every training document. Words of a
 dictionary, the most frequent ones, are counted where they stand. All others are
@@ -47,7 +47,7 @@ LONGEST = 64
 FORMS = 64
 COMMON_SHARE = 1000
 OUTCOME_RATE = 12
-SUCCESSORS = 1000
+GATHERED = 500_000
 TRAITS = 191
 GROUPS = 16
 TOKENS_AT_ONCE = 2_000_000
@@ -135,11 +135,8 @@ def count_cells(encoded: DataFrame, cells: int, cell_of) -> np.ndarray:
     return out
 
 
-def count_successors(encoded: DataFrame, cell_of, scale: float) -> tuple[np.ndarray, np.ndarray]:
-    """The numbered events that occur in training documents, in order, and their counts divided by ``scale``.
-
-    Counts are rounded up as often as their fraction says, by a hash of the event; events that come to 0 are left out.
-    """
+def count_successors(encoded: DataFrame, cell_of) -> DataFrame:
+    """(cell, n): the numbered events that occur in training documents and how often each does, stored."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -149,10 +146,7 @@ def count_successors(encoded: DataFrame, cell_of, scale: float) -> tuple[np.ndar
                 yield pd.DataFrame({"cell": cells, "n": n})
 
     found = encoded.where("NOT held_out").select("codes").mapInPandas(count, "cell long, n long")
-    share = F.pmod(F.xxhash64("cell"), F.lit(1 << 20)) / float(1 << 20)
-    kept = found.groupBy("cell").agg(F.floor(F.sum("n") / float(scale) + share).alias("n")).where("n > 0").toPandas()
-    kept = kept.sort_values("cell")  # about SUCCESSORS rows per outcome at most
-    return kept["cell"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)
+    return write_table(found.groupBy("cell").agg(F.sum("n").alias("n")), work_dir(encoded.sparkSession, "successors"))
 
 
 def _rest(batch: pd.DataFrame, first_form: int) -> pd.DataFrame:
@@ -234,53 +228,92 @@ class Model:
         return energy / np.log(10)
 
 
-def train(cells: np.ndarray, counts: np.ndarray, outcomes: int, groups: int = GROUPS, width: int = 24, noise: int = 8,
-          steps: int = 400, batch: int = 1024, seed: int = 1) -> Model:
+def slopes(weights: dict[str, np.ndarray], noise: np.ndarray, cells: np.ndarray, shares: np.ndarray,
+           block: int = 1024) -> dict[str, np.ndarray]:
+    """How the training objective changes with each weight, summed over successors and the noise expected beside them.
+
+    ``cells`` are in order. The parts of a context may be summed apart.
+    """
+    outcomes, groups = len(weights["target"]), len(weights["earlier"])
+    sums = {name: np.zeros_like(w) for name, w in weights.items()}
+    context, successor = np.divmod(cells, outcomes)
+    contexts, starts = np.unique(context, return_index=True)
+    starts = np.append(starts, len(cells))
+    for i in range(0, len(contexts), block):
+        here = contexts[i:i + block]
+        part = slice(starts[i], starts[i + len(here)])
+        data = np.zeros((len(here), outcomes), np.float32)
+        data[np.searchsorted(here, context[part]), successor[part]] = shares[part]
+        before, group = np.divmod(here, groups)
+        vectors = weights["last"][before] + weights["earlier"][group]
+        real = 1 / (1 + np.exp(np.clip(np.log(noise) - vectors @ weights["target"].T - weights["bias"], -30, 30)))
+        slope = data - real * (data + data.sum(axis=1, keepdims=True) * noise)
+        back = slope @ weights["target"]
+        np.add.at(sums["last"], before, back)
+        np.add.at(sums["earlier"], group, back)
+        sums["target"] += slope.T @ vectors
+        sums["bias"] += slope.sum(axis=0)
+    return sums
+
+
+def train(cells: np.ndarray, counts: np.ndarray, outcomes: int, groups: int = GROUPS, **settings) -> Model:
     """A model of the successors seen in training.
 
     ``cells`` holds (outcome before * groups + group of the one before that) * outcomes + successor, in order, and
-    ``counts`` how often each occurs. Each step takes ``batch`` contexts, evenly spaced over all occurrences, with all
-    their successors. Noise follows the outcomes' overall frequency; its expectation is summed over all outcomes, so no
-    noise need be drawn.
+    ``counts`` how often each occurs.
+    """
+    shares = (counts / max(counts.sum(), 1)).astype(np.float32)
+    seen = np.bincount(cells % outcomes, weights=counts, minlength=outcomes)
+    return _fit(lambda weights, noise: slopes(weights, noise, cells, shares), seen, groups, **settings)
+
+
+def train_stored(successors: DataFrame, outcomes: int, groups: int = GROUPS, **settings) -> Model:
+    """The model that ``train`` makes, from a table (cell, n) that stays where it is."""
+    spark = successors.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_context = successors.repartition(parts, F.expr(f"cell div {outcomes}")).sortWithinPartitions("cell")
+    stored = write_table(by_context, work_dir(spark, "successors-by-context"))
+    seen = np.zeros(outcomes)
+    for row in stored.groupBy((F.col("cell") % outcomes).alias("own")).agg(F.sum("n").alias("n")).collect():  # one row per outcome
+        seen[row.own] = row.n
+    total = seen.sum()
+
+    def summed(weights: dict[str, np.ndarray], noise: np.ndarray) -> dict[str, np.ndarray]:
+        def of_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            sums = np.zeros(sum(w.size for w in weights.values()), np.float32)
+            for batch in batches:
+                found = slopes(weights, noise, batch["cell"].to_numpy(), (batch["n"].to_numpy() / total).astype(np.float32))
+                sums += np.concatenate([s.ravel() for s in found.values()])
+            yield pd.DataFrame({"sums": [sums.tobytes()]})
+
+        rows = stored.mapInPandas(of_task, "sums binary").collect()  # one row per task, as large as the model
+        flat = np.sum([np.frombuffer(row.sums, np.float32) for row in rows], axis=0)
+        cuts = np.cumsum([w.size for w in weights.values()])[:-1]
+        return {name: part.reshape(weights[name].shape) for name, part in zip(weights, np.split(flat, cuts))}
+
+    return _fit(summed, seen, groups, **settings)
+
+
+def _fit(slopes_of, seen: np.ndarray, groups: int, width: int = 24, noise: int = 8, steps: int = 60, seed: int = 1) -> Model:
+    """Follow the slopes over all successors for ``steps`` steps; ``seen`` is how often each outcome occurs.
+
+    Noise follows the outcomes' overall frequency; its expectation is summed over all outcomes, so no noise need be drawn.
     """
     rng = np.random.default_rng(seed)
-    context, successor = np.divmod(cells, outcomes)
-    frequency = np.bincount(successor, weights=counts, minlength=outcomes) + 1.0
-    frequency /= frequency.sum()
-    offset = np.log(noise * frequency).astype(np.float32)
-    contexts, starts = np.unique(context, return_index=True)
-    ends = np.append(starts[1:], len(cells))
-    sums = np.add.reduceat(counts, starts) if len(cells) else np.zeros(0, np.int64)
-    reached = np.cumsum(sums)
+    outcomes = len(seen)
+    frequency = (seen + 1.0) / (seen + 1.0).sum()
+    expected = (noise * frequency).astype(np.float32)
     shapes = {"last": (outcomes, width), "earlier": (groups, width), "target": (outcomes, width)}
     weights = {name: rng.normal(0, 0.1, shape).astype(np.float32) for name, shape in shapes.items()}
     weights["bias"] = np.log(frequency).astype(np.float32)
     moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in weights.items()}
-
-    for step in range(1, steps + 1 if len(cells) else 1):
-        drawn = np.searchsorted(reached, (np.arange(batch) + rng.random()) / batch * reached[-1], side="right")
-        drawn, times = np.unique(drawn, return_counts=True)
-        sizes = ends[drawn] - starts[drawn]
-        row = np.repeat(np.arange(len(drawn)), sizes)
-        place = np.arange(len(row)) + np.repeat(starts[drawn] - np.cumsum(sizes) + sizes, sizes)
-        share = (times / batch).astype(np.float32)
-        data = np.zeros((len(drawn), outcomes), np.float32)
-        data[row, successor[place]] = share[row] * counts[place] / sums[drawn][row]
-        before, group = np.divmod(contexts[drawn], groups)
-        vectors = weights["last"][before] + weights["earlier"][group]
-        real = 1 / (1 + np.exp(np.clip(offset - vectors @ weights["target"].T - weights["bias"], -30, 30)))
-        slope = data * (1 - real) - share[:, None] * (noise * frequency).astype(np.float32) * real
-        back = slope @ weights["target"]
-        slopes = {"last": np.zeros_like(weights["last"]), "earlier": np.zeros_like(weights["earlier"]),
-                  "target": slope.T @ vectors, "bias": slope.sum(axis=0)}
-        np.add.at(slopes["last"], before, back)
-        np.add.at(slopes["earlier"], group, back)
-        for name, g in slopes.items():
+    for step in range(1, steps + 1 if seen.any() else 1):
+        for name, g in slopes_of(weights, expected).items():
             mean, square = moments[name]
             mean += 0.1 * (g - mean)
-            square += 0.01 * (g * g - square)
-            rate = 0.05 * (1 - (step - 1) / steps)
-            weights[name] += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-10)
+            square += 0.1 * (g * g - square)
+            rate = 0.15 * (1 - (step - 1) / steps)
+            weights[name] += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.9**step)) + 1e-10)
     total = np.zeros((outcomes, groups), np.float32)
     for before in range(outcomes):
         energy = (weights["last"][before] + weights["earlier"]) @ weights["target"].T + weights["bias"]
@@ -342,7 +375,12 @@ def score(documents: DataFrame) -> DataFrame:
         last, earlier, own = tables.contexts(codes)
         return (last * GROUPS + earlier) * outcomes + own
 
-    model = train(*count_successors(encoded, triples, max(1.0, size / (SUCCESSORS * outcomes))), outcomes)
+    successors = count_successors(encoded, triples)
+    if successors.count() > GATHERED:
+        model = train_stored(successors, outcomes)
+    else:
+        few = successors.orderBy("cell").toPandas()  # at most GATHERED rows
+        model = train(few["cell"].to_numpy(np.int64), few["n"].to_numpy(np.int64), outcomes)
 
     rest = count_rest(encoded, first_form)
     distinct = np.zeros(FORMS)

@@ -114,11 +114,16 @@ def test_successors_are_counted_in_full_and_scaled_without_favour(spark):
     texts = [rng.zipf(1.5, n).clip(0, 5000).astype("<u2") for n in rng.integers(0, 400, 200)]
     encoded = spark.createDataFrame([(i % 5 == 0, t.tobytes()) for i, t in enumerate(texts)], "held_out boolean, codes binary")
     expected = Counter(int(c) for i, t in enumerate(texts) if i % 5 for c in t)
-    cells, counts = lm_scoring.count_successors(encoded, lambda codes: codes.astype(np.int64), 1.0)
-    assert dict(zip(cells.tolist(), counts.tolist())) == expected and (np.diff(cells) > 0).all()
-    cells, counts = lm_scoring.count_successors(encoded, lambda codes: codes.astype(np.int64), 10.0)
-    assert all(abs(n - expected[c] / 10) < 1 for c, n in zip(cells.tolist(), counts.tolist()))
-    assert 0.9 < counts.sum() * 10 / sum(expected.values()) < 1.1
+    found = lm_scoring.count_successors(encoded, lambda codes: codes.astype(np.int64)).collect()
+    assert len(found) == len(expected) and {r.cell: r.n for r in found} == expected
+
+
+def test_training_on_a_stored_table_takes_in_every_successor(spark):
+    rng = np.random.default_rng(5)
+    cells, counts = np.sort(rng.choice(9 * 3 * 9, 150, replace=False)), rng.integers(1, 99, 150)
+    table = spark.createDataFrame(list(zip(cells.tolist(), counts.tolist())), "cell long, n long")
+    here, stored = lm_scoring.train(cells, counts, 9, 3, steps=5), lm_scoring.train_stored(table, 9, 3, steps=5)
+    assert np.allclose(here.total, stored.total, atol=1e-3) and np.allclose(here.target, stored.target, atol=1e-3)
 
 
 def test_more_text_gives_the_model_more_outcomes(spark):
