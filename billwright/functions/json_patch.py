@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, SparkSession
@@ -37,6 +37,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _trimmed(doc: Column | str) -> Column:
     return F.regexp_replace(_col(doc), WHITESPACE, "")
 
@@ -45,7 +50,7 @@ def json_object(doc: Column | str) -> Column:
     """The document as ``map<string, variant>``; NULL unless it is one JSON object."""
     # Inside an array with an end mark, text after the object breaks the array or adds elements.
     parts = F.try_parse_json(F.concat(F.lit("["), _trimmed(doc), F.lit(',"end"]'))).try_cast("array<variant>")
-    return F.when(F.size(parts) == 2, F.get(parts, F.lit(0)).try_cast("map<string,variant>"))
+    return _once(parts, lambda p: F.when(F.size(p) == 2, F.get(p, F.lit(0)).try_cast("map<string,variant>")))
 
 
 def is_json_object(doc: Column | str) -> Column:
@@ -62,7 +67,10 @@ def patch_json_flag(doc: Column | str, field: str = "ready_to_bill", value: str
     with escapes or gives it an object or array, the new value is added as the
     last member, which is the one that counts.
     """
-    text, members = _trimmed(doc), json_object(doc)
+    return _once(_trimmed(doc), lambda text: _once(json_object(text), lambda members: _patched(text, members, field, value)))
+
+
+def _patched(text: Column, members: Column, field: str, value: str) -> Column:
     name = json.dumps(field)
     before = re.escape(name) + r"\s*+:"
     once = F.regexp_count(text, F.lit(before)) == 1

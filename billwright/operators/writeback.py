@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 from typing import Any, Protocol
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from billwright.operators.audit import ACCEPTED, ERROR, REJECTED
 from billwright.sources import store
 
 OUTCOME_SCHEMA = "order_id string, http_status int, status string, document string, error string"
+OUTCOME_ARROW = pa.schema([("order_id", pa.string()), ("http_status", pa.int32()), ("status", pa.string()),
+                           ("document", pa.string()), ("error", pa.string())])
 LOOKUP_SCHEMA = "order_id string, get_status int, document string"
 
 
@@ -87,15 +90,13 @@ def _send_batch(client: OrderService, records: list[dict[str, Any]]) -> list[dic
 
 
 def _sender(client_factory: Callable[[], OrderService], batch_size: int):
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = client_factory()
-        for frame in frames:
-            records = frame.astype(object).where(frame.notna(), None).to_dict("records")
-            for start in range(0, len(records), batch_size):
-                rows = _send_batch(client, records[start:start + batch_size])
-                yield pd.DataFrame(rows, columns=["order_id", "http_status", "status", "document", "error"]).astype(
-                    {"http_status": "Int32"}
-                )
+        for batch in batches:
+            rows = []
+            for start in range(0, batch.num_rows, batch_size):
+                rows += _send_batch(client, batch.slice(start, batch_size).to_pylist())
+            yield pa.RecordBatch.from_pylist(rows, OUTCOME_ARROW)
         close = getattr(client, "close", None)
         if close:
             close()
@@ -117,7 +118,7 @@ def write_back(
     ``outcomes_path`` is written once; if a committed one exists, nothing is sent.
     """
     unique = records.dropDuplicates(["order_id"])
-    sent = unique.repartition(concurrency, "order_id").mapInPandas(
+    sent = unique.repartition(concurrency, "order_id").mapInArrow(
         _sender(client_factory, batch_size), OUTCOME_SCHEMA
     )
     return store.write_once(sent, outcomes_path)

@@ -6,6 +6,7 @@ import json
 import os
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from billwright import jobs
@@ -190,3 +191,11 @@ def test_only_whole_single_objects_are_patched(spark):
     frame = spark.createDataFrame([(t,) for t in texts], "document string")
     got = {r.document: r.valid for r in frame.select("document", patch_json_flag("document").isNotNull().alias("valid")).collect()}
     assert got == texts
+
+
+def test_outcomes_of_many_sends_come_in_one_batch():
+    # Made-up orders and answers for the test.
+    orders = pa.RecordBatch.from_pylist([{"order_id": str(i), "document": "{}", "put_status": [200, 500, None][i % 3]} for i in range(95)])
+    [outcomes] = W._sender(W.recorded_service(), 10)(iter([orders]))
+    assert [(r["order_id"], r["http_status"], r["status"]) for r in outcomes.to_pylist()] == [
+        (str(i), *_answer([200, 500, None][i % 3])) for i in range(95)]
