@@ -76,15 +76,13 @@ def touched_orders(batch: dict[str, DataFrame], stored: Snapshots) -> DataFrame:
     """
     link_ids = batch["movement_order_changes"].select("id").distinct()
     moved = batch["movement_changes"].select(F.col("id").alias("movement_id")).distinct()
-    stop_ids = batch["stop_changes"].select("id").distinct()
+    stop_ids = batch["stop_changes"].select(F.col("id").alias("stop_id")).distinct()
+    named_stops = stored.orders.select("id", F.explode(F.array("shipper_stop_id", "consignee_stop_id")).alias("stop_id"))
     parts = [
         batch["order_changes"].select("id"),
         stored.links.join(link_ids, "id", "left_semi").select(F.col("order_id").alias("id")),
         stored.links.join(moved, "movement_id", "left_semi").select(F.col("order_id").alias("id")),
-        stored.orders.join(stop_ids.withColumnRenamed("id", "shipper_stop_id"), "shipper_stop_id", "left_semi")
-        .select("id"),
-        stored.orders.join(stop_ids.withColumnRenamed("id", "consignee_stop_id"), "consignee_stop_id", "left_semi")
-        .select("id"),
+        named_stops.join(stop_ids, "stop_id", "left_semi").select("id"),
     ]
     out = parts[0]
     for part in parts[1:]:
@@ -92,18 +90,23 @@ def touched_orders(batch: dict[str, DataFrame], stored: Snapshots) -> DataFrame:
     return out.where(F.col("id").isNotNull()).distinct()
 
 
+# What a log row says about its capture, not about the entity; no billing test reads it.
+CAPTURE_COLUMNS = ["transact_id", "op", "commit_ts", "source_file"]
+
+
 def current_of(stored: Snapshots, orders: DataFrame) -> Snapshots:
     """The current rows the selection reads for the order ids in ``orders`` (column ``id``).
 
     Stored rows are narrowed by their own ids before they are ranked, so a link
-    that has moved to another order does not come back.
+    that has moved to another order does not come back. Orders and links also say
+    which stops and movements to read, so they are persisted; callers unpersist them.
     """
     def newest(rows: DataFrame, ids: DataFrame) -> DataFrame:
         return latest_rows(rows.join(ids.where(F.col("id").isNotNull()).distinct(), "id", "left_semi"))
 
-    mine = newest(stored.orders, orders)
+    mine = newest(stored.orders, orders).drop(*CAPTURE_COLUMNS).persist()
     linked = stored.links.join(orders.withColumnRenamed("id", "order_id"), "order_id", "left_semi")
-    links = newest(stored.links, linked.select("id"))
+    links = newest(stored.links, linked.select("id")).drop(*CAPTURE_COLUMNS).persist()
     return Snapshots(
         mine,
         newest(stored.stops, mine.select(F.explode(F.array("shipper_stop_id", "consignee_stop_id")).alias("id"))),
@@ -151,11 +154,16 @@ def maintain_candidates(
             touched = touched_orders(rows, stored).checkpoint()
         finally:
             batch.unpersist()
-        fresh = ready_to_bill_from_snapshots(current_of(stored, touched), as_of, min_hours)
-        fresh = fresh.select(F.col("order_id").alias("id"), F.struct(*schemas.CANDIDATES.names).alias("candidate"))
-        outcome = touched.join(fresh, "id", "left").select(
-            F.col("id").alias("order_id"), F.lit(epoch).cast("bigint").alias("batch"), "candidate")
-        snapshot_store.add_rows(spark, root, outcome, batch_id)
+        current = current_of(stored, touched)
+        try:
+            fresh = ready_to_bill_from_snapshots(current, as_of, min_hours)
+            fresh = fresh.select(F.col("order_id").alias("id"), F.struct(*schemas.CANDIDATES.names).alias("candidate"))
+            outcome = touched.join(fresh, "id", "left").select(
+                F.col("id").alias("order_id"), F.lit(epoch).cast("bigint").alias("batch"), "candidate")
+            snapshot_store.add_rows(spark, root, outcome, batch_id)
+        finally:
+            current.orders.unpersist()
+            current.links.unpersist()
 
     # Candidates are up to date with all stored rows between runs, so replaced rows have done their work.
     for log in logs:

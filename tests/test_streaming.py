@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import shutil
 
 import pyarrow.parquet as pq
@@ -207,6 +208,52 @@ def test_ready_to_bill_stream_matches_batch_after_every_file(spark, roots, scrat
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr), table
 
 
+def _stored_tables(df):
+    """How many times the plan of ``df`` reads a table from storage, persisted parts left out."""
+    return len(re.findall(r"Relation \[[^\]]*\] parquet", df._jdf.queryExecution().optimizedPlan().toString()))
+
+
+def test_candidates_of_a_batch_read_stored_orders_and_links_once(spark, scratch):
+    """Also with stops shared by both roles, missing ids, repeated rows and a link that moved to another order."""
+    def log(table, *rows):
+        names = schemas.CHANGE_LOGS[table].names
+        return spark.createDataFrame([tuple(row.get(name) for name in names) for row in rows], schemas.CHANGE_LOGS[table])
+
+    def order(key, shipper, consignee):
+        return {"id": key, "transact_id": 1, "status": "D", "shipper_stop_id": shipper, "consignee_stop_id": consignee}
+
+    def link(key, version, order_id, movement):
+        return {"id": key, "transact_id": version, "order_id": order_id, "movement_id": movement}
+
+    orders = [order("a", "s1", "s1"), order("b", "s2", None), order("c", None, "s1"), order("c", None, "s1"),
+              order("d", None, None), order("e", "s3", "s4"), order("f", "s3", "s4"), order("g", "s3", "s4")]
+    links = [link("l1", 1, "e", "m1"), link("l1", 2, "f", "m2"), link("l2", 1, None, "m3"), link("l3", 1, "g", "m3"),
+             link("l4", 1, "b", None)]
+    tables = {"order_changes": orders, "stop_changes": [{"id": "s1", "transact_id": 1}],
+              "movement_order_changes": links, "movement_changes": [{"id": "m2", "transact_id": 1}]}
+    for table, rows in tables.items():
+        log(table, *rows).write.parquet(f"{scratch}/{table}")
+    stored = maintain.Snapshots(*(spark.read.schema(schemas.CHANGE_LOGS[t]).parquet(f"{scratch}/{t}") for t in LOGS))
+    batch = {
+        "order_changes": log("order_changes", {"id": None, "transact_id": 1}, {"id": "new"}),
+        "stop_changes": log("stop_changes", {"id": "s1"}, {"id": "s1"}, {"id": None}),
+        "movement_order_changes": log("movement_order_changes", {"id": "l1"}, {"id": None}),
+        "movement_changes": log("movement_changes", {"id": "m3"}, {"id": None}),
+    }
+    touched = maintain.touched_orders(batch, stored)
+    assert sorted(row.id for row in touched.collect()) == ["a", "c", "e", "f", "g", "new"]
+    assert _stored_tables(touched) == 3  # orders once, links by their own id and by movement
+
+    current = maintain.current_of(stored, touched.checkpoint())
+    assert sorted(row.id for row in current.orders.collect()) == ["a", "c", "c", "e", "f", "g"]
+    assert sorted((row.id, row.order_id) for row in current.links.collect()) == [("l1", "f"), ("l3", "g")]
+    assert [row.id for row in current.stops.collect()] == ["s1"]
+    assert [row.id for row in current.movements.collect()] == ["m2"]
+    assert _stored_tables(current.stops) == _stored_tables(current.movements) == 1
+    current.orders.unpersist()
+    current.links.unpersist()
+
+
 def test_streams_read_tables_stored_as_folders(spark, roots, scratch):
     root = roots["sf0.001"]
     for table in (*LOGS, "put_attempts"):
