candidate_changes_between_runs: read each log once for the tests of changed orders

Symptom: candidate_changes_between_runs read 17,099,077 rows for change logs of 3,441,040 rows and ranked the same logs again for every use.
Evidence: to find the tests that changed orders pass, the stops were read four times and the other logs twice each, and all stops and movements were repeated for each of the two days before the few changed orders were joined.
Fix: the tests use one pass over each log; the rows of the changed orders look up their stops and movements by the range of days in which these are current.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1347 -> 1179 s, shuffle 4.14 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.62 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 285 -> 170 MB; at 6 GB of input CPU 4967 -> 3650 s, shuffle 25.09 -> 14.26 GB, spill 0.00 -> 0.00 GB, read 19.00 -> 9.69 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 1109 -> 570 MB; with hot keys, at 1 GB of input CPU 1348 -> 945 s, shuffle 4.00 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.60 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 285 -> 168 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.functions.timecols import as_date, hours_since, midnight_micros
@@ -58,36 +58,44 @@ def candidate_changes(
 
 def _tests_passed(changed: DataFrame, orders: DataFrame, stops: DataFrame, links: DataFrame, movements: DataFrame,
                   days: list[dt.date], min_hours: int) -> DataFrame:
-    """(order_id, run, tests): whether some row of the order that is current in the run passes each test."""
+    """(order_id, run, tests): whether some row of the order that is current in the run passes each test.
+
+    Each log is read once. Stops and movements are looked up for the rows of the changed orders only.
+    """
+    per_order = Window.partitionBy("order_id", "run")
 
     def of_changed(log: DataFrame, key: str) -> DataFrame:
         rows = current_ranges(log, 1).withColumnRenamed(key, "order_id")
-        return rows.join(changed, "order_id").where("run BETWEEN _from AND _until")
-
-    def each_run(log: DataFrame) -> DataFrame:
-        return current_ranges(log, 1).withColumn("run", F.explode(F.sequence("_from", "_until")))
-
-    known = each_run(stops.select("id", "transact_id", "actual_departure", "_from")).groupBy("id", "run").agg(
-        F.max(_old_enough(days, min_hours)).alias("_aged"))
-    delivered = B.filter_delivered_movements(each_run(movements)).select(
-        F.col("id").alias("movement_id"), "run", F.lit(True).alias("_delivered")).distinct()
-    moves = of_changed(links.select("id", "transact_id", "order_id", "movement_id", "_from"), "order_id").join(
-        delivered, ["movement_id", "run"], "left").groupBy("order_id", "run").agg(
-        F.count("movement_id").alias("_moves"), F.max("_delivered").alias("delivered_move"))
-    rows = (
-        of_changed(orders, "id")
-        .join(known.select(F.col("id").alias("shipper_stop_id"), "run", F.lit(True).alias("_shipper")), ["shipper_stop_id", "run"], "left")
-        .join(known.withColumnRenamed("id", "consignee_stop_id"), ["consignee_stop_id", "run"], "left")
-    )
+        return rows.join(changed, "order_id").where("run BETWEEN _from AND _until").drop("_from", "_until")
+
+    def look_up(rows: DataFrame, key: str, current: DataFrame) -> DataFrame:
+        """``rows`` with the rows that ``current`` has for their ``key`` in their run; ``_found`` is NULL without any."""
+        current = current.withColumnRenamed("id", "_found")
+        return rows.join(current, (F.col(key) == F.col("_found")) & F.col("run").between(F.col("_from"), F.col("_until")), "left")
+
+    delivered = B.filter_delivered_movements(current_ranges(movements.select("id", "transact_id", "brokerage_status", "_from"), 1))
+    linked = of_changed(links.select("id", "transact_id", "order_id", "movement_id", "_from"), "order_id").select(
+        "order_id", "run", "movement_id", F.count("movement_id").over(per_order).alias("_moves"))
+    moves = look_up(linked, "movement_id", delivered).groupBy("order_id", "run").agg(
+        F.max("_moves").alias("_moves"), F.max(F.col("_found").isNotNull()).alias("delivered_move"))
     passed = {
         "delivered": F.col("status") == B.DELIVERED_STATUS,
         "mode_ok": F.col("order_mode") == B.TRUCKLOAD_MODE,
         "charge_ok": F.col("total_charge") > 0,
         "unbilled": F.col("ready_to_bill") == B.UNBILLED_FLAG,
-        "stops_found": F.col("_shipper") & F.col("_aged").isNotNull(),
-        "aged": F.col("_aged"),
     }
-    facts = rows.groupBy("order_id", "run").agg(
-        F.count(F.lit(1)).alias("_rows"), *(F.max(test).alias(name) for name, test in passed.items()))
+    rows = of_changed(orders, "id").select(
+        "order_id", "run", "shipper_stop_id", "consignee_stop_id", F.count(F.lit(1)).over(per_order).alias("_rows"),
+        *(F.max(test).over(per_order).alias(name) for name, test in passed.items()))
+    # Each order row is looked up by both of its stops at once.
+    stop_ids = rows.withColumn("_stop_id", F.explode(F.array("shipper_stop_id", "consignee_stop_id")))
+    known = current_ranges(stops.select("id", "transact_id", "actual_departure", "_from"), 1)
+    whole = ["order_id", "run", "_rows", *passed]
+    with_stops = look_up(stop_ids, "_stop_id", known).groupBy(*whole, "shipper_stop_id", "consignee_stop_id").agg(
+        F.max(F.col("_found") == F.col("shipper_stop_id")).alias("_shipper"),
+        F.max(F.col("_found") == F.col("consignee_stop_id")).alias("_consignee"),
+        F.max((F.col("_found") == F.col("consignee_stop_id")) & _old_enough(days, min_hours)).alias("_aged"))
+    facts = with_stops.groupBy(*whole).agg(
+        F.max(F.col("_shipper") & F.col("_consignee")).alias("stops_found"), F.max("_aged").alias("aged"))
     return facts.join(moves, ["order_id", "run"], "left").withColumn("single_move", F.col("_rows") * F.col("_moves") == 1).select(
         "order_id", "run", *TESTS)

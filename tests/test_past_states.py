@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -155,6 +156,12 @@ def test_changes_between_runs(spark, roots, scale):
     assert jobs.candidate_changes_between_runs(spark, root, "2026-12-01", "2026-12-01").isEmpty()
 
 
+def test_tests_of_changed_orders_read_each_log_once(spark, roots):
+    found = jobs.candidate_changes_between_runs(spark, roots["sf0.001"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[[^\]]*transact_id[^\]]*\] parquet", plan)) == 4
+
+
 # ---------------------------------------------------------------- delays and dwell times
 
 
